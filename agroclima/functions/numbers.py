@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 # '.5', '1e3'. Decimal commas, limits such as '<0,02' and words do not match.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def null_double() -> Column:
+    """A typed NULL double literal."""
+    return F.lit(None).cast("double")
 
 
 def col_of(c: str | Column) -> Column:
@@ -18,7 +21,7 @@ def col_of(c: str | Column) -> Column:
 
 def present(c: str | Column) -> Column:
     """``c`` with NaN turned into NULL, so aggregates skip both."""
-    return F.nanvl(col_of(c), NULL_DOUBLE)
+    return F.nanvl(col_of(c), null_double())
 
 
 def is_present(c: str | Column) -> Column:
@@ -42,7 +45,7 @@ def parse_lab_number(c: str | Column) -> Column:
     return (
         F.when(t == F.lit("NaN"), F.lit(float("nan")))
         .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .otherwise(NULL_DOUBLE)
+        .otherwise(null_double())
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroclima.config import CROP_STAGES, MONTH_COLUMNS, Et0Formula
-from agroclima.functions.numbers import NULL_DOUBLE, is_present
+from agroclima.functions.numbers import null_double, is_present
 from agroclima.operators.joins import bounded_broadcast
 
 # Largest lookup broadcast: 91 whole degrees of latitude times twelve months, with room.
@@ -88,7 +88,7 @@ def daily_et0(days_with_ra: DataFrame, missing_value: float | None = 0.0,
     With the default 0 such days pull the monthly mean down; with ``None`` they are
     left out of it.
     """
-    fill = NULL_DOUBLE if missing_value is None else F.lit(float(missing_value))
+    fill = null_double() if missing_value is None else F.lit(float(missing_value))
     et0 = et0_expression(formula)
     return days_with_ra.withColumn(
         "ET0", F.when(et0_inputs_valid() & ~F.isnan(et0), et0).otherwise(fill)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from agroclima.config import FERTILITY_CLASSES, NUTRIENT_BANDS, NUTRIENTS
 from agroclima.operators import fertility as G
+from agroclima.operators.classifier import fit_fertility_classifier
 from agroclima.operators import soil as S
 from agroclima.plans.soil import parse_sql
 from agroclima.sources.tables import read_nutrients
@@ -125,3 +126,12 @@ FARM_FERTILITY_SUMMARY_SQL = (
     )
     + " FROM classed GROUP BY farm_code"
 )
+
+
+def fertility_classifier(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """The agronomist's grade learned from the five nutrient levels, for every sample.
+
+    A fifth of the labelled samples is held out before training; the held-out
+    agreement is logged and available from ``fit_fertility_classifier``.
+    """
+    return fit_fertility_classifier(nutrient_samples(spark, data_dir), seed).predictions
