@@ -31,6 +31,8 @@ from agroclima.plans.sql_fragments import (
     REGION_LIST,
     nn,
 )
+from agroclima.session import scratch_path
+from agroclima.sources.published import publish_delimited
 from agroclima.sources.tables import read_registry, read_weather
 
 ANNUAL_COLUMNS = ("yr", "city", *C.CLIMATE_COLUMNS)
@@ -48,21 +50,37 @@ def region_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_HOURLY_SQL = f"WITH {REGION_CTE} SELECT * FROM region"
 
 
-def morning_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual climate per region city over readings before noon."""
-    readings = filter_day_part(region_readings_of(spark, data_dir), "morning")
-    return C.annual_metrics(readings).select(*ANNUAL_COLUMNS)
+def annual_table(readings: DataFrame, part: str | None = None) -> DataFrame:
+    """The annual climate table of one day part ('morning', 'afternoon') or the whole day."""
+    rows = readings if part is None else filter_day_part(readings, part)
+    return C.annual_metrics(rows).select(*ANNUAL_COLUMNS)
 
 
-def afternoon_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual climate per region city over readings from noon on."""
-    readings = filter_day_part(region_readings_of(spark, data_dir), "afternoon")
-    return C.annual_metrics(readings).select(*ANNUAL_COLUMNS)
+def _published_annual(spark, data_dir, part, name, out_dir):
+    table = annual_table(region_readings_of(spark, data_dir), part)
+    path = out_dir or scratch_path(spark, name)
+    return publish_delimited(spark, table, path, order_by=("yr", "city"))
 
 
-def full_day_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual climate per region city over every region reading, hour or not."""
-    return C.annual_metrics(region_readings_of(spark, data_dir)).select(*ANNUAL_COLUMNS)
+def morning_climate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annual climate per region city over readings before noon.
+
+    Written as ';'-separated text with header, rows sorted by year and city, to
+    ``out_dir`` (a new folder under the checkpoint root by default), and served from it.
+    """
+    return _published_annual(spark, data_dir, "morning", "morning_climate", out_dir)
+
+
+def afternoon_climate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annual climate per region city over readings from noon on; written like the
+    morning table."""
+    return _published_annual(spark, data_dir, "afternoon", "afternoon_climate", out_dir)
+
+
+def full_day_climate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annual climate per region city over every region reading, hour or not; written
+    like the morning table."""
+    return _published_annual(spark, data_dir, None, "full_day_climate", out_dir)
 
 
 def _annual_sql(where: str) -> str:

@@ -14,6 +14,8 @@ from agroclima.operators import fertility as G
 from agroclima.operators.classifier import fit_fertility_classifier
 from agroclima.operators import soil as S
 from agroclima.plans.soil import parse_sql
+from agroclima.session import scratch_path
+from agroclima.sources.published import publish_delimited
 from agroclima.sources.tables import read_nutrients
 
 INGEST_COLUMNS = ("sample_id", "farm_code", "sampled_on", *NUTRIENTS, "expert_class")
@@ -42,11 +44,19 @@ def graded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.grade_samples(nutrient_samples(spark, data_dir))
 
 
-def soil_fertility_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each nutrient sample with its fertility class."""
+def fertility_class_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_samples(spark, data_dir).select(*INGEST_COLUMNS, "class")
 
 
+def soil_fertility_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each nutrient sample with its fertility class, written as ';'-separated text with
+    header (sorted by sample) and served from it."""
+    path = out_dir or scratch_path(spark, "soil_fertility_class")
+    return publish_delimited(
+        spark, fertility_class_table(spark, data_dir), path, order_by=("sample_id",)
+    )
+
+
 def nutrient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five band scores and the weighted score of each sample."""
     return graded_samples(spark, data_dir).select("sample_id", *SCORE_COLUMNS, "mean_value")
@@ -93,7 +103,7 @@ NUTRIENT_SCORES_SQL = (
 
 def fertility_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of samples in each fertility class that occurs."""
-    return soil_fertility_class(spark, data_dir).groupBy("class").agg(
+    return fertility_class_table(spark, data_dir).groupBy("class").agg(
         F.count(F.lit(1)).alias("samples")
     )
 

@@ -19,6 +19,7 @@ from agroclima.plans.sql_fragments import (
     VALID_DATE_SQL,
 )
 from agroclima.schemas import WEATHER_OBS
+from agroclima.session import scratch_path
 from agroclima.sources.tables import read_radiation, read_registry, read_weather
 
 OBS_COLUMNS = tuple(f.name for f in WEATHER_OBS.fields)
@@ -34,16 +35,25 @@ def ingested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.valid_readings(validated_readings(spark, data_dir))
 
 
-def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with their observation instant (UTC)."""
-    return ingested_readings(spark, data_dir).select(*OBS_COLUMNS, "obs_time")
+def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid readings with their observation instant (UTC).
 
+    Runs the ingest job (valid readings partitioned by year, plus the quarantine table)
+    into ``out_dir`` (a new folder under the checkpoint root by default) and serves the
+    valid table from it.
+    """
+    from agroclima.plans.study import run_weather_ingest
 
-def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings rejected at ingest with the first rule each breaks."""
-    return Q.quarantined_readings(validated_readings(spark, data_dir)).select(
-        *OBS_COLUMNS, "reason"
-    )
+    valid, _ = run_weather_ingest(spark, data_dir, out_dir or scratch_path(spark, "ingest"))
+    return valid
+
+
+def weather_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings rejected at ingest with the first rule each breaks, from the ingest job."""
+    from agroclima.plans.study import run_weather_ingest
+
+    _, quarantine = run_weather_ingest(spark, data_dir, out_dir or scratch_path(spark, "ingest"))
+    return quarantine
 
 
 VALIDATED_CTE = f"""{READINGS_CTE},

@@ -15,6 +15,8 @@ from agroclima.functions.numbers import lab_cell_status, present
 from agroclima.operators import soil as S
 from agroclima.operators.summaries import five_number_summary
 from agroclima.plans.sql_fragments import nn
+from agroclima.session import scratch_path
+from agroclima.sources.published import publish_delimited, publish_parquet
 from agroclima.sources.tables import read_nutrients, read_soil
 
 INDEX_COLUMNS = ("SB", "CTC_efetiva", "CTC_total", "V")
@@ -24,9 +26,11 @@ def soil_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.soil_ingest(read_soil(spark, data_dir))
 
 
-def soil_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed soil chemistry, one row per sample."""
-    return soil_samples(spark, data_dir)
+def soil_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed soil chemistry, one row per sample, written as a Parquet table to
+    ``out_dir`` (a new folder under the checkpoint root by default) and served from it."""
+    path = out_dir or scratch_path(spark, "soil_ingest")
+    return publish_parquet(spark, soil_samples(spark, data_dir), path)
 
 
 def parse_sql(x: str) -> str:
@@ -52,13 +56,21 @@ def _chemistry(samples: DataFrame) -> DataFrame:
     return S.exchange_indices(samples)
 
 
-def soil_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soil samples with sum of bases, effective and total CEC and base saturation."""
+def soil_chemistry_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chemistry(soil_samples(spark, data_dir)).select(
         "sample_id", *SOIL_MEASURES, *INDEX_COLUMNS
     )
 
 
+def soil_chemistry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Soil samples with sum of bases, effective and total CEC and base saturation,
+    written as ';'-separated text with header (sorted by sample) and served from it."""
+    path = out_dir or scratch_path(spark, "soil_chemistry")
+    return publish_delimited(
+        spark, soil_chemistry_table(spark, data_dir), path, order_by=("sample_id",)
+    )
+
+
 SOIL_CHEMISTRY_SELECT = """
 SELECT sample_id, mo, ph_cacl2, k, ca, mg, h_al, al, s, b, cu, fe, mn, zn,
   k + ca + mg AS SB,
@@ -70,13 +82,21 @@ FROM soil"""
 SOIL_CHEMISTRY_SQL = f"WITH {SOIL_INGEST_CTE} {SOIL_CHEMISTRY_SELECT}"
 
 
-def nutrient_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K, Ca and Mg stocks in kg/ha per sample with the study's factors (Mg 230)."""
+def nutrient_stocks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.nutrient_stocks(soil_samples(spark, data_dir), STUDY_FACTORS).select(
         "sample_id", "k", "ca", "mg"
     )
 
 
+def nutrient_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """K, Ca and Mg stocks in kg/ha per sample with the study's factors (Mg 230),
+    written as ';'-separated text with header (sorted by sample) and served from it."""
+    path = out_dir or scratch_path(spark, "nutrient_stocks")
+    return publish_delimited(
+        spark, nutrient_stocks_table(spark, data_dir), path, order_by=("sample_id",)
+    )
+
+
 def nutrient_stocks_mg_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """K, Ca and Mg stocks in kg/ha with magnesium's own equivalent mass (121.5)."""
     return S.nutrient_stocks(soil_samples(spark, data_dir), MG_CORRECTED_FACTORS).select(
@@ -118,7 +138,7 @@ FROM soil"""
 
 def soil_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first ``rows`` soil-chemistry rows by sample id (a top-k, not a full sort)."""
-    return soil_chemistry(spark, data_dir).orderBy("sample_id").limit(rows)
+    return soil_chemistry_table(spark, data_dir).orderBy("sample_id").limit(rows)
 
 
 SOIL_PREVIEW_SQL = f"WITH {SOIL_INGEST_CTE} {SOIL_CHEMISTRY_SELECT} ORDER BY sample_id LIMIT 10"

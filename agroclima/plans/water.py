@@ -15,6 +15,8 @@ from agroclima.operators import climate as C
 from agroclima.operators import water as W
 from agroclima.plans.climate import DAILY_WEATHER_SELECT, region_readings_of
 from agroclima.plans.sql_fragments import REGION_CTE
+from agroclima.session import scratch_path
+from agroclima.sources.published import publish_delimited
 from agroclima.sources.tables import read_radiation
 
 STAGE_COLUMNS = tuple(name for name, _ in CROP_STAGES)
@@ -92,11 +94,22 @@ def _demand(days: DataFrame) -> DataFrame:
     )
 
 
-def water_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly mean daily ET0 per region city and the six crop-stage demands."""
+def water_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _demand(daily_et0_table(spark, data_dir))
 
 
+def water_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly mean daily ET0 per region city and the six crop-stage demands.
+
+    Written as ';'-separated text with header, rows sorted by city, year and month, to
+    ``out_dir`` (a new folder under the checkpoint root by default), and served from it.
+    """
+    path = out_dir or scratch_path(spark, "water_demand")
+    return publish_delimited(
+        spark, water_demand_table(spark, data_dir), path, order_by=("city", "yr", "mo")
+    )
+
+
 def water_demand_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``water_demand``, but days lacking an input are left out of the mean."""
     return _demand(daily_et0_table(spark, data_dir, missing_value=None))
