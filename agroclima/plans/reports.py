@@ -122,14 +122,19 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_weather(region_readings_of(spark, data_dir))
 
 
+RANK_DECIMALS = 6
+
+
 def top_rain_days(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` rainiest days of each city, ties by earlier date.
 
     Two-step top-k: the best days of each city-year first (a bounded window), then the
-    best of those per city, so no window ever holds a city's whole record.
+    best of those per city, so no window ever holds a city's whole record. Days are
+    ranked on the total rounded to 1e-6 mm: a rain total is a sum of doubles whose last
+    bits depend on summation order, and that noise must not reorder equal totals.
     """
     days = _daily(spark, data_dir).filter(F.col("prcp_dia").isNotNull())
-    order = [F.col("prcp_dia").desc(), F.col("yr"), F.col("mo"), F.col("da")]
+    order = [F.round("prcp_dia", RANK_DECIMALS).desc(), F.col("yr"), F.col("mo"), F.col("da")]
     per_year = days.withColumn(
         "_r", F.row_number().over(Window.partitionBy("city", "yr").orderBy(*order))
     ).filter(F.col("_r") <= top)
@@ -141,7 +146,8 @@ def top_rain_days(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
 
 TOP_RAIN_DAYS_SQL = f"""
 WITH {REGION_CTE}, days AS ({DAILY_WEATHER_SELECT}),
-r AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY prcp_dia DESC, yr, mo, da) AS rank
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY city ORDER BY round(prcp_dia, 6) DESC, yr, mo, da) AS rank
       FROM days WHERE prcp_dia IS NOT NULL)
 SELECT city, CAST(rank AS INTEGER) AS rank, yr, mo, da, prcp_dia FROM r WHERE rank <= 10"""
 
