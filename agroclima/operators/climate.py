@@ -115,8 +115,11 @@ def impute_group_means(
     """
     means = readings.groupBy(*keys).agg(
         *[F.avg(present(m)).alias(f"_mean_{m}") for m in measures]
-    )
-    joined = readings.join(F.broadcast(means), on=list(keys), how="left")
+    ).withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    # A null-safe match keeps NULL keys in their own group, as the grouping does, and
+    # leaves both branches' plans identical so the readings' exchange is reused.
+    cond = [readings[k].eqNullSafe(means[f"_key_{k}"]) for k in keys]
+    joined = readings.join(F.broadcast(means), on=cond, how="left")
     filled = {
         m: F.when(F.col(m).isNull() | F.isnan(F.col(m)), F.col(f"_mean_{m}")).otherwise(
             F.col(m)
