@@ -11,9 +11,10 @@ exact summary here never does that:
    quartile. The sketch's rank error is at most n / accuracy, so for n >= accuracy the
    two reads bracket the exact order statistics the interpolation needs. Smaller
    columns use their whole [min, max] range as the bracket.
-2. A second aggregate counts, per target, the values below the bracket and the
-   multiplicity of each distinct value inside it. A bracket holds about 2 d n values
-   (6e-5 of the column at the default accuracy), not the column.
+2. A second aggregate folds the column into distinct values with their multiplicity;
+   per target it then counts the values below the bracket and keeps the distinct values
+   inside it. A bracket holds about 2 d n values (6e-5 of the column at the default
+   accuracy), not the column.
 3. A running count over each bracket's distinct values finds the exact order
    statistic, and the quartile interpolates between adjacent order statistics at
    zero-based position (n - 1) p, as R's default and Spark's ``percentile`` do.
@@ -94,17 +95,19 @@ def exact_summary(
         *keys, F.explode(F.array(*targets)).alias("t")
     ).select(*keys, "t.*")
 
+    # Multiplicity of each distinct value: repeated lab values and measurements fold
+    # map-side, so everything below works on distinct values, not on rows.
+    counts = long.filter(v.isNotNull()).groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("mult")
+    )
     # Targets are (groups x columns x 2 per prob) rows: a size fixed by the request.
-    present_long = long.filter(v.isNotNull())
-    matched = present_long.join(F.broadcast(target_rows), keys)
+    matched = counts.join(F.broadcast(target_rows), keys)
     below = matched.groupBy(*keys, "target").agg(
-        F.count_if(v < F.col("b_lo")).alias("below"),
+        F.coalesce(F.sum(F.when(v < F.col("b_lo"), F.col("mult"))), F.lit(0)).alias("below"),
         F.first("k").alias("k"),
     )
-    in_bracket = (
-        matched.filter((v >= F.col("b_lo")) & (v <= F.col("b_hi")))
-        .groupBy(*keys, "target", "value")
-        .agg(F.count(F.lit(1)).alias("mult"))
+    in_bracket = matched.filter((v >= F.col("b_lo")) & (v <= F.col("b_hi"))).select(
+        *keys, "target", "value", "mult"
     )
     w = Window.partitionBy(*keys, "target").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -138,10 +138,21 @@ FARM_FERTILITY_SUMMARY_SQL = (
 )
 
 
-def fertility_classifier(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+def fertility_classifier(
+    spark: SparkSession, data_dir: str, seed: int = 7, out_dir: str | None = None
+) -> DataFrame:
     """The agronomist's grade learned from the five nutrient levels, for every sample.
 
-    A fifth of the labelled samples is held out before training; the held-out
-    agreement is logged and available from ``fit_fertility_classifier``.
+    A fifth of the labelled samples is held out before training. The predictions and a
+    one-row report of the held-out agreement (``holdout_samples``, ``agreement``) are
+    written under ``out_dir`` (a new folder under the checkpoint root by default); the
+    predictions are served from what was written.
     """
-    return fit_fertility_classifier(nutrient_samples(spark, data_dir), seed).predictions
+    fitted = fit_fertility_classifier(nutrient_samples(spark, data_dir), seed)
+    path = out_dir or scratch_path(spark, "fertility-classifier")
+    report = spark.createDataFrame(
+        [(fitted.holdout_rows, fitted.holdout_agreement)],
+        "holdout_samples bigint, agreement double",
+    )
+    publish_delimited(spark, report, f"{path}/holdout_agreement")
+    return publish_delimited(spark, fitted.predictions, f"{path}/predictions", ("sample_id",))
