@@ -142,3 +142,28 @@ def anomalies(annual: DataFrame) -> DataFrame:
         "med_temp",
         F.avg(t).over(w).alias("city_mean"),
     ).withColumn("anomaly", present("med_temp") - F.col("city_mean"))
+
+
+def suffix_columns(df: DataFrame, cols: Sequence[str], suffix: str) -> DataFrame:
+    """Rename ``cols`` to ``<col><suffix>``."""
+    return df.withColumnsRenamed({c: f"{c}{suffix}" for c in cols})
+
+
+def city_series(annual: DataFrame, city: str, measure: str) -> DataFrame:
+    """One city's yearly values of ``measure`` from an annual table, in year order."""
+    return annual.filter(F.col("city") == F.lit(city)).select("yr", measure).orderBy("yr")
+
+
+def warmest_annual_mean(annual: DataFrame) -> DataFrame:
+    """Per city, the greatest annual ``med_temp`` (the value, not its year)."""
+    return annual.groupBy("city").agg(F.max(present("med_temp")).alias("med_temp"))
+
+
+def coldest_annual_mean(annual: DataFrame) -> DataFrame:
+    """Per city, the least annual ``med_temp``; outage years full of zeros can win."""
+    return annual.groupBy("city").agg(F.min(present("med_temp")).alias("med_temp"))
+
+
+def city_elevation(annual: DataFrame) -> DataFrame:
+    """Per city, the highest station elevation of the annual table."""
+    return annual.groupBy("city").agg(F.max(present("ele_max")).alias("alt_max"))

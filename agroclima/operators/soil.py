@@ -42,32 +42,79 @@ def nutrient_ingest(raw: DataFrame) -> DataFrame:
     )
 
 
-def exchange_indices(samples: DataFrame) -> DataFrame:
-    """Add SB, CTC_efetiva, CTC_total and V on the unconverted mmolc/dm3 values.
+def cast_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Parse the named text columns (all string columns by default) to doubles; text
+    that is not a number becomes NULL, 'NaN' becomes NaN."""
+    names = cols if cols is not None else [
+        f.name for f in df.schema.fields if f.dataType.typeName() == "string"
+    ]
+    return parse_columns(df, names)
 
-    ``V = 100 * (SB / CTC_total)`` with the division first; a zero total gives NULL.
-    """
-    sb = F.col("k") + F.col("ca") + F.col("mg")
-    out = samples.withColumn("SB", sb)
-    out = out.withColumns(
-        {
-            "CTC_efetiva": F.col("SB") + F.col("al"),
-            "CTC_total": F.col("ca") + F.col("mg") + F.col("k") + F.col("h_al"),
-        }
+
+def select_nutrients(
+    df: DataFrame, cols: Sequence[str] = ("k", "ca", "mg"), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Project the nutrient columns, carrying ``keep`` (ids, farm) along."""
+    return df.select(*keep, *cols)
+
+
+def sum_of_bases(samples: DataFrame) -> DataFrame:
+    """``SB = k + ca + mg`` (mmolc/dm3); NULL if any is NULL."""
+    return samples.withColumn("SB", F.col("k") + F.col("ca") + F.col("mg"))
+
+
+def effective_cec(samples: DataFrame) -> DataFrame:
+    """``CTC_efetiva = SB + al``."""
+    return samples.withColumn("CTC_efetiva", F.col("SB") + F.col("al"))
+
+
+def total_cec(samples: DataFrame) -> DataFrame:
+    """``CTC_total = ca + mg + k + h_al`` (H+Al is one measured column)."""
+    return samples.withColumn(
+        "CTC_total", F.col("ca") + F.col("mg") + F.col("k") + F.col("h_al")
+    )
+
+
+def base_saturation(samples: DataFrame) -> DataFrame:
+    """``V = 100 * (SB / CTC_total)``, the division first; a zero total gives NULL."""
+    return samples.withColumn("V", F.lit(100.0) * F.try_divide(F.col("SB"), F.col("CTC_total")))
+
+
+def exchange_indices(samples: DataFrame) -> DataFrame:
+    """Add SB, CTC_efetiva, CTC_total and V on the unconverted mmolc/dm3 values."""
+    return (
+        samples.transform(sum_of_bases)
+        .transform(effective_cec)
+        .transform(total_cec)
+        .transform(base_saturation)
     )
-    return out.withColumn("V", F.lit(100.0) * F.try_divide(F.col("SB"), F.col("CTC_total")))
+
+
+def mmolc_to_cmolc(df: DataFrame, cols: Sequence[str], per: float = 10.0) -> DataFrame:
+    """mmolc/dm3 -> cmolc/dm3: ``x / 10``."""
+    return df.withColumns({c: F.col(c) / F.lit(per) for c in cols})
+
+
+def cmolc_to_mg(df: DataFrame, factors: dict[str, float]) -> DataFrame:
+    """cmolc/dm3 -> mg/dm3: each column times its mass per cmolc."""
+    return df.withColumns({c: F.col(c) * F.lit(f) for c, f in factors.items()})
+
+
+def mg_to_kg_ha(df: DataFrame, cols: Sequence[str], factor: float = 2.0) -> DataFrame:
+    """mg/dm3 -> kg/ha for a 20 cm layer: ``x * 2``."""
+    return df.withColumns({c: F.col(c) * F.lit(factor) for c in cols})
 
 
 def nutrient_stocks(samples: DataFrame, factors: StockFactors = STUDY_FACTORS) -> DataFrame:
     """K, Ca and Mg stocks in kg/ha: ((x / 10) * mass factor) * 2, step by step.
 
-    The default Mg factor 230 is kept from the study; ``MG_CORRECTED_FACTORS`` uses
-    magnesium's own 121.5.
+    The steps stay separate (not one fused factor) so every value rounds exactly as the
+    three conversions do. The default Mg factor 230 is kept from the study;
+    ``MG_CORRECTED_FACTORS`` uses magnesium's own 121.5.
     """
-    def stock(c: str, mass: float):
-        cmolc = F.col(c) / F.lit(factors.mmolc_per_cmolc)
-        return (cmolc * F.lit(mass)) * F.lit(factors.kg_ha_per_mg_dm3)
-
-    return samples.withColumns(
-        {"k": stock("k", factors.k), "ca": stock("ca", factors.ca), "mg": stock("mg", factors.mg)}
+    cols = ("k", "ca", "mg")
+    return (
+        samples.transform(mmolc_to_cmolc, cols, factors.mmolc_per_cmolc)
+        .transform(cmolc_to_mg, {"k": factors.k, "ca": factors.ca, "mg": factors.mg})
+        .transform(mg_to_kg_ha, cols, factors.kg_ha_per_mg_dm3)
     )

@@ -196,3 +196,28 @@ def approx_quantiles(
         ]
     )
     return wide.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-k, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def order_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort a report by ``keys``, ascending; do it once, just before writing."""
+    return df.orderBy(*keys)
+
+
+def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """One row with the row count of each named stage, combined by a pivot."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
+        for name, df in stages.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    names = list(stages)
+    return union.groupBy().pivot("stage", names).agg(F.first("n")).select(
+        *[F.col(n).cast("long").alias(n) for n in names]
+    )

@@ -50,11 +50,9 @@ def fertility_class_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soil_fertility_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each nutrient sample with its fertility class, written as ';'-separated text with
-    header (sorted by sample) and served from it."""
+    header (unsorted, in parallel) and served from it."""
     path = out_dir or scratch_path(spark, "soil_fertility_class")
-    return publish_delimited(
-        spark, fertility_class_table(spark, data_dir), path, order_by=("sample_id",)
-    )
+    return publish_delimited(spark, fertility_class_table(spark, data_dir), path)
 
 
 def nutrient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +153,4 @@ def fertility_classifier(
         "holdout_samples bigint, agreement double",
     )
     publish_delimited(spark, report, f"{path}/holdout_agreement")
-    return publish_delimited(spark, fitted.predictions, f"{path}/predictions", ("sample_id",))
+    return publish_delimited(spark, fitted.predictions, f"{path}/predictions")

@@ -11,6 +11,7 @@ from agroclima.operators import quality as Q
 from agroclima.operators import series as T
 from agroclima.operators.joins import bounded_broadcast
 from agroclima.operators.readings import complete_cases, latest_readings, region_readings
+from agroclima.operators.summaries import row_counts
 from agroclima.plans.sql_fragments import (
     ALL_MEASURES_PRESENT,
     QUARANTINE_REASON_SQL,
@@ -251,25 +252,15 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     pivot rather than a join.
     """
     raw = read_weather(spark, data_dir)
-    readings = latest_readings(raw)
     region = region_readings(raw)
-    parts = [
-        raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_rows").alias("k"), "n"),
-        read_radiation(spark, data_dir).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("lookup_rows").alias("k"), "n"
-        ),
-        readings.agg(F.count(F.lit(1)).alias("n")).select(F.lit("readings").alias("k"), "n"),
-        region.agg(F.count(F.lit(1)).alias("n")).select(F.lit("region_rows").alias("k"), "n"),
-        complete_cases(region).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("complete_region_rows").alias("k"), "n"
-        ),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    names = ["raw_rows", "lookup_rows", "readings", "region_rows", "complete_region_rows"]
-    return union.groupBy().pivot("k", names).agg(F.first("n")).select(
-        *[F.col(n).cast("long").alias(n) for n in names]
+    return row_counts(
+        {
+            "raw_rows": raw,
+            "lookup_rows": read_radiation(spark, data_dir),
+            "readings": latest_readings(raw),
+            "region_rows": region,
+            "complete_region_rows": complete_cases(region),
+        }
     )
 
 

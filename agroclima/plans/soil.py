@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agroclima.config import MG_CORRECTED_FACTORS, NUTRIENTS, SOIL_MEASURES, STUDY_FACTORS
 from agroclima.functions.numbers import lab_cell_status, present
 from agroclima.operators import soil as S
-from agroclima.operators.summaries import five_number_summary
+from agroclima.operators.summaries import five_number_summary, preview
 from agroclima.plans.sql_fragments import nn
 from agroclima.session import scratch_path
 from agroclima.sources.published import publish_delimited, publish_parquet
@@ -64,11 +64,10 @@ def soil_chemistry_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soil_chemistry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Soil samples with sum of bases, effective and total CEC and base saturation,
-    written as ';'-separated text with header (sorted by sample) and served from it."""
+    written as ';'-separated text with header and served from it. Rows are not sorted:
+    the table grows with the samples, and a global sort would add a range shuffle."""
     path = out_dir or scratch_path(spark, "soil_chemistry")
-    return publish_delimited(
-        spark, soil_chemistry_table(spark, data_dir), path, order_by=("sample_id",)
-    )
+    return publish_delimited(spark, soil_chemistry_table(spark, data_dir), path)
 
 
 SOIL_CHEMISTRY_SELECT = """
@@ -90,11 +89,10 @@ def nutrient_stocks_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrient_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """K, Ca and Mg stocks in kg/ha per sample with the study's factors (Mg 230),
-    written as ';'-separated text with header (sorted by sample) and served from it."""
+    written as ';'-separated text with header and served from it. Rows are not sorted:
+    the table grows with the samples, and a global sort would add a range shuffle."""
     path = out_dir or scratch_path(spark, "nutrient_stocks")
-    return publish_delimited(
-        spark, nutrient_stocks_table(spark, data_dir), path, order_by=("sample_id",)
-    )
+    return publish_delimited(spark, nutrient_stocks_table(spark, data_dir), path)
 
 
 def nutrient_stocks_mg_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ FROM soil"""
 
 def soil_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first ``rows`` soil-chemistry rows by sample id (a top-k, not a full sort)."""
-    return soil_chemistry_table(spark, data_dir).orderBy("sample_id").limit(rows)
+    return preview(soil_chemistry_table(spark, data_dir), rows, ("sample_id",))
 
 
 SOIL_PREVIEW_SQL = f"WITH {SOIL_INGEST_CTE} {SOIL_CHEMISTRY_SELECT} ORDER BY sample_id LIMIT 10"

@@ -92,7 +92,7 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     """Write the soil chemistry, nutrient stock and fertility class tables.
 
     Each lab export is read once and typed into a staged table; the outputs are
-    ';'-separated text with header, sorted by sample.
+    ';'-separated text with header, written in parallel without a global sort.
     """
     soil = publish_parquet(
         spark, S.soil_ingest(read_soil(spark, data_dir)), f"{out_dir}/_staged/soil", resume=True
@@ -113,7 +113,7 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         ("soil_fertility_class", graded),
     ):
         path = f"{out_dir}/{name}"
-        outputs[name] = (path, publish_delimited(spark, df, path, ("sample_id",), resume=True))
+        outputs[name] = (path, publish_delimited(spark, df, path, resume=True))
     return outputs
 
 
