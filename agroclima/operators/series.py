@@ -1,8 +1,9 @@
 """Time-series operators: runs of consecutive periods, and gap filling.
 
-Windows here are partitioned by a key that includes a calendar bound (a city-year, a
-station-year), so one window partition never holds more than a year of hours or days,
-however large the feed or however unevenly it spreads over stations.
+Windows here are partitioned by a key that includes a calendar bound (a city-year, or a
+station and a 365-day bucket of epoch time), so one window partition never holds more
+than a year of hours or days, however large the feed or however unevenly it spreads
+over stations.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Each run reads its inputs once, stages the shared intermediate (region readings,
 lab samples, validated readings) as a Parquet table in the run folder, and computes
 every output from that staged table, so the large scan and the de-duplication shuffle
 happen once and later steps do not recompute them. Every step writes through Spark's
-committer; a step whose output is already committed is skipped, so running again with
-the same run folder after a stop resumes where the run stopped.
+committer and is then recorded in the run folder's log; a recorded step is skipped, so
+running again with the same run folder after a stop resumes where the run stopped.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclima.config import DEFAULT_REGION, Region
+from agroclima.config import DEFAULT_REGION, SOIL_MEASURES, Region
 from agroclima.operators import climate as C
 from agroclima.operators import fertility as G
 from agroclima.operators import quality as Q
@@ -25,7 +25,7 @@ from agroclima.plans.fertility import INGEST_COLUMNS
 from agroclima.plans.soil import INDEX_COLUMNS
 from agroclima.plans.water import STAGE_COLUMNS
 from agroclima.schemas import WEATHER_OBS
-from agroclima.session import scratch_path
+from agroclima.session import RunLog, scratch_path
 from agroclima.sources.published import publish_delimited, publish_parquet
 from agroclima.sources.tables import (
     read_nutrients,
@@ -34,7 +34,6 @@ from agroclima.sources.tables import (
     read_soil,
     read_weather,
 )
-from agroclima.config import SOIL_MEASURES
 
 OBS_COLUMNS = tuple(f.name for f in WEATHER_OBS.fields)
 
@@ -54,15 +53,16 @@ def run_climate_study(
     annual tables come from one grouping-sets aggregate over them. Outputs are
     ';'-separated text with header, sorted by their keys.
     """
+    log = RunLog(spark, out_dir)
     staged = publish_parquet(
         spark,
         region_readings(read_weather(spark, data_dir), region),
         f"{out_dir}/_staged/region_readings",
         partition_by=("yr",),
-        resume=True,
+        log=log,
     )
     by_part = publish_parquet(
-        spark, C.climate_by_day_part(staged), f"{out_dir}/_staged/annual_by_part", resume=True
+        spark, C.climate_by_day_part(staged), f"{out_dir}/_staged/annual_by_part", log=log
     )
     outputs = {}
     for name, part in (
@@ -72,12 +72,12 @@ def run_climate_study(
     ):
         table = by_part.filter(F.col("day_part") == F.lit(part)).select(*ANNUAL_COLUMNS)
         path = f"{out_dir}/{name}"
-        outputs[name] = (path, publish_delimited(spark, table, path, ("yr", "city"), resume=True))
+        outputs[name] = (path, publish_delimited(spark, table, path, ("yr", "city"), log=log))
     days = W.daily_et0(W.attach_radiation(C.daily_weather(staged), read_radiation(spark, data_dir)))
     demand = W.crop_demand(W.monthly_et0(days)).select("city", "yr", "mo", "ET0_MES", *STAGE_COLUMNS)
     path = f"{out_dir}/water_demand"
     outputs["water_demand"] = (
-        path, publish_delimited(spark, demand, path, ("city", "yr", "mo"), resume=True)
+        path, publish_delimited(spark, demand, path, ("city", "yr", "mo"), log=log)
     )
     return outputs
 
@@ -94,14 +94,15 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     Each lab export is read once and typed into a staged table; the outputs are
     ';'-separated text with header, written in parallel without a global sort.
     """
+    log = RunLog(spark, out_dir)
     soil = publish_parquet(
-        spark, S.soil_ingest(read_soil(spark, data_dir)), f"{out_dir}/_staged/soil", resume=True
+        spark, S.soil_ingest(read_soil(spark, data_dir)), f"{out_dir}/_staged/soil", log=log
     )
     nutrients = publish_parquet(
         spark,
         S.nutrient_ingest(read_nutrients(spark, data_dir)),
         f"{out_dir}/_staged/nutrients",
-        resume=True,
+        log=log,
     )
     chemistry = S.exchange_indices(soil).select("sample_id", *SOIL_MEASURES, *INDEX_COLUMNS)
     stocks = S.nutrient_stocks(soil).select("sample_id", "k", "ca", "mg")
@@ -113,7 +114,7 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         ("soil_fertility_class", graded),
     ):
         path = f"{out_dir}/{name}"
-        outputs[name] = (path, publish_delimited(spark, df, path, resume=True))
+        outputs[name] = (path, publish_delimited(spark, df, path, log=log))
     return outputs
 
 
@@ -129,23 +130,24 @@ def run_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
     Readings are validated once into a staged table; the two outputs split it, so valid
     plus quarantined always equal all readings. Returns both tables as written.
     """
+    log = RunLog(spark, out_dir)
     validated = publish_parquet(
         spark,
         Q.with_validation(latest_readings(read_weather(spark, data_dir)), read_registry(spark, data_dir)),
         f"{out_dir}/_staged/validated",
-        resume=True,
+        log=log,
     )
     valid = publish_parquet(
         spark,
         Q.valid_readings(validated).select(*OBS_COLUMNS, "obs_time"),
         f"{out_dir}/readings",
         partition_by=("yr",),
-        resume=True,
+        log=log,
     )
     quarantine = publish_parquet(
         spark,
         Q.quarantined_readings(validated).select(*OBS_COLUMNS, "reason"),
         f"{out_dir}/quarantine",
-        resume=True,
+        log=log,
     )
     return valid, quarantine

@@ -44,10 +44,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def path_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
+class RunLog:
+    """Records which steps of a restartable job finished, in shared storage.
+
+    Each finished step leaves one small record under ``<root>/_steps``; a rerun with
+    the same root skips the recorded steps. The folder is created on open, so looking
+    a step up never touches a missing path. A step is recorded only after its output
+    was committed, so a stop between the two simply redoes the step.
+    """
+
+    SCHEMA = "step string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_steps"
+        self._record("_open")
+
+    def _record(self, step: str) -> None:
+        # Record folders must not start with '_' or '.', which Spark treats as hidden.
+        self.spark.createDataFrame([(step,)], self.SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.path}/step-{step}")
+
+    def done(self, step: str) -> bool:
+        found = (
+            self.spark.read.schema(self.SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(self.path)
+            .filter(f"step = '{step}'")
+            .limit(1)
+            .collect()
+        )
+        return bool(found)
+
+    def mark(self, step: str) -> None:
+        self._record(step)

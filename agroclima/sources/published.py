@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agroclima.session import path_committed
+from agroclima.session import RunLog
 from agroclima.sources.delimited import write_delimited
 
 
@@ -21,16 +21,20 @@ def publish_delimited(
     path: str,
     order_by: Sequence[str] = (),
     sep: str = ";",
-    resume: bool = False,
+    log: RunLog | None = None,
 ) -> DataFrame:
     """Write ``df`` as header CSV at ``path`` (replacing earlier output), rows sorted by
     ``order_by``; return the written table read with ``df``'s schema.
 
-    With ``resume`` an output already committed at ``path`` is kept as it is.
+    With a run ``log``, an output the log records as finished is kept as it is, and a
+    new output is recorded once written.
     """
     schema = df.schema
-    if not (resume and path_committed(spark, path)):
+    step = _step_name(path)
+    if log is None or not log.done(step):
         write_delimited(df, path, sep=sep, order_by=order_by)
+        if log is not None:
+            log.mark(step)
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -45,14 +49,23 @@ def publish_parquet(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    resume: bool = False,
+    log: RunLog | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (optionally partitioned) and read it back with
-    the original column order."""
+    the original column order; ``log`` works as in ``publish_delimited``."""
     columns = df.columns
-    if not (resume and path_committed(spark, path)):
+    step = _step_name(path)
+    if log is None or not log.done(step):
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if log is not None:
+            log.mark(step)
     return spark.read.parquet(path).select(*columns)
+
+
+def _step_name(path: str) -> str:
+    """A run-log step name from an output path: its last two path parts."""
+    parts = [p for p in path.rstrip("/").split("/") if p]
+    return "__".join(parts[-2:]).replace(":", "_")

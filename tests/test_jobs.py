@@ -40,8 +40,11 @@ def test_climate_study_resumes_after_partial_run(spark, sf001):
     from agroclima.sources.published import publish_parquet
     from agroclima.sources.tables import read_weather
 
+    from agroclima.session import RunLog
+
     publish_parquet(spark, region_readings(read_weather(spark, sf001)),
-                    f"{out}/_staged/region_readings", partition_by=("yr",))
+                    f"{out}/_staged/region_readings", partition_by=("yr",),
+                    log=RunLog(spark, out))
     stamp = os.path.getmtime(f"{out}/_staged/region_readings/_SUCCESS")
     result = study.run_climate_study(spark, sf001, out)
     assert os.path.getmtime(f"{out}/_staged/region_readings/_SUCCESS") == stamp
