@@ -10,27 +10,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroclima.config import DEFAULT_REGION, MEASURES, NOON, STATION_HOUR_KEY, Region
 
 
+def _key_alias(k: str) -> str:
+    return f"_key_{k}"
+
+
+def match_keys(key: Sequence[str]) -> list[Column]:
+    """Null-safe equality of ``key`` with its ``_key_`` aliases (NULL hour matches NULL)."""
+    return [F.col(k).eqNullSafe(F.col(_key_alias(k))) for k in key]
+
+
+def latest_arrivals(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> DataFrame:
+    """Each station-hour's latest ``received_at`` (``_latest``), keys aliased ``_key_*``.
+
+    A partial/final aggregate over six narrow columns: repeated rows and hot keys are
+    combined map-side before the shuffle.
+    """
+    return obs.groupBy(*key).agg(F.max("received_at").alias("_latest")).select(
+        *[F.col(k).alias(_key_alias(k)) for k in key], "_latest"
+    )
+
+
 def latest_readings(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> DataFrame:
     """Keep, per station-hour, the distinct rows with the latest ``received_at``.
 
-    One hash exchange on the station-hour key: the window finds each key's latest
-    arrival, and the distinct that follows needs no further shuffle because the data
-    is already clustered by a subset of its columns. Station-hours are bounded by the
-    calendar, so no key can grow with the feed.
+    Skew-safe by construction: identical copies are dropped by a distinct whose partial
+    aggregate runs before its shuffle (a group of copies, however large, leaves each map
+    task as one row); each key's latest arrival is another partial aggregate; a semi
+    join keeps the distinct rows carrying it. No step gathers one key's rows in one task
+    or buffer, and adaptive execution can split a skewed partition of the semi join.
     """
-    latest = F.max("received_at").over(Window.partitionBy(*key))
-    return (
-        obs.withColumn("_latest", latest)
-        .filter(F.col("received_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
-    )
+    distinct = obs.dropDuplicates()
+    cond = match_keys(key) + [F.col("received_at") == F.col("_latest")]
+    return distinct.join(latest_arrivals(obs, key), cond, "left_semi")
 
 
 def filter_region(df: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:

@@ -27,12 +27,15 @@ def exchanges(df) -> int:
     return len(re.findall(r"\bExchange\b", tree(df)))
 
 
-def test_annual_tables_shuffle_twice(spark, sf001):
+def test_annual_tables_shuffle_three_times(spark, sf001):
     readings = climate.region_readings_of(spark, sf001)
-    # The station-hour de-duplication and the (yr, city) aggregate; the distinct after
-    # the window reuses the first partitioning.
-    assert exchanges(climate.annual_table(readings)) == 2
-    assert exchanges(climate.climate_tables_one_pass(spark, sf001)) == 2
+    # The narrow latest-arrival aggregate, the distinct (its partial aggregate runs before
+    # the exchange, so copies collapse map-side) and the (yr, city) aggregate.
+    for df in (climate.annual_table(readings), climate.climate_tables_one_pass(spark, sf001)):
+        t = tree(df)
+        assert exchanges(df) == 3
+        assert "LeftSemi" in t
+        assert re.search(r"Exchange \(\d+\)\n\s*\+- HashAggregate", t)
 
 
 def test_water_demand_broadcasts_lookup(spark, sf001):
