@@ -39,15 +39,21 @@ def latest_arrivals(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> Da
 def latest_readings(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> DataFrame:
     """Keep, per station-hour, the distinct rows with the latest ``received_at``.
 
-    Skew-safe by construction: identical copies are dropped by a distinct whose partial
-    aggregate runs before its shuffle (a group of copies, however large, leaves each map
-    task as one row); each key's latest arrival is another partial aggregate; a semi
-    join keeps the distinct rows carrying it. No step gathers one key's rows in one task
-    or buffer, and adaptive execution can split a skewed partition of the semi join.
+    Each key's latest arrival is a partial/final aggregate over six narrow columns; a
+    semi join on (station-hour, arrival) keeps the rows carrying it, and a distinct
+    drops identical copies. The latest arrivals grow with the feed (one row per
+    station-hour), so the join is a sort-merge join, never a broadcast. No step
+    buffers one key's rows: a hot station-hour or a large group of copies makes one
+    skewed join partition, which adaptive execution splits, and the distinct's partial
+    aggregate then folds the copies before its own shuffle.
+
+    Because the semi join keeps whole rows, filters on the result's columns (such as
+    the region's city list) push down into the scan, while the latest arrival is still
+    taken over all rows.
     """
     distinct = obs.dropDuplicates()
     cond = match_keys(key) + [F.col("received_at") == F.col("_latest")]
-    return distinct.join(latest_arrivals(obs, key), cond, "left_semi")
+    return distinct.join(latest_arrivals(obs, key).hint("merge"), cond, "left_semi")
 
 
 def filter_region(df: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
