@@ -89,9 +89,9 @@ CROP_STAGES: tuple[tuple[str, float], ...] = (
 class StockFactors:
     """Unit chain mmolc/dm3 -> cmolc/dm3 -> mg/dm3 -> kg/ha for exchangeable cations.
 
-    The default magnesium factor 230 is the study's own choice; magnesium's mass per
-    cmolc is about 121.5 mg, so the default overstates Mg stocks about 1.9 times.
-    Use ``MG_CORRECTED_FACTORS`` for the chemically consistent value.
+    The default magnesium factor is 230 mg per cmolc; magnesium's own equivalent mass
+    is about 121.5 mg, so the default overstates Mg stocks about 1.9 times. Use
+    ``MG_CORRECTED_FACTORS`` for the chemically consistent value.
     """
 
     k: float = 391.0

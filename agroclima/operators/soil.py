@@ -109,8 +109,8 @@ def nutrient_stocks(samples: DataFrame, factors: StockFactors = STUDY_FACTORS) -
     """K, Ca and Mg stocks in kg/ha: ((x / 10) * mass factor) * 2, step by step.
 
     The steps stay separate (not one fused factor) so every value rounds exactly as the
-    three conversions do. The default Mg factor 230 is kept from the study;
-    ``MG_CORRECTED_FACTORS`` uses magnesium's own 121.5.
+    three conversions do. The default Mg factor is 230; ``MG_CORRECTED_FACTORS``
+    uses magnesium's own equivalent mass, 121.5.
     """
     cols = ("k", "ca", "mg")
     return (

@@ -88,7 +88,7 @@ def nutrient_stocks_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nutrient_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """K, Ca and Mg stocks in kg/ha per sample with the study's factors (Mg 230),
+    """K, Ca and Mg stocks in kg/ha per sample with the default factors (Mg 230),
     written as ';'-separated text with header and served from it. Rows are not sorted:
     the table grows with the samples, and a global sort would add a range shuffle."""
     path = out_dir or scratch_path(spark, "nutrient_stocks")

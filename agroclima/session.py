@@ -59,6 +59,14 @@ class RunLog:
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_steps"
         self._record("_open")
+        rows = (
+            spark.read.schema(self.SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(self.path)
+            .collect()
+        )
+        # One record per finished step: a handful of rows, read once per run.
+        self._done = {r["step"] for r in rows}
 
     def _record(self, step: str) -> None:
         # Record folders must not start with '_' or '.', which Spark treats as hidden.
@@ -67,15 +75,8 @@ class RunLog:
         ).json(f"{self.path}/step-{step}")
 
     def done(self, step: str) -> bool:
-        found = (
-            self.spark.read.schema(self.SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(self.path)
-            .filter(f"step = '{step}'")
-            .limit(1)
-            .collect()
-        )
-        return bool(found)
+        return step in self._done
 
     def mark(self, step: str) -> None:
         self._record(step)
+        self._done.add(step)
