@@ -170,32 +170,66 @@ def category_summary(
     return kept.unionByName(rest)
 
 
+# KLL sketch size: normalized rank error about 0.2 % at k = 2000.
+KLL_K = 2000
+# Map partitions merged per first-level sketch; the second level merges the buckets.
+MERGE_FAN_IN = 1024
+
+
 def approx_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
-    accuracy: int = 10_000,
+    df: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    group_cols: Sequence[str] = (),
+    k: int = KLL_K,
+    fan_in: int = MERGE_FAN_IN,
 ) -> DataFrame:
-    """Approximate quantiles of each column in one pass, one output row per column.
+    """Approximate quantiles of each column (per group), one output row per column.
 
-    All sketches are built in a single aggregate without any shuffle of the rows
-    (each task merges its partial sketches), and the one-row result is reshaped.
-    ``present`` counts the non-NULL, non-NaN values exactly.
+    Mergeable KLL sketches are combined in two levels: each map partition contributes
+    one sketch per column to the bucket ``partition id mod fan_in``, and the buckets are
+    merged per column. A final merge therefore reads at most ``fan_in`` sketches, however
+    many map tasks the scan has, and no rows are shuffled, only sketches. ``present``
+    counts the non-NULL, non-NaN values exactly; quantiles are NULL when it is 0.
+    Output: ``group_cols``, ``column_name``, ``present``, ``q`` (one value per prob).
     """
-    aggs = []
-    for c in cols:
-        x = present(F.col(c).cast("double"))
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.percentile_approx(x, list(probs), accuracy).alias(f"{c}__q"),
-        ]
-    wide = df.agg(*aggs)
+    g = list(group_cols)
+    values = df.select(
+        *g,
+        *[present(F.col(c).cast("double")).alias(c) for c in cols],
+        F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_bucket"),
+    )
+    level1 = values.groupBy(*g, "_bucket").agg(
+        *[F.count(c).alias(f"{c}__n") for c in cols],
+        *[F.kll_sketch_agg_double(c, k).alias(f"{c}__s") for c in cols],
+    )
+    merged = level1.groupBy(*g).agg(
+        *[F.sum(f"{c}__n").alias(f"{c}__n") for c in cols],
+        *[F.kll_merge_agg_double(f"{c}__s", k).alias(f"{c}__s") for c in cols],
+    )
+
+    def quantiles(c: str):
+        return F.array(
+            *[
+                F.when(
+                    F.col(f"{c}__n") > 0,
+                    F.kll_sketch_get_quantile_double(F.col(f"{c}__s"), F.lit(float(p))),
+                )
+                for p in probs
+            ]
+        )
+
     rows = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("present"),
-                     F.col(f"{c}__q").alias("q"))
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"{c}__n").cast("long").alias("present"),
+                quantiles(c).alias("q"),
+            )
             for c in cols
         ]
     )
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    return merged.select(*g, F.explode(rows).alias("r")).select(*g, "r.*")
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:

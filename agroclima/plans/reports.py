@@ -233,9 +233,9 @@ def diurnal_profile_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each hourly measure over all region readings.
 
-    One aggregate builds seventeen quantile sketches (rank error at most n / 10,000,
-    well inside the 1 % asked for) with no shuffle of the readings after
-    de-duplication.
+    Seventeen KLL sketches (rank error about 0.2 %, well inside the 1 % asked for) are
+    built per map partition and merged in two levels; the readings themselves are not
+    shuffled after de-duplication.
     """
     q = approx_quantiles(region_readings_of(spark, data_dir), MEASURES)
     return q.select(
@@ -245,12 +245,14 @@ def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rain_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 95th percentile of hourly rain in wet hours per region city."""
+    """Approximate 95th percentile of hourly rain in wet hours per region city.
+
+    Per-city KLL sketches merged in two levels, so a city holding a large share of the
+    feed is summarised by many tasks and merged from a bounded number of sketches.
+    """
     wet = region_readings_of(spark, data_dir).filter(present("prcp") > 0)
-    return wet.groupBy("city").agg(
-        F.count(F.lit(1)).alias("wet_hours"),
-        F.percentile_approx("prcp", 0.95, 10_000).alias("p95"),
-    )
+    q = approx_quantiles(wet, ["prcp"], [0.95], group_cols=["city"])
+    return q.select("city", F.col("present").alias("wet_hours"), F.col("q")[0].alias("p95"))
 
 
 def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,3 +276,16 @@ def test_gap_fill_across_bucket_boundary(spark):
     assert vals[2] == (14.0, False)
     assert vals[3] == (None, False)   # next present reading is more than 3 hours away
     assert vals[5] == (None, False)
+
+
+def test_approx_quantiles_two_level_merge(spark):
+    """Sketches merged from many partitions stay within 1 % of the exact rank."""
+    values = [float((i * 7919) % 10_007) for i in range(20_000)]
+    df = spark.createDataFrame([(v, None) for v in values], "x double, empty double").repartition(16)
+    rows = {r.column_name: r for r in M.approx_quantiles(df, ["x", "empty"], fan_in=4).collect()}
+    assert rows["empty"].present == 0 and rows["empty"].q == [None, None, None]
+    s = sorted(values)
+    for p, x in zip((0.25, 0.5, 0.75), rows["x"].q):
+        rank = s.index(x) + 1
+        assert abs(rank - math.ceil(p * len(s))) <= 0.01 * len(s)
+    assert rows["x"].present == len(values)
