@@ -14,6 +14,7 @@ from agroclima.functions.numbers import is_present, present
 from agroclima.operators import climate as C
 from agroclima.operators import series as T
 from agroclima.operators.summaries import (
+    MERGE_FAN_IN,
     approx_quantiles,
     category_summary,
     five_number_summary,
@@ -260,14 +261,19 @@ def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFram
 
     The sketch (lgConfigK 14, relative error about 0.8 %) keeps its exact coupon list
     while a city has few distinct station-days, so small counts come out exact; no
-    distinct set of station-days is ever shuffled.
+    distinct set of station-days is ever shuffled. Sketches are unioned in two levels
+    (map partitions into at most 1024 buckets per city, then the buckets), so a city's
+    final union reads a bounded number of sketches.
     """
     key = F.concat_ws(
         "|", F.col("station_id").cast("string"), F.col("yr").cast("string"),
         F.col("mo").cast("string"), F.col("da").cast("string"),
     )
-    return region_readings_of(spark, data_dir).groupBy("city").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, 14)).alias("station_days")
+    bucket = F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN))
+    keyed = region_readings_of(spark, data_dir).select("city", key.alias("_k"), bucket.alias("_b"))
+    level1 = keyed.groupBy("city", "_b").agg(F.hll_sketch_agg("_k", 14).alias("_s"))
+    return level1.groupBy("city").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_s")).alias("station_days")
     )
 
 
