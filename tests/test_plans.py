@@ -27,20 +27,30 @@ def exchanges(df) -> int:
     return len(re.findall(r"\bExchange\b", tree(df)))
 
 
-def test_annual_tables_shuffle_three_times(spark, sf001):
+def test_feed_cleaning_plan(spark, sf001):
+    """Region rows are cleaned by a sort-merge semi join against the latest arrivals.
+
+    Five exchanges: the narrow latest-arrival aggregate and its join side, the region
+    rows into the join, the distinct (partial aggregate before its exchange) and the
+    (yr, city) aggregate. The city filter reaches the scan of the wide side, and the
+    latest arrivals read six columns of all rows.
+    """
     readings = climate.region_readings_of(spark, sf001)
-    # The narrow latest-arrival aggregate, the distinct (its partial aggregate runs before
-    # the exchange, so copies collapse map-side) and the (yr, city) aggregate.
     for df in (climate.annual_table(readings), climate.climate_tables_one_pass(spark, sf001)):
         t = tree(df)
-        assert exchanges(df) == 3
-        assert "LeftSemi" in t
+        assert exchanges(df) == 5
+        assert "SortMergeJoin LeftSemi" in t and "BroadcastHashJoin" not in t
         assert re.search(r"Exchange \(\d+\)\n\s*\+- HashAggregate", t)
+        full = plan_text(df)
+        assert "PushedFilters: [In(city" in full
+        assert "ReadSchema: struct<station_id:bigint,yr:int,mo:int,da:int,hr:int,received_at:timestamp>" in full
 
 
 def test_water_demand_broadcasts_lookup(spark, sf001):
     t = tree(water.water_demand_table(spark, sf001))
-    assert "BroadcastHashJoin" in t and "SortMergeJoin" not in t
+    assert "BroadcastHashJoin LeftOuter" in t
+    # The only sort-merge join is the feed cleaning's semi join.
+    assert t.count("SortMergeJoin") == 1 and "SortMergeJoin LeftSemi" in t
 
 
 def test_soil_queries_shuffle_only_to_deduplicate(spark, sf001):
