@@ -74,6 +74,9 @@ class Et0Formula:
     offset: float = 17.78
 
 
+# Base temperature (deg C) below which a day adds no growing degree-days.
+GDD_BASE_C = 10.0
+
 # Crop coefficients of the six growth stages (months after planting) applied to ET0.
 CROP_STAGES: tuple[tuple[str, float], ...] = (
     ("1_6", 0.81),

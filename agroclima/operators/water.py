@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agroclima.config import CROP_STAGES, MONTH_COLUMNS, Et0Formula
+from agroclima.config import CROP_STAGES, GDD_BASE_C, MONTH_COLUMNS, Et0Formula
 from agroclima.functions.numbers import null_double, is_present
 from agroclima.operators.joins import bounded_broadcast
 
@@ -126,3 +126,20 @@ def et0_climatology(monthly: DataFrame) -> DataFrame:
         F.min("ET0_MES").alias("et0_min"),
         F.max("ET0_MES").alias("et0_max"),
     )
+
+
+def growing_degree_days(daily: DataFrame, base: float = GDD_BASE_C) -> DataFrame:
+    """Per (city, yr, mo): observed days and the sum of daily growing degree-days.
+
+    A day adds ``max((tmax + tmin) / 2 - base, 0)`` from its highest and lowest
+    temperature; a day lacking either (NULL or NaN) adds nothing and does not count in
+    ``gdd_days``. ``gdd`` is NULL when no day of the month has both.
+    """
+    ok = is_present("tmax") & is_present("tmin")
+    mean = (F.col("tmax") + F.col("tmin")) / F.lit(2.0)
+    day_gdd = F.when(ok, F.greatest(mean - F.lit(float(base)), F.lit(0.0)))
+    return daily.groupBy("city", "yr", "mo").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(day_gdd).alias("gdd_days"),
+        F.sum(day_gdd).alias("gdd"),
+    )

@@ -155,3 +155,20 @@ monthly AS (SELECT city, yr, mo, avg(ET0) AS ET0_MES FROM days_et0 GROUP BY city
 SELECT city, mo, count(*) AS years, avg(ET0_MES) AS et0_mean, min(ET0_MES) AS et0_min,
   max(ET0_MES) AS et0_max
 FROM monthly GROUP BY city, mo"""
+
+
+def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growing degree-days (base 10 deg C) per region city, the heat sum that
+    paces crop development beside the water demand."""
+    daily = C.daily_weather(region_readings_of(spark, data_dir))
+    return W.growing_degree_days(daily).select("city", "yr", "mo", "days", "gdd_days", "gdd")
+
+
+GROWING_DEGREE_DAYS_SQL = f"""
+WITH {REGION_CTE}, days AS ({DAILY_WEATHER_SELECT}),
+g AS (SELECT *, CASE WHEN tmax IS NOT NULL AND NOT isnan(tmax) AND tmin IS NOT NULL
+                          AND NOT isnan(tmin)
+                     THEN greatest((tmax + tmin) / 2.0 - 10.0, 0.0) END AS day_gdd FROM days)
+SELECT city, yr, mo, count(*) AS days, count(day_gdd) AS gdd_days,
+  CAST(sum(day_gdd) AS DOUBLE) AS gdd
+FROM g GROUP BY city, yr, mo"""

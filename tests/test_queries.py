@@ -33,6 +33,7 @@ CASES = [
     (water, "water_demand_skip_missing", ["city", "yr", "mo"]),
     (water, "monthly_water_balance", ["city", "yr", "mo"]),
     (water, "et0_climatology", ["city", "mo"]),
+    (water, "growing_degree_days", ["city", "yr", "mo"]),
     (soil, "soil_ingest", ["sample_id"]),
     (soil, "soil_chemistry", ["sample_id"]),
     (soil, "nutrient_stocks", ["sample_id"]),
@@ -76,7 +77,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "soil_chemistry", "soil_numeric_summary", "numeric_cast_report", "lab_repeat_report",
     "soil_fertility_class", "weather_ingest", "weather_quarantine", "station_coverage",
     "temperature_gap_fill", "duplicate_observations", "city_name_variants", "row_audit",
-    "longest_dry_spell", "top_rain_days",
+    "longest_dry_spell", "top_rain_days", "growing_degree_days",
 }]
 
 
