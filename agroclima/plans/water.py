@@ -8,7 +8,6 @@ lookup, and a small aggregate to months.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agroclima.config import CROP_STAGES, MONTH_COLUMNS
 from agroclima.operators import climate as C
