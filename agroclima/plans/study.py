@@ -1,9 +1,9 @@
 """Restartable study runs: the climate study, the soil study and the feed ingest.
 
-Each run reads its inputs once, stages the shared intermediate (region readings, typed
-lab samples, validated readings) as a Parquet table in the run folder, and computes
-every output from that staged table, so the large scan and the de-duplication shuffle
-happen once and later steps do not recompute them. Every step writes through Spark's
+Each run reads its inputs once. The climate and soil studies stage the shared
+intermediate (region readings, typed lab samples) as a Parquet table in the run folder
+and compute every output from it, so the large scan and the de-duplication shuffle
+happen once; the ingest writes its two tables in one partitioned write. Every step writes through Spark's
 committer and is then recorded in the run folder's log; a recorded step is skipped, so
 running again with the same run folder after a stop resumes where the run stopped.
 """
@@ -125,29 +125,32 @@ def soil_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid readings (partitioned by year) and quarantined readings.
-
-    Readings are validated once into a staged table; the two outputs split it, so valid
-    plus quarantined always equal all readings. Returns both tables as written.
+    """Write valid readings and quarantined readings in one pass over the feed.
+
+    Readings are validated once and written by a single job, partitioned by table and
+    year: ``<out_dir>/tables/table=readings/yr=...`` holds the valid readings with their
+    observation time, ``table=quarantine`` the rejected ones with their reason. One write
+    means the feed is de-duplicated and stored once, and valid plus quarantined rows
+    always equal all readings. A rerun overwrites both with the same rows. Returns both
+    tables as written.
     """
     log = RunLog(spark, out_dir)
-    validated = publish_parquet(
-        spark,
-        Q.with_validation(latest_readings(read_weather(spark, data_dir)), read_registry(spark, data_dir)),
-        f"{out_dir}/_staged/validated",
-        log=log,
+    validated = Q.with_validation(
+        latest_readings(read_weather(spark, data_dir)), read_registry(spark, data_dir)
     )
-    valid = publish_parquet(
-        spark,
-        Q.valid_readings(validated).select(*OBS_COLUMNS, "obs_time"),
-        f"{out_dir}/readings",
-        partition_by=("yr",),
-        log=log,
+    tagged = validated.select(
+        *OBS_COLUMNS,
+        "obs_time",
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("readings"))
+        .otherwise(F.lit("quarantine"))
+        .alias("table"),
     )
-    quarantine = publish_parquet(
-        spark,
-        Q.quarantined_readings(validated).select(*OBS_COLUMNS, "reason"),
-        f"{out_dir}/quarantine",
-        log=log,
+    written = publish_parquet(
+        spark, tagged, f"{out_dir}/tables", partition_by=("table", "yr"), log=log
+    )
+    valid = written.filter(F.col("table") == F.lit("readings")).select(*OBS_COLUMNS, "obs_time")
+    quarantine = written.filter(F.col("table") == F.lit("quarantine")).select(
+        *OBS_COLUMNS, "reason"
     )
     return valid, quarantine

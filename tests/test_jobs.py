@@ -64,8 +64,8 @@ def test_ingest_rerun_leaves_same_tables(spark, odd):
     out = _fresh(spark, "ingest-rerun")
     valid, bad = study.run_weather_ingest(spark, odd, out)
     n_valid, n_bad = valid.count(), bad.count()
-    assert os.path.isdir(f"{out}/readings/yr=2010") or any(
-        d.startswith("yr=") for d in os.listdir(f"{out}/readings"))
+    # Valid readings are stored partitioned by year.
+    assert any(d.startswith("yr=") for d in os.listdir(f"{out}/tables/table=readings"))
     valid2, bad2 = study.run_weather_ingest(spark, odd, out)
     assert (valid2.count(), bad2.count()) == (n_valid, n_bad)
     # Valid plus quarantined readings are all readings.
