@@ -7,15 +7,17 @@ buffer, so a summary of a raw table would end in one task holding a whole column
 exact summary here never does that:
 
 1. One aggregate per (group, column) yields the count, min, max, mean, missing count and
-   a quantile sketch (``percentile_approx``) read at p - d and p + d around each
-   quartile. The sketch's rank error is at most n / accuracy, so for n >= accuracy the
-   two reads bracket the exact order statistics the interpolation needs. Smaller
-   columns use their whole [min, max] range as the bracket.
-2. A second aggregate folds the column into distinct values with their multiplicity;
-   per target it then counts the values below the bracket and keeps the distinct values
-   inside it. A bracket holds about 2 d n values (6e-5 of the column at the default
-   accuracy), not the column.
-3. A running count over each bracket's distinct values finds the exact order
+   a KLL quantile sketch, merged in two levels (map partitions into buckets, then the
+   buckets), so no final merge reads one sketch per map task.
+2. Each order statistic the interpolation needs gets nested candidate brackets: the
+   sketch's values at its rank plus and minus 0.5 %, plus and minus 5 %, and finally
+   [min, max]. Small columns use [min, max] directly.
+3. The column is folded into distinct values with their multiplicity, and one exact
+   pass counts, for every candidate, the values below it and up to its top. The
+   narrowest candidate that provably contains the order statistic is kept; [min, max]
+   always does, so the result is exact whatever the sketch's error, and with a correct
+   sketch a bracket holds about 1 % of the column, not the column.
+4. A running count over the chosen bracket's distinct values finds the exact order
    statistic, and the quartile interpolates between adjacent order statistics at
    zero-based position (n - 1) p, as R's default and Spark's ``percentile`` do.
 """
@@ -30,8 +32,11 @@ from pyspark.sql import functions as F
 from agroclima.functions.numbers import present
 
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
-SKETCH_ACCURACY = 100_000
-_MARGIN = 3.0 / SKETCH_ACCURACY
+# Columns with fewer present values take [min, max] as their bracket directly.
+SKETCH_THRESHOLD = 100_000
+# Rank margins of the sketch brackets tried before [min, max]: several times the KLL
+# sketch's rank error, so the first bracket holds the order statistic in practice.
+BRACKET_MARGINS: tuple[float, ...] = (0.005, 0.05)
 
 SUMMARY_COLUMNS = ("column_name", "min", "q1", "median", "mean", "q3", "max", "missing")
 
@@ -60,61 +65,98 @@ def exact_summary(
     """
     g = list(group_cols)
     keys = [*g, "column_name"]
-    long = to_long(df, cols, g)
+    long = to_long(df, cols, g).withColumn(
+        "_bucket", F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN))
+    )
     v = F.col("value")
 
-    sketch_probs = []
-    for p in probs:
-        sketch_probs += [max(0.0, p - _MARGIN), min(1.0, p + _MARGIN)]
-    stats = long.groupBy(*keys).agg(
+    # Column statistics and a KLL sketch, merged in two levels like approx_quantiles.
+    level1 = long.groupBy(*keys, "_bucket").agg(
         F.count(v).alias("n"),
         F.count_if(v.isNull()).alias("missing"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.avg(v).alias("mean"),
-        F.percentile_approx(v, sketch_probs, SKETCH_ACCURACY).alias("_sketch"),
+        F.sum(v).alias("total"),
+        F.kll_sketch_agg_double(v, KLL_K).alias("_sketch"),
+    )
+    stats = level1.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("missing").alias("missing"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean"),
+        F.kll_merge_agg_double("_sketch", KLL_K).alias("_sketch"),
     )
 
-    # One target per order statistic the interpolation needs (two per prob).
+    # One target per order statistic the interpolation needs (two per prob), each with
+    # nested candidate brackets: sketch quantiles at rank +- each margin, then [min, max].
+    large = F.col("n") >= F.lit(SKETCH_THRESHOLD)
+
+    def sketch_at(rank: float):
+        return F.kll_sketch_get_quantile_double(F.col("_sketch"), F.lit(min(1.0, max(0.0, rank))))
+
     targets = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(p)
         lo_pos = F.floor(h).cast("long")
         hi_pos = F.least(lo_pos + 1, F.col("n") - 1)
-        small = F.col("n") < F.lit(SKETCH_ACCURACY)
-        lo = F.when(small, F.col("min")).otherwise(F.col("_sketch")[2 * i])
-        hi = F.when(small, F.col("max")).otherwise(F.col("_sketch")[2 * i + 1])
         for side, pos in (("lo", lo_pos), ("hi", hi_pos)):
-            targets.append(
-                F.struct(
-                    F.lit(f"{i}{side}").alias("target"), pos.alias("k"),
-                    lo.alias("b_lo"), hi.alias("b_hi"),
-                )
-            )
+            # Both positions lie within 1/n of rank p, far inside every margin.
+            fields = [F.lit(f"{i}{side}").alias("target"), pos.alias("k")]
+            for c, m in enumerate(BRACKET_MARGINS):
+                fields += [
+                    F.when(large, sketch_at(p - m)).otherwise(F.col("min")).alias(f"lo{c}"),
+                    F.when(large, sketch_at(p + m)).otherwise(F.col("max")).alias(f"hi{c}"),
+                ]
+            last = len(BRACKET_MARGINS)
+            fields += [F.col("min").alias(f"lo{last}"), F.col("max").alias(f"hi{last}")]
+            targets.append(F.struct(*fields))
     target_rows = stats.filter(F.col("n") > 0).select(
         *keys, F.explode(F.array(*targets)).alias("t")
     ).select(*keys, "t.*")
+    candidates = range(len(BRACKET_MARGINS) + 1)
 
     # Multiplicity of each distinct value: repeated lab values and measurements fold
     # map-side, so everything below works on distinct values, not on rows.
     counts = long.filter(v.isNotNull()).groupBy(*keys, "value").agg(
         F.count(F.lit(1)).alias("mult")
     )
-    # Targets are (groups x columns x 2 per prob) rows: a size fixed by the request.
+    # Exact check of every candidate bracket: values below it and up to its top. Targets
+    # are (groups x columns x 2 per prob) rows, a size fixed by the request.
     matched = counts.join(F.broadcast(target_rows), keys)
-    below = matched.groupBy(*keys, "target").agg(
-        F.coalesce(F.sum(F.when(v < F.col("b_lo"), F.col("mult"))), F.lit(0)).alias("below"),
-        F.first("k").alias("k"),
+    sums = [F.first("k").alias("k")]
+    for c in candidates:
+        sums += [
+            F.first(f"lo{c}").alias(f"lo{c}"),
+            F.first(f"hi{c}").alias(f"hi{c}"),
+            F.coalesce(F.sum(F.when(v < F.col(f"lo{c}"), F.col("mult"))), F.lit(0)).alias(f"below{c}"),
+            F.coalesce(F.sum(F.when(v <= F.col(f"hi{c}"), F.col("mult"))), F.lit(0)).alias(f"upto{c}"),
+        ]
+    checked = matched.groupBy(*keys, "target").agg(*sums)
+
+    # The narrowest candidate that provably holds the order statistic; [min, max]
+    # always does.
+    def pick(name):
+        expr = None
+        for c in candidates:
+            ok = (F.col(f"below{c}") <= F.col("k")) & (F.col(f"upto{c}") >= F.col("k") + 1)
+            value = F.col(f"{name}{c}")
+            expr = F.when(ok, value) if expr is None else expr.when(ok, value)
+        return expr
+
+    chosen = checked.select(
+        *keys, "target", "k",
+        pick("lo").alias("b_lo"), pick("hi").alias("b_hi"), pick("below").alias("below"),
     )
-    in_bracket = matched.filter((v >= F.col("b_lo")) & (v <= F.col("b_hi"))).select(
-        *keys, "target", "value", "mult"
+    in_bracket = (
+        counts.join(F.broadcast(chosen), keys)
+        .filter((v >= F.col("b_lo")) & (v <= F.col("b_hi")))
+        .select(*keys, "target", "k", "below", "value", "mult")
     )
     w = Window.partitionBy(*keys, "target").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = in_bracket.join(below, [*keys, "target"]).withColumn(
-        "reach", F.col("below") + F.sum("mult").over(w)
-    )
+    ranked = in_bracket.withColumn("reach", F.col("below") + F.sum("mult").over(w))
     picked = (
         ranked.filter(F.col("reach") >= F.col("k") + 1)
         .groupBy(*keys, "target")
@@ -132,7 +174,12 @@ def exact_summary(
         lo, hi = F.col(f"{i}lo"), F.col(f"{i}hi")
         qcols.append((lo + frac * (hi - lo)).alias(f"q{i}"))
     return out.select(
-        *keys, "min", *qcols, "mean", "max", F.col("missing").cast("long").alias("missing")
+        *keys,
+        F.when(F.col("n") > 0, F.col("min")).alias("min"),
+        *qcols,
+        "mean",
+        F.when(F.col("n") > 0, F.col("max")).alias("max"),
+        F.col("missing").cast("long").alias("missing"),
     )
 
 

@@ -225,7 +225,7 @@ def test_exact_summary_all_missing(spark):
 def test_exact_summary_large_column_uses_sketch_bracket(spark):
     """Above the sketch threshold the quartiles still equal the exact order statistics."""
     rng = random.Random(3)
-    n = M.SKETCH_ACCURACY + 20_001
+    n = M.SKETCH_THRESHOLD + 20_001
     values = [rng.randint(0, 40_000) / 7.0 for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
     r = M.five_number_summary(df, ["x"]).first()
@@ -289,3 +289,21 @@ def test_approx_quantiles_two_level_merge(spark):
         rank = s.index(x) + 1
         assert abs(rank - math.ceil(p * len(s))) <= 0.01 * len(s)
     assert rows["x"].present == len(values)
+
+
+def test_exact_summary_falls_back_when_a_bracket_misses(spark, monkeypatch):
+    """With a zero margin the sketch brackets can miss; the exact check widens them."""
+    monkeypatch.setattr(M, "BRACKET_MARGINS", (0.0,))
+    rng = random.Random(5)
+    n = M.SKETCH_THRESHOLD + 1_001
+    values = [float(rng.randint(0, 999)) + rng.random() for _ in range(n)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
+    r = M.five_number_summary(df, ["x"]).first()
+    s = sorted(values)
+
+    def q(p):
+        h = (n - 1) * p
+        lo = math.floor(h)
+        return s[lo] + (h - lo) * (s[min(lo + 1, n - 1)] - s[lo])
+
+    assert (r.q1, r.median, r.q3) == pytest.approx((q(0.25), q(0.5), q(0.75)), rel=1e-12)
