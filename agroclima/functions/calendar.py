@@ -36,6 +36,12 @@ def hours_in_year(yr="yr") -> Column:
     return F.when(leap, F.lit(8784)).otherwise(F.lit(8760))
 
 
+def hours_in_month(yr="yr", mo="mo") -> Column:
+    """24 times the days of month yr-mo (valid months only)."""
+    first = F.make_date(F.col(yr), F.col(mo), F.lit(1))
+    return (F.dayofmonth(F.last_day(first)) * F.lit(24)).cast("int")
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_seconds(c)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclima.config import MEASURES
-from agroclima.functions.calendar import hours_in_year
+from agroclima.functions.calendar import hours_in_month, hours_in_year
 from agroclima.operators import quality as Q
 from agroclima.operators import series as T
 from agroclima.operators.joins import bounded_broadcast
@@ -116,26 +116,41 @@ SELECT s.station_id, coalesce(a.n, 0) AS readings, a.first_obs, a.last_obs,
 FROM station_registry s LEFT JOIN agg a USING (station_id)"""
 
 
-def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and year: share of hours with a valid reading, and outage hours."""
+def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid station-hour, flagged when a reading of it is an all-zero outage."""
     obs = ingested_readings(spark, data_dir)
-    hours = obs.groupBy("station_id", "yr", "mo", "da", "hr").agg(
+    return obs.groupBy("station_id", "yr", "mo", "da", "hr").agg(
         F.max(Q.all_zero().cast("int")).alias("_zero")
     )
-    per_year = hours.groupBy("station_id", "yr").agg(
+
+
+def _coverage(hours: DataFrame, keys: list[str], possible) -> DataFrame:
+    per = hours.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hours"),
         F.count_if(F.col("_zero") == 1).alias("outage_hours"),
     )
-    return per_year.select(
-        "station_id",
-        "yr",
+    return per.select(
+        *keys,
         "hours",
-        hours_in_year("yr").alias("possible_hours"),
-        (F.col("hours") / hours_in_year("yr")).alias("coverage"),
+        possible.alias("possible_hours"),
+        (F.col("hours") / possible).alias("coverage"),
         "outage_hours",
     )
 
 
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: share of hours with a valid reading, and outage hours."""
+    return _coverage(_station_hours(spark, data_dir), ["station_id", "yr"], hours_in_year("yr"))
+
+
+def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: share of hours with a valid reading, and outage hours, to
+    find gaps shorter than a year."""
+    return _coverage(
+        _station_hours(spark, data_dir), ["station_id", "yr", "mo"], hours_in_month("yr", "mo")
+    )
+
+
 _ALL_ZERO_SQL = " AND ".join(f"coalesce({m} = 0, false)" for m in MEASURES)
 
 STATION_COVERAGE_SQL = f"""
@@ -150,6 +165,17 @@ SELECT station_id, yr, hours, possible_hours, hours / possible_hours AS coverage
 FROM y"""
 
 
+STATION_MONTH_COVERAGE_SQL = f"""
+WITH {VALIDATED_CTE},
+h AS (SELECT station_id, yr, mo, da, hr, bool_or({_ALL_ZERO_SQL}) AS z
+      FROM ingest GROUP BY station_id, yr, mo, da, hr),
+m AS (SELECT station_id, yr, mo, count(*) AS hours, count(*) FILTER (WHERE z) AS outage_hours,
+        CAST(day(last_day(make_date(yr, mo, 1))) * 24 AS INTEGER) AS possible_hours
+      FROM h GROUP BY station_id, yr, mo)
+SELECT station_id, yr, mo, hours, possible_hours, hours / possible_hours AS coverage, outage_hours
+FROM m"""
+
+
 def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive hours in which a station reported every measure as 0."""
     obs = ingested_readings(spark, data_dir).filter(Q.all_zero())

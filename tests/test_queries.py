@@ -64,6 +64,7 @@ CASES = [
     (ingest, "weather_quarantine", None),
     (ingest, "station_registry_check", ["station_id"]),
     (ingest, "station_coverage", ["station_id", "yr"]),
+    (ingest, "station_month_coverage", ["station_id", "yr", "mo"]),
     (ingest, "outage_runs", ["station_id", "run_start"]),
     (ingest, "temperature_gap_fill", None),
     (ingest, "duplicate_observations", ["station_id", "yr", "mo", "da", "hr"]),
@@ -77,7 +78,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "soil_chemistry", "soil_numeric_summary", "numeric_cast_report", "lab_repeat_report",
     "soil_fertility_class", "weather_ingest", "weather_quarantine", "station_coverage",
     "temperature_gap_fill", "duplicate_observations", "city_name_variants", "row_audit",
-    "longest_dry_spell", "top_rain_days", "growing_degree_days",
+    "longest_dry_spell", "top_rain_days", "growing_degree_days", "station_month_coverage",
 }]
 
 
