@@ -123,3 +123,17 @@ def test_classifier_quality_and_determinism(spark, sf001):
 def test_station_coverage_laws(spark, odd):
     rows = ingest.station_coverage(spark, odd).collect()
     assert rows and all(0 < r.coverage <= 1 and r.outage_hours <= r.hours for r in rows)
+
+
+def test_command_line_soil_study(spark, odd, tmp_path, capsys):
+    from agroclima.__main__ import main
+
+    out = str(tmp_path / "soil-run")
+    main(["soil-study", odd, out])
+    printed = capsys.readouterr().out
+    assert "soil_chemistry" in printed and "soil_fertility_class" in printed
+    assert os.path.exists(f"{out}/soil_chemistry/_SUCCESS")
+    # A second run with the same folder resumes: the committed output is kept.
+    stamp = os.path.getmtime(f"{out}/soil_chemistry/_SUCCESS")
+    main(["soil-study", odd, out])
+    assert os.path.getmtime(f"{out}/soil_chemistry/_SUCCESS") == stamp
