@@ -30,7 +30,6 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    ckpt = tempfile.mkdtemp(prefix="agroclima-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("agroclima-tests")
@@ -38,11 +37,14 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", ckpt)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # A shared checkpoint folder configured for the cluster is kept; tests set their own
+    # only when none is configured.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="agroclima-test-"))
     yield session
     session.stop()
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from agroclima.plans import climate, fertility, ingest, study, upsert, water
-from agroclima.session import checkpoint_root
+from agroclima.session import scratch_path
 from conftest import assert_same
 
 
 def _fresh(spark, name):
-    path = f"{checkpoint_root(spark)}/{name}"
+    """A new, unused folder under the session's checkpoint folder."""
+    path = scratch_path(spark, name)
     assert not os.path.exists(path)
     return path
 
