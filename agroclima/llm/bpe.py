@@ -198,8 +198,10 @@ class WordBpe:
         return self._text[at].tobytes()[:-1]
 
 
-#: One coder per worker and vocabulary, shared by its tasks.
-_coder = lru_cache(maxsize=2)(WordBpe)
+@lru_cache(maxsize=2)
+def _coder(vocabulary: str) -> WordBpe:
+    """One coder per worker and vocabulary, shared by its tasks."""
+    return WordBpe(vocabulary)
 
 
 def vocabulary_text(path: str | None = None) -> str:

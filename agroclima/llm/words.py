@@ -83,8 +83,8 @@ class Words:
     """The words of a slab of texts: where each starts and ends, its hash, and the first
     word of each text (``first`` has one more entry than there are texts)."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.data = data = _LOWER[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = True):
+        self.data = data = _LOWER[data] if lower else data
         word = ~_SPACE[data]
         edges = offsets[1:-1]
         edges = edges[(edges > 0) & (edges < len(data))]
