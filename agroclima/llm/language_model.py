@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from agroclima.llm.words import Words, slabs
 
 #: Text that a chunk holds on average, in bytes.
 CHUNK_BYTES = 6 << 20
+#: Chunks that the network goes through side by side. The longest text of a run sets the
+#: number of its steps, so wider runs take fewer steps in all.
+CHUNKS_ABREAST = 6
 #: Turns of training; networks are averaged after each.
 TURNS = 4
 #: Symbols: the rare words, the end of a text, frequent words, and endings.
@@ -212,21 +216,21 @@ class Lexicon:
 
 def train(texts: DataFrame) -> np.ndarray:
     """Train the network on all learned texts, once through."""
-    network = recurrent.initial()
+    network, chunks = recurrent.initial(), texts.count()
     for turn in range(TURNS):
         start = network
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trainer = recurrent.Trainer(start)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    first, learned = np.frombuffer(row["first"], np.int64), np.frombuffer(row["learned"], bool)
-                    symbols = np.frombuffer(row["symbols"], np.uint8)[np.repeat(learned, np.diff(first))]
-                    trainer.learn(symbols, np.concatenate([[0], np.cumsum(np.diff(first)[learned])]))
+            for rows in _abreast(batches):
+                size, symbols = _joined(rows)
+                learned = np.frombuffer(b"".join(r["learned"] for r in rows), bool)
+                trainer.learn(symbols[np.repeat(learned, size)], _bounds(size[learned]))
             if trainer.seen:
                 yield _weighted(trainer.flat.astype(np.float64) * trainer.seen, trainer.seen)
 
         part = texts.where(F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn).select("first", "learned", "symbols")
+        part = part.repartition(math.ceil(chunks / TURNS / CHUNKS_ABREAST))
         # Networks are summed in groups, as many as a group has: few vectors reach the driver.
         trained = part.mapInArrow(learn, "part long, sums binary, seen long")
         groups = math.ceil(math.sqrt(part.rdd.getNumPartitions()))
@@ -242,6 +246,23 @@ def train(texts: DataFrame) -> np.ndarray:
     return network
 
 
+def _abreast(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of a task, some at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    while some := list(islice(rows, CHUNKS_ABREAST)):
+        yield some
+
+
+def _joined(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and symbols of the texts of several chunks."""
+    size = np.concatenate([np.diff(np.frombuffer(r["first"], np.int64)) for r in rows])
+    return size, np.frombuffer(b"".join(r["symbols"] for r in rows), np.uint8)
+
+
+def _bounds(size: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(size)])
+
+
 def _weighted(sums: np.ndarray, seen: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"part": [0], "sums": pa.array([sums.tobytes()], pa.binary()), "seen": [seen]})
 
@@ -252,23 +273,24 @@ def _summed(group: pa.Table) -> pa.Table:
 
 
 def _score(batches: Iterator[pa.RecordBatch], network: np.ndarray, total: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            first = np.frombuffer(row["first"], np.int64)
-            within = np.frombuffer(row["within"], np.float64)
-            symbols = recurrent.log10_probabilities(network, np.frombuffer(row["symbols"], np.uint8), first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.frombuffer(row["ids"], np.int64)),
-                    pa.array(~np.frombuffer(row["learned"], bool)),
-                    pa.array(np.diff(first)),
-                    pa.array(np.frombuffer(row["known"], np.int64)),
-                    pa.array(np.full(len(within), total)),
-                    pa.array(np.frombuffer(row["base"], np.float64)),
-                    pa.array(symbols + within),
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-            )
+    for rows in _abreast(batches):
+        size, symbols = _joined(rows)
+        ids, learned, known, base, within = (
+            np.frombuffer(b"".join(r[n] for r in rows), kind)
+            for n, kind in (("ids", np.int64), ("learned", bool), ("known", np.int64), ("base", float), ("within", float))
+        )
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(ids),
+                pa.array(~learned),
+                pa.array(size),
+                pa.array(known),
+                pa.array(np.full(len(ids), total)),
+                pa.array(base),
+                pa.array(recurrent.log10_probabilities(network, symbols, _bounds(size)) + within),
+            ],
+            ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+        )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
