@@ -230,7 +230,7 @@ def train(texts: DataFrame) -> np.ndarray:
                 yield _weighted(trainer.flat.astype(np.float64) * trainer.seen, trainer.seen)
 
         part = texts.where(F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn).select("first", "learned", "symbols")
-        part = part.repartition(math.ceil(chunks / TURNS / CHUNKS_ABREAST))
+        part = part.repartition(math.ceil(chunks / TURNS / CHUNKS_ABREAST) or 1)
         # Networks are summed in groups, as many as a group has: few vectors reach the driver.
         trained = part.mapInArrow(learn, "part long, sums binary, seen long")
         groups = math.ceil(math.sqrt(part.rdd.getNumPartitions()))

@@ -114,11 +114,9 @@ def common_lines(docs: DataFrame) -> DataFrame:
 
     Returns ``_row`` (see ``_row_key``), ``_lines`` (their positions among all lines, from 0)
     and ``_words`` (the words in them), for documents that have any. Lines are compared in
-    lower case, with blanks squeezed and every number alike.
+    lower case, with blanks squeezed.
     """
-    plain = F.regexp_replace(
-        F.regexp_replace(F.lower(F.col("text")), r"[\x20\x09\x0B-\x0D]+", " "), "[0-9]+", "0"
-    )
+    plain = F.regexp_replace(F.lower(F.col("text")), r"[\x20\x09\x0B-\x0D]+", " ")
     hashed = F.transform(
         F.split(plain, "\n"),
         lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))),
