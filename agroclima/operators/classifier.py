@@ -34,6 +34,9 @@ class FittedClassifier:
     holdout_rows: int
     holdout_agreement: float | None
 
+# Partitions that the forest is trained on.
+TRAIN_PARTITIONS = 16
+
 
 def feature_frame(samples: DataFrame) -> DataFrame:
     """Add the ``features`` vector from the five levels and their derived scores."""
@@ -69,7 +72,13 @@ def fit_fertility_classifier(
     """
     feats = feature_frame(samples).withColumn("label", label_index())
     labelled = feats.filter(F.col("label").isNotNull())
-    train = labelled.filter(~is_holdout(seed))
+    # The forest draws its samples by partition and row order; fixing both makes the same
+    # data and seed give the same model however the samples arrive.
+    train = (
+        labelled.filter(~is_holdout(seed))
+        .repartition(TRAIN_PARTITIONS, "sample_id")
+        .sortWithinPartitions("sample_id")
+    )
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         seed=seed, predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw",

@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 
 from agroclima.config import MEASURES, STATION_HOUR_KEY
 from agroclima.functions.calendar import calendar_date, is_valid_hour, obs_time
-from agroclima.operators.joins import bounded_broadcast
 
 # Rule names, in the order they are checked.
 RULES = ("hour", "date", "station", "latitude")
 
 
 def with_validation(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``reason`` (the first failing rule, NULL when valid) and ``obs_time``.
-
-    Registered station ids are a dimension broadcast after a size check; a registry
-    too large to broadcast is joined by a shuffle instead.
-    """
-    stations = bounded_broadcast(
-        registry.select(F.col("station_id").alias("_reg_id")).distinct()
-    )
+    """Add ``reason`` (the first failing rule, NULL when valid) and ``obs_time``."""
+    stations = registry.select(F.col("station_id").alias("_reg_id")).distinct()
     joined = readings.join(stations, readings["station_id"] == stations["_reg_id"], "left")
     reason = (
         F.when(~is_valid_hour("hr"), F.lit("hour"))

@@ -11,7 +11,7 @@ exact summary here never does that:
    buckets), so no final merge reads one sketch per map task.
 2. Each order statistic the interpolation needs gets nested candidate brackets: the
    sketch's values at its rank plus and minus 0.5 %, plus and minus 5 %, and finally
-   [min, max]. Small columns use [min, max] directly.
+   [min, max].
 3. The column is folded into distinct values with their multiplicity, and one exact
    pass counts, for every candidate, the values below it and up to its top. The
    narrowest candidate that provably contains the order statistic is kept; [min, max]
@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from agroclima.functions.numbers import present
 
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
-# Columns with fewer present values take [min, max] as their bracket directly.
-SKETCH_THRESHOLD = 100_000
 # Rank margins of the sketch brackets tried before [min, max]: several times the KLL
 # sketch's rank error, so the first bracket holds the order statistic in practice.
 BRACKET_MARGINS: tuple[float, ...] = (0.005, 0.05)
@@ -90,7 +88,6 @@ def exact_summary(
 
     # One target per order statistic the interpolation needs (two per prob), each with
     # nested candidate brackets: sketch quantiles at rank +- each margin, then [min, max].
-    large = F.col("n") >= F.lit(SKETCH_THRESHOLD)
 
     def sketch_at(rank: float):
         return F.kll_sketch_get_quantile_double(F.col("_sketch"), F.lit(min(1.0, max(0.0, rank))))
@@ -105,8 +102,8 @@ def exact_summary(
             fields = [F.lit(f"{i}{side}").alias("target"), pos.alias("k")]
             for c, m in enumerate(BRACKET_MARGINS):
                 fields += [
-                    F.when(large, sketch_at(p - m)).otherwise(F.col("min")).alias(f"lo{c}"),
-                    F.when(large, sketch_at(p + m)).otherwise(F.col("max")).alias(f"hi{c}"),
+                    sketch_at(p - m).alias(f"lo{c}"),
+                    sketch_at(p + m).alias(f"hi{c}"),
                 ]
             last = len(BRACKET_MARGINS)
             fields += [F.col("min").alias(f"lo{last}"), F.col("max").alias(f"hi{last}")]
@@ -167,6 +164,10 @@ def exact_summary(
     ).agg(F.first("x"))
 
     out = stats.drop("_sketch").join(order_stats, keys, "left")
+    if not g:
+        # An empty table has its columns' rows too.
+        names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        out = names.join(out, "column_name", "left").fillna({"missing": 0})
     qcols = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(p)
@@ -270,7 +271,7 @@ def approx_quantiles(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").cast("long").alias("present"),
+                F.coalesce(f"{c}__n", F.lit(0)).cast("long").alias("present"),
                 quantiles(c).alias("q"),
             )
             for c in cols

@@ -3,7 +3,7 @@
 Days of region readings get the month's extraterrestrial radiation (Ra) from the
 latitude lookup, a Hargreaves-Samani ET0, a monthly mean and six crop-stage demands.
 The lookup is a fixed-size dimension (one row per whole degree, twelve months), so it is
-unpivoted once and broadcast after a size check; the only large shuffle is hour -> day.
+unpivoted once; the only large shuffle is hour -> day.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from agroclima.config import CROP_STAGES, GDD_BASE_C, MONTH_COLUMNS, Et0Formula
 from agroclima.functions.numbers import null_double, is_present
-from agroclima.operators.joins import bounded_broadcast
-
-# Largest lookup broadcast: 91 whole degrees of latitude times twelve months, with room.
-MAX_LOOKUP_ROWS = 12 * 181
 
 
 def radiation_long(lookup: DataFrame, months: Sequence[str] = MONTH_COLUMNS) -> DataFrame:
@@ -46,7 +42,7 @@ def attach_radiation(daily: DataFrame, lookup: DataFrame) -> DataFrame:
     degree, NULL without such a row or for a NULL cell, and 0 for a month outside 1-12.
     The lookup must hold one row per latitude, otherwise days would multiply.
     """
-    ra = bounded_broadcast(radiation_long(lookup), MAX_LOOKUP_ROWS).select(
+    ra = radiation_long(lookup).select(
         F.col("latitude").alias("_ra_lat"), F.col("mo").alias("_ra_mo"), F.col("Ra").alias("_ra")
     )
     days = daily.withColumn("latitude", whole_degree("latitude"))
@@ -118,6 +114,22 @@ def water_balance(days: DataFrame) -> DataFrame:
     ).withColumn("balance_mm", F.col("rain_mm") - F.col("et0_mm"))
 
 
+def stage_deficit(days: DataFrame, stages: Sequence[tuple[str, float]] = CROP_STAGES) -> DataFrame:
+    """Per (city, yr, mo): days, rain total, and rain minus each crop stage's demand.
+
+    A stage demands its coefficient times the month's ET0, summed over the days in ``days``.
+    Negative values are irrigation needs. All are NULL in a month without any rain value.
+    """
+    monthly = days.groupBy("city", "yr", "mo").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("prcp_dia").alias("rain_mm"),
+        F.avg("ET0").alias("_daily"),
+    )
+    return monthly.withColumns(
+        {name: F.col("rain_mm") - F.col("days") * F.col("_daily") * F.lit(k) for name, k in stages}
+    ).drop("_daily")
+
+
 def et0_climatology(monthly: DataFrame) -> DataFrame:
     """Per (city, calendar month) across years: count, mean, least and greatest ET0_MES."""
     return monthly.groupBy("city", "mo").agg(

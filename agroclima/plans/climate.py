@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from agroclima.config import DEFAULT_REGION, MEASURES
 from agroclima.functions.numbers import present
 from agroclima.operators import climate as C
-from agroclima.operators.joins import bounded_broadcast
 from agroclima.operators.readings import (
     complete_cases,
     filter_day_part,
@@ -156,11 +155,11 @@ ANNUAL_CLIMATE_BY_STATION_SQL = (
 def registry_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual climate per city named by the station registry, not by the feed's text.
 
-    The registry is a small dimension broadcast after a size check; the feed's own
+    The feed's own
     city column is replaced by the registered city before the region filter.
     """
     readings = latest_readings(read_weather(spark, data_dir)).drop("city")
-    registry = bounded_broadcast(read_registry(spark, data_dir).select("station_id", "city"))
+    registry = read_registry(spark, data_dir).select("station_id", "city")
     joined = readings.join(registry, "station_id", "inner")
     kept = filter_region(joined, DEFAULT_REGION).withColumn("city", recode_city("city"))
     return C.annual_metrics(kept).select(*ANNUAL_COLUMNS)

@@ -9,7 +9,6 @@ from agroclima.config import MEASURES
 from agroclima.functions.calendar import hours_in_month, hours_in_year
 from agroclima.operators import quality as Q
 from agroclima.operators import series as T
-from agroclima.operators.joins import bounded_broadcast
 from agroclima.operators.readings import complete_cases, latest_readings, region_readings
 from agroclima.operators.summaries import row_counts
 from agroclima.plans.sql_fragments import (
@@ -71,10 +70,8 @@ WEATHER_QUARANTINE_SQL = f"WITH {VALIDATED_CTE} SELECT * FROM validated WHERE re
 def station_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered station against what it reported: span, elevation, after closing."""
     registry = read_registry(spark, data_dir)
-    ref = bounded_broadcast(
-        registry.select(
-            "station_id", F.col("elvt").alias("_reg_elvt"), F.col("closed_on").alias("_closed")
-        )
+    ref = registry.select(
+        "station_id", F.col("elvt").alias("_reg_elvt"), F.col("closed_on").alias("_closed")
     )
     obs = ingested_readings(spark, data_dir).join(ref, "station_id")
     day = F.make_date("yr", "mo", "da")
@@ -90,7 +87,7 @@ def station_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     differs = (
         F.when(readings == 0, F.lit(False))
         .when(F.col("elvt").isNull(), F.lit(None).cast("boolean"))
-        .otherwise(F.col("_diff") == 1)
+        .otherwise(F.coalesce(F.col("_diff"), F.lit(0)) == 1)
     )
     return out.select(
         "station_id",
@@ -110,7 +107,8 @@ agg AS (
     count(*) FILTER (WHERE make_date(i.yr, i.mo, i.da) > s.closed_on) AS after_close
   FROM ingest i JOIN station_registry s USING (station_id) GROUP BY i.station_id)
 SELECT s.station_id, coalesce(a.n, 0) AS readings, a.first_obs, a.last_obs,
-  CASE WHEN coalesce(a.n, 0) = 0 THEN false WHEN s.elvt IS NULL THEN NULL ELSE a.diff END
+  CASE WHEN coalesce(a.n, 0) = 0 THEN false WHEN s.elvt IS NULL THEN NULL
+    ELSE coalesce(a.diff, false) END
     AS elvt_differs,
   coalesce(a.after_close, 0) AS after_close
 FROM station_registry s LEFT JOIN agg a USING (station_id)"""
@@ -249,10 +247,8 @@ FROM t GROUP BY station_id, yr"""
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a city in the feed against the station's registered city."""
-    registry = bounded_broadcast(
-        read_registry(spark, data_dir).select(
-            "station_id", F.col("city").alias("registry_city")
-        )
+    registry = read_registry(spark, data_dir).select(
+        "station_id", F.col("city").alias("registry_city")
     )
     obs = read_weather(spark, data_dir).select("station_id", F.col("city").alias("city_raw"))
     joined = obs.join(registry, "station_id", "left")

@@ -4,8 +4,9 @@ Each run reads its inputs once. The climate and soil studies stage the shared
 intermediate (region readings, typed lab samples) as a Parquet table in the run folder
 and compute every output from it, so the large scan and the de-duplication shuffle
 happen once; the ingest writes its two tables in one partitioned write. Every step writes through Spark's
-committer and is then recorded in the run folder's log; a recorded step is skipped, so
-running again with the same run folder after a stop resumes where the run stopped.
+committer and is then recorded in the run folder's log. Running again with the same run
+folder and inputs after a stop resumes where the run stopped; after a finished run, or with
+changed inputs, it computes everything anew and replaces the earlier output.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from agroclima.plans.fertility import INGEST_COLUMNS
 from agroclima.plans.soil import INDEX_COLUMNS
 from agroclima.plans.water import STAGE_COLUMNS
 from agroclima.schemas import WEATHER_OBS
-from agroclima.session import RunLog, scratch_path
+from agroclima.session import RunLog, input_fingerprint, scratch_path
 from agroclima.sources.published import publish_delimited, publish_parquet
 from agroclima.sources.tables import (
     read_nutrients,
@@ -53,7 +54,8 @@ def run_climate_study(
     annual tables come from one grouping-sets aggregate over them. Outputs are
     ';'-separated text with header, sorted by their keys.
     """
-    log = RunLog(spark, out_dir)
+    inputs = input_fingerprint(spark, f"{data_dir}/weather_obs.parquet", f"{data_dir}/radiation_lookup.parquet")
+    log = RunLog(spark, out_dir, f"{inputs} {region}")
     staged = publish_parquet(
         spark,
         region_readings(read_weather(spark, data_dir), region),
@@ -79,6 +81,7 @@ def run_climate_study(
     outputs["water_demand"] = (
         path, publish_delimited(spark, demand, path, ("city", "yr", "mo"), log=log)
     )
+    log.finish()
     return outputs
 
 
@@ -94,7 +97,8 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     Each lab export is read once and typed into a staged table; the outputs are
     ';'-separated text with header, written in parallel without a global sort.
     """
-    log = RunLog(spark, out_dir)
+    inputs = input_fingerprint(spark, f"{data_dir}/soil_lab.parquet", f"{data_dir}/nutrient_lab.parquet")
+    log = RunLog(spark, out_dir, inputs)
     soil = publish_parquet(
         spark, S.soil_ingest(read_soil(spark, data_dir)), f"{out_dir}/_staged/soil", log=log
     )
@@ -115,6 +119,7 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     ):
         path = f"{out_dir}/{name}"
         outputs[name] = (path, publish_delimited(spark, df, path, log=log))
+    log.finish()
     return outputs
 
 
@@ -134,7 +139,8 @@ def run_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
     always equal all readings. A rerun overwrites both with the same rows. Returns both
     tables as written.
     """
-    log = RunLog(spark, out_dir)
+    inputs = input_fingerprint(spark, f"{data_dir}/weather_obs.parquet", f"{data_dir}/station_registry.parquet")
+    log = RunLog(spark, out_dir, inputs)
     validated = Q.with_validation(
         latest_readings(read_weather(spark, data_dir)), read_registry(spark, data_dir)
     )
@@ -149,6 +155,7 @@ def run_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
     written = publish_parquet(
         spark, tagged, f"{out_dir}/tables", partition_by=("table", "yr"), log=log
     )
+    log.finish()
     valid = written.filter(F.col("table") == F.lit("readings")).select(*OBS_COLUMNS, "obs_time")
     quarantine = written.filter(F.col("table") == F.lit("quarantine")).select(
         *OBS_COLUMNS, "reason"

@@ -140,6 +140,20 @@ SELECT city, yr, mo, count(*) AS days, CAST(sum(prcp_dia) AS DOUBLE) AS rain_mm,
 FROM days_et0 GROUP BY city, yr, mo"""
 
 
+def stage_water_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rain minus each crop stage's water demand per region city."""
+    return W.stage_deficit(daily_et0_table(spark, data_dir))
+
+
+STAGE_WATER_DEFICIT_SQL = f"""
+WITH {_et0_cte('0.0')},
+monthly AS (SELECT city, yr, mo, count(*) AS days, CAST(sum(prcp_dia) AS DOUBLE) AS rain_mm,
+  sum(ET0) AS et0 FROM days_et0 GROUP BY city, yr, mo)
+SELECT city, yr, mo, days, rain_mm,
+  {", ".join(f'rain_mm - et0 * {k} AS "{name}"' for name, k in CROP_STAGES)}
+FROM monthly"""
+
+
 def et0_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-term monthly ET0 per region city and calendar month."""
     monthly = W.monthly_et0(daily_et0_table(spark, data_dir))

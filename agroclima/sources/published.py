@@ -56,9 +56,11 @@ def publish_parquet(
     columns = df.columns
     step = _step_name(path)
     if log is None or not log.done(step):
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Each partition's rows meet first, so it gets a few files, not one per task.
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         if log is not None:
             log.mark(step)

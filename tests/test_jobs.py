@@ -27,31 +27,35 @@ def test_climate_study_outputs_and_resume(spark, sf001):
     # Written rows are sorted by year, then city.
     rows = [(r.yr, r.city) for r in first["afternoon_climate"][1].collect()]
     assert rows == sorted(rows)
-    # A second run with the same folder keeps the committed outputs untouched.
-    stamp = os.path.getmtime(f"{out}/water_demand/_SUCCESS")
-    again = study.run_climate_study(spark, sf001, out)
-    assert os.path.getmtime(f"{out}/water_demand/_SUCCESS") == stamp
-    assert again["water_demand"][1].count() == first["water_demand"][1].count()
 
 
-def test_climate_study_resumes_after_partial_run(spark, sf001):
+def test_climate_study_resumes_after_a_stop(spark, sf001, monkeypatch):
     """A run stopped after staging finishes the outputs without recomputing the stage."""
     out = _fresh(spark, "study-partial")
-    from agroclima.operators.readings import region_readings
-    from agroclima.sources.published import publish_parquet
-    from agroclima.sources.tables import read_weather
 
-    from agroclima.session import RunLog
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
 
-    publish_parquet(spark, region_readings(read_weather(spark, sf001)),
-                    f"{out}/_staged/region_readings", partition_by=("yr",),
-                    log=RunLog(spark, out))
+    with monkeypatch.context() as broken:
+        broken.setattr(study, "publish_delimited", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            study.run_climate_study(spark, sf001, out)
     stamp = os.path.getmtime(f"{out}/_staged/region_readings/_SUCCESS")
     result = study.run_climate_study(spark, sf001, out)
     assert os.path.getmtime(f"{out}/_staged/region_readings/_SUCCESS") == stamp
     assert_same(result["water_demand"][1], water.WATER_DEMAND_SQL, sf001, ["city", "yr", "mo"])
 
 
+def test_finished_run_folder_follows_new_input(spark, tiny, odd):
+    out = _fresh(spark, "study-again")
+    small = study.run_soil_study(spark, tiny, out)["soil_chemistry"][1].count()
+    large = study.run_soil_study(spark, odd, out)["soil_chemistry"][1].count()
+    assert small != large
+    from agroclima.plans import soil
+
+    assert large == soil.soil_chemistry(spark, odd).count()
+
+
 def test_soil_study(spark, odd):
     out = _fresh(spark, "study-soil")
     res = study.run_soil_study(spark, odd, out)
@@ -74,15 +78,23 @@ def test_ingest_rerun_leaves_same_tables(spark, odd):
     from agroclima.sources.tables import read_weather
 
     assert n_valid + n_bad == latest_readings(read_weather(spark, odd)).count()
-    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
+    assert set(r.reason for r in bad2.select("reason").distinct().collect()) <= {
         "hour", "date", "station", "latitude"}
 
 
-def test_upsert_resume_and_replay(spark, sf001):
+def test_upsert_resume_and_replay(spark, sf001, monkeypatch):
     root = _fresh(spark, "upsert-resume")
-    upsert.merge_arrivals(spark, sf001, root, days_per_batch=500, max_batches=3)
-    last_id, through = upsert.StationHourStore(spark, root, None).last_committed()
-    assert last_id is not None and through is not None
+    merge, merged = upsert.StationHourStore.merge, []
+
+    def stop_after_two(store, *args):
+        if len(merged) == 2:
+            raise RuntimeError("stopped")
+        merged.append(merge(store, *args))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert.StationHourStore, "merge", stop_after_two)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.merge_arrivals(spark, sf001, root, days_per_batch=500)
     store = upsert.merge_arrivals(spark, sf001, root, days_per_batch=1700)
     # Re-applying an already merged batch changes nothing.
     feed = spark.read.parquet(f"{sf001}/weather_obs.parquet")
@@ -91,6 +103,31 @@ def test_upsert_resume_and_replay(spark, sf001):
     assert_same(upsert.upserted_table(store), upsert.WEATHER_UPSERT_LATEST_SQL, sf001, key)
 
 
+def test_upsert_resumes_within_an_arrival_day(spark, tiny, tmp_path):
+    """A merge at noon and one at night give what a single merge gives."""
+    feed = spark.read.parquet(f"{tiny}/weather_obs.parquet")
+    middle = feed.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for name, rows in (("noon", feed.filter(F.col("received_at") <= F.lit(middle))), ("night", feed)):
+        rows.write.parquet(str(tmp_path / name / "weather_obs.parquet"))
+        spark.read.parquet(f"{tiny}/station_registry.parquet").write.parquet(
+            str(tmp_path / name / "station_registry.parquet"))
+    root = _fresh(spark, "upsert-noon")
+    upsert.merge_arrivals(spark, str(tmp_path / "noon"), root, days_per_batch=2000)
+    store = upsert.merge_arrivals(spark, str(tmp_path / "night"), root, days_per_batch=2000)
+    key = ["station_id", "yr", "mo", "da", "hr"]
+    assert_same(upsert.upserted_table(store), upsert.WEATHER_UPSERT_LATEST_SQL, tiny, key)
+
+
+def test_failed_read_leaves_the_batch_uncommitted(spark, tiny):
+    registry = spark.read.parquet(f"{tiny}/station_registry.parquet")
+    store = upsert.StationHourStore(spark, _fresh(spark, "upsert-failed"), registry)
+    feed = spark.read.parquet(f"{tiny}/weather_obs.parquet").limit(50)
+    broken = feed.withColumn("temp", F.raise_error(F.lit("lost")).cast("double"))
+    with pytest.raises(Exception, match="lost"):
+        store.merge(broken, 1)
+    assert store.last_committed() == (None, None)
+
+
 def test_nutrient_columns_any_order_and_case(spark, tmp_path, tiny):
     raw = spark.read.parquet(f"{tiny}/nutrient_lab.parquet")
     shuffled = raw.select("Mg", "sample_id", F.col("P").alias("p"), "farm_code", "K",
@@ -134,7 +171,3 @@ def test_command_line_soil_study(spark, odd, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "soil_chemistry" in printed and "soil_fertility_class" in printed
     assert os.path.exists(f"{out}/soil_chemistry/_SUCCESS")
-    # A second run with the same folder resumes: the committed output is kept.
-    stamp = os.path.getmtime(f"{out}/soil_chemistry/_SUCCESS")
-    main(["soil-study", odd, out])
-    assert os.path.getmtime(f"{out}/soil_chemistry/_SUCCESS") == stamp

@@ -223,9 +223,9 @@ def test_exact_summary_all_missing(spark):
 
 
 def test_exact_summary_large_column_uses_sketch_bracket(spark):
-    """Above the sketch threshold the quartiles still equal the exact order statistics."""
+    """In a large column the quartiles still equal the exact order statistics."""
     rng = random.Random(3)
-    n = M.SKETCH_THRESHOLD + 20_001
+    n = 120_001
     values = [rng.randint(0, 40_000) / 7.0 for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
     r = M.five_number_summary(df, ["x"]).first()
@@ -295,7 +295,7 @@ def test_exact_summary_falls_back_when_a_bracket_misses(spark, monkeypatch):
     """With a zero margin the sketch brackets can miss; the exact check widens them."""
     monkeypatch.setattr(M, "BRACKET_MARGINS", (0.0,))
     rng = random.Random(5)
-    n = M.SKETCH_THRESHOLD + 1_001
+    n = 101_001
     values = [float(rng.randint(0, 999)) + rng.random() for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
     r = M.five_number_summary(df, ["x"]).first()
@@ -307,3 +307,27 @@ def test_exact_summary_falls_back_when_a_bracket_misses(spark, monkeypatch):
         return s[lo] + (h - lo) * (s[min(lo + 1, n - 1)] - s[lo])
 
     assert (r.q1, r.median, r.q3) == pytest.approx((q(0.25), q(0.5), q(0.75)), rel=1e-12)
+
+
+def test_exact_summary_of_an_empty_table_keeps_its_columns(spark):
+    df = spark.createDataFrame([], "x double, y double")
+    rows = M.exact_summary(df, ["x", "y"]).collect()
+    assert {r.column_name for r in rows} == {"x", "y"}
+    assert all(r["min"] is None and r.q0 is None and r.missing == 0 for r in rows)
+
+
+def test_approx_quantiles_count_nothing_as_zero(spark):
+    df = spark.createDataFrame([], "x double")
+    assert M.approx_quantiles(df, ["x"], (0.5,)).first().present == 0
+
+
+def test_stage_deficit_by_hand(spark):
+    """Ten days of 2 mm rain and 3 mm evapotranspiration; a month without rain values."""
+    days = spark.createDataFrame(
+        [("A", 2011, 1, 2.0, 3.0)] * 10 + [("A", 2011, 2, None, 3.0)],
+        "city string, yr int, mo int, prcp_dia double, ET0 double",
+    )
+    first, second = W.stage_deficit(days).orderBy("mo").collect()
+    assert first.days == 10 and first["1_6"] == pytest.approx(20 - 24.3)
+    assert first["25_27"] == pytest.approx(3.8)
+    assert second.rain_mm is None and second["1_6"] is None

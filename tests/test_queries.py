@@ -32,6 +32,7 @@ CASES = [
     (water, "water_demand", ["city", "yr", "mo"]),
     (water, "water_demand_skip_missing", ["city", "yr", "mo"]),
     (water, "monthly_water_balance", ["city", "yr", "mo"]),
+    (water, "stage_water_deficit", ["city", "yr", "mo"]),
     (water, "et0_climatology", ["city", "mo"]),
     (water, "growing_degree_days", ["city", "yr", "mo"]),
     (soil, "soil_ingest", ["sample_id"]),

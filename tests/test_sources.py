@@ -64,3 +64,14 @@ def test_run_log_skips_recorded_steps(spark, tmp_path):
     changed = spark.createDataFrame([(2,), (3,)], "x int")
     kept = publish_delimited(spark, changed, f"{root}/t", log=RunLog(spark, root))
     assert [r.x for r in kept.collect()] == [1]
+
+
+def test_run_log_starts_afresh_for_other_inputs_and_after_the_end(spark, tmp_path):
+    root = str(tmp_path / "run")
+    RunLog(spark, root, "a").mark("x")
+    assert RunLog(spark, root, "a").done("x")
+    assert not RunLog(spark, root, "b").done("x")
+    log = RunLog(spark, root, "b")
+    log.mark("x")
+    log.finish()
+    assert not RunLog(spark, root, "b").done("x")
