@@ -97,8 +97,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     links = (
         vectors.where("vec_id is not null")
         .mapInArrow(keyed, "pass long, signs long, vec_id long, unit binary")
-        .repartitionByRange(max(1, n * passes // TASK_ROWS), "pass", "signs")
-        .sortWithinPartitions("pass", "signs")
+        # Vectors with the same signs come in another order in every pass, so even thousands
+        # of equal ones spread over tasks, and are parted elsewhere each time.
+        .withColumn("tie", F.xxhash64("pass", "vec_id"))
+        .repartitionByRange(max(1, n * passes // TASK_ROWS), "pass", "signs", "tie")
+        .sortWithinPartitions("pass", "signs", "tie")
         .mapInArrow(lambda batches: _neighbours(batches, cosine), "a long, b long")
         .distinct()
     )
