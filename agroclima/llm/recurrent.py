@@ -77,84 +77,107 @@ def windows(symbols: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray
     for column, lane in enumerate(order):
         runs = [np.arange(first[i], first[i + 1]) for i in dealt[lane]]
         places[: length[lane], column] = np.concatenate(runs) if runs else []
-    before = np.concatenate([[SYMBOLS], symbols[:-1]]).astype(np.int64)
+    before = np.concatenate([[SYMBOLS], symbols[:-1]]).astype(np.int16)
     before[first[:-1][size > 0]] = SYMBOLS
     for start in range(0, len(places), WINDOW):
         at = places[start : start + WINDOW]
         at = at[:, : int((at[0] >= 0).sum())]
         real = at >= 0
         at = np.where(real, at, 0)
-        yield before[at], symbols[at].astype(np.int64), at, real
+        yield before[at], symbols[at], at, real
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def _forward(w: Weights, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, list]:
-    """States after each step, and what going back needs."""
+def _forward(w: Weights, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """States after each step, the last state, and what going back needs.
+
+    A column is a lane everywhere, so gates are whole blocks of memory.
+    """
     steps, n = before.shape
-    states = np.empty((steps, n, HIDDEN), dtype=np.float32)
+    states = np.empty((HIDDEN, steps, n), dtype=np.float32)
     kept = []
-    given = w["symbol"][before]
+    given = np.ascontiguousarray(w["symbol"][before].transpose(0, 2, 1))
+    onward = np.ascontiguousarray(w["state"].T)
     for t in range(steps):
         starts = before[t] == SYMBOLS
         if starts.any():
-            state = np.where(starts[:, None], np.float32(0), state)
-        own = state @ w["state"]
-        gates = _sigmoid(given[t, :, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[t, :, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
-        kept.append((state, own[:, 2 * HIDDEN :], keep, reset, new, starts))
-        state = new + keep * (state - new)
-        states[t] = state
-    return states, kept
+            state = np.where(starts, np.float32(0), state)
+        own = onward @ state
+        gates = _sigmoid(given[t, : 2 * HIDDEN] + own[: 2 * HIDDEN])
+        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new = reset * own[2 * HIDDEN :]
+        new += given[t, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        kept.append((state, own[2 * HIDDEN :], keep, reset, new, starts))
+        state = state - new
+        state *= keep
+        state += new
+        states[:, t] = state
+    return states, state, kept
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(logits - logits.max(axis=1, keepdims=True), out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    """Probabilities down each column, in place."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
     return logits
 
 
-def _predict(w: Weights, states: np.ndarray, symbols: np.ndarray, grad: Weights | None = None):
-    """Probability of each symbol; with ``grad``, also the gradient of the states."""
-    group, member = symbols // MEMBERS, symbols % MEMBERS
-    rows = np.arange(len(symbols))
-    classes = _softmax(states @ w["class"] + w["class_bias"])
-    probability = classes[rows, group].astype(np.float64)
-    back = None
-    if grad is not None:
-        classes[rows, group] -= 1
-        grad["class"] += states.T @ classes
-        grad["class_bias"] += classes.sum(axis=0)
-        back = classes @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        at = order[cuts[k] : cuts[k + 1]]
-        if not len(at):
-            continue
-        members = _softmax(states[at] @ w["member"][k] + w["member_bias"][k])
-        rows = np.arange(len(at))
-        probability[at] *= members[rows, member[at]]
-        if grad is not None:
-            members[rows, member[at]] -= 1
-            grad["member"][k] += states[at].T @ members
-            grad["member_bias"][k] += members.sum(axis=0)
-            back[at] += members @ w["member"][k].T
-    return probability, back
+def _predict(
+    w: Weights, states: np.ndarray, symbols: np.ndarray, real: np.ndarray, grad: Weights | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Places of the real symbols, the probability of each, and the gradient of the states.
+
+    Symbols are taken in order, so a class is a run of columns. Without ``grad``, to which the
+    weights' gradients are added, the states have none either.
+    """
+    at = np.flatnonzero(real)
+    at = at[np.argsort(symbols.ravel()[at], kind="stable")]
+    symbol = symbols.ravel()[at].astype(np.int64)
+    group, member, columns = symbol // MEMBERS, symbol % MEMBERS, np.arange(len(at))
+    cuts = np.searchsorted(group, np.arange(CLASSES + 1))
+    runs = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    states_at = np.take(states.reshape(HIDDEN, -1), at, axis=1)
+    classes = _softmax(w["class"].T @ states_at + w["class_bias"][:, None])
+    members = np.empty((MEMBERS, len(at)), dtype=np.float32)
+    for k, run in runs:
+        members[:, run] = w["member"][k].T @ states_at[:, run] + w["member_bias"][k][:, None]
+    _softmax(members)
+    probability = classes[group, columns].astype(np.float64) * members[member, columns]
+    if grad is None:
+        return at, probability, None
+    classes[group, columns] -= 1
+    members[member, columns] -= 1
+    grad["class"] += states_at @ classes.T
+    grad["class_bias"] += classes.sum(axis=1)
+    back = w["class"] @ classes
+    for k, run in runs:
+        grad["member"][k] += states_at[:, run] @ members[:, run].T
+        grad["member_bias"][k] += members[:, run].sum(axis=1)
+        back[:, run] += w["member"][k] @ members[:, run]
+    wanted = np.zeros_like(states)
+    wanted.reshape(HIDDEN, -1)[:, at] = back
+    return at, probability, wanted
 
 
 def log10_probabilities(flat: np.ndarray, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     """log10 of the probability of each whole sequence ``symbols[first[i]:first[i + 1]]``."""
     w = split(flat)
     each = np.zeros(len(symbols))
-    state = np.zeros((MAX_LANES, HIDDEN), dtype=np.float32)
-    for before, symbol, at, real in windows(symbols, first):
-        states, _ = _forward(w, state[: before.shape[1]], before)
-        state = states[-1]
-        each[at[real]] = np.log10(np.maximum(_predict(w, states[real], symbol[real])[0], 1e-30))
+    state = np.zeros((HIDDEN, MAX_LANES), dtype=np.float32)
+    for before, symbol, places, real in windows(symbols, first):
+        states, state, _ = _forward(w, state[:, : before.shape[1]], before)
+        at, probability, _ = _predict(w, states, symbol, real)
+        each[places.ravel()[at]] = np.log10(np.maximum(probability, 1e-30))
     sums = np.concatenate([[0.0], np.cumsum(each)])
     return sums[first[1:]] - sums[first[:-1]]
 
@@ -172,37 +195,38 @@ class Trainer:
     def learn(self, symbols: np.ndarray, first: np.ndarray) -> None:
         """Go through whole sequences once."""
         w = split(self.flat)
-        state = np.zeros((MAX_LANES, HIDDEN), dtype=np.float32)
+        state = np.zeros((HIDDEN, MAX_LANES), dtype=np.float32)
         for before, symbol, _, real in windows(symbols, first):
             flat_grad = np.zeros_like(self.flat)
             grad = split(flat_grad)
-            states, kept = _forward(w, state[: before.shape[1]], before)
-            state = states[-1]
-            _, back = _predict(w, states[real], symbol[real], grad)
-            wanted = np.zeros_like(states)
-            wanted[real] = back
+            states, state, kept = _forward(w, state[:, : before.shape[1]], before)
+            at, _, wanted = _predict(w, states, symbol, real, grad)
             self._back(w, grad, before, kept, wanted)
-            self._step(flat_grad / real.sum())
-            self.seen += int(real.sum())
+            self._step(flat_grad / len(at))
+            self.seen += len(at)
 
     @staticmethod
     def _back(w: Weights, grad: Weights, before: np.ndarray, kept: list, wanted: np.ndarray) -> None:
-        later = np.zeros_like(wanted[0])
-        given = np.empty((*before.shape, 3 * HIDDEN), dtype=np.float32)
+        later = np.zeros_like(wanted[:, 0])
+        given = np.empty((len(kept), 3 * HIDDEN, before.shape[1]), dtype=np.float32)
         for t in range(len(kept) - 1, -1, -1):
             state, own, keep, reset, new, starts = kept[t]
-            d = wanted[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            given[t, :, :HIDDEN] = d * (state - new) * keep * (1 - keep)
-            given[t, :, HIDDEN : 2 * HIDDEN] = d_new * own * reset * (1 - reset)
-            given[t, :, 2 * HIDDEN :] = d_new
-            through = given[t].copy()
-            through[:, 2 * HIDDEN :] *= reset
-            grad["state"] += state.T @ through
-            later = d * keep + through @ w["state"].T
-            later[starts] = 0
+            d = wanted[:, t] + later
+            d_keep = d * keep
+            d_new = (d - d_keep) * (1 - new * new)
+            through = np.empty_like(given[t])
+            through[:HIDDEN] = d_keep * (1 - keep) * (state - new)
+            through[HIDDEN : 2 * HIDDEN] = d_new * own * reset * (1 - reset)
+            through[2 * HIDDEN :] = d_new
+            given[t] = through
+            through[2 * HIDDEN :] *= reset
+            grad["state"] += state @ through.T
+            later = w["state"] @ through
+            later += d_keep
+            if starts.any():
+                later[:, starts] = 0
         # Sum the rows of equal symbols.
-        flat, rows = before.ravel(), given.reshape(-1, 3 * HIDDEN)
+        flat, rows = before.ravel(), given.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
         order = np.argsort(flat, kind="stable")
         begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
         grad["symbol"][flat[order][begins]] += np.add.reduceat(rows[order], begins, axis=0)

@@ -14,5 +14,5 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     lost, and nothing before them is computed twice.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
