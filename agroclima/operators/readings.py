@@ -9,6 +9,8 @@ the study's cities, kept by exact spelling and then recoded to their published n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,44 +18,36 @@ from pyspark.sql import functions as F
 from agroclima.config import DEFAULT_REGION, MEASURES, NOON, STATION_HOUR_KEY, Region
 
 
-def _key_alias(k: str) -> str:
-    return f"_key_{k}"
+def _matchable(df: DataFrame) -> DataFrame:
+    """Add the station-hour as NULL-free columns (``_k*``), equal exactly where it is."""
+    keys = {f"_k{i}": F.coalesce(F.col(k), F.lit(0)) for i, k in enumerate(STATION_HOUR_KEY)}
+    missing = [F.when(F.col(k).isNull(), 1 << i).otherwise(0) for i, k in enumerate(STATION_HOUR_KEY)]
+    return df.withColumns(keys | {"_k": reduce(add, missing)})
 
 
-def match_keys(key: Sequence[str]) -> list[Column]:
-    """Null-safe equality of ``key`` with its ``_key_`` aliases (NULL hour matches NULL)."""
-    return [F.col(k).eqNullSafe(F.col(_key_alias(k))) for k in key]
+_MATCH = [*(f"_k{i}" for i in range(len(STATION_HOUR_KEY))), "_k"]
 
 
-def latest_arrivals(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> DataFrame:
-    """Each station-hour's latest ``received_at`` (``_latest``), keys aliased ``_key_*``.
-
-    A partial/final aggregate over six narrow columns: repeated rows and hot keys are
-    combined map-side before the shuffle.
-    """
-    return obs.groupBy(*key).agg(F.max("received_at").alias("_latest")).select(
-        *[F.col(k).alias(_key_alias(k)) for k in key], "_latest"
-    )
-
-
-def latest_readings(obs: DataFrame, key: Sequence[str] = STATION_HOUR_KEY) -> DataFrame:
+def latest_readings(obs: DataFrame) -> DataFrame:
     """Keep, per station-hour, the distinct rows with the latest ``received_at``.
 
-    Each key's latest arrival is a partial/final aggregate over six narrow columns; a
-    semi join on (station-hour, arrival) keeps the rows carrying it, and a distinct
-    drops identical copies. The latest arrivals grow with the feed (one row per
-    station-hour), so the join is a sort-merge join, never a broadcast. No step
-    buffers one key's rows: a hot station-hour or a large group of copies makes one
-    skewed join partition, which adaptive execution splits, and the distinct's partial
-    aggregate then folds the copies before its own shuffle.
+    The latest arrivals are a partial/final aggregate over six narrow columns; a semi join
+    on the station-hour keeps the rows that carry them, and a distinct drops identical
+    copies. All three use one partitioning by station-hour, so the feed's full rows are
+    shuffled once. The latest arrivals grow with the feed (one row per station-hour), so
+    the join is a sort-merge join, never a broadcast. A station-hour's copies meet in one
+    task and are folded there one by one, never held together.
 
     Because the semi join keeps whole rows, filters on the result's columns (such as
     the region's city list) push down into the scan, while the latest arrival is still
     taken over all rows.
     """
-    distinct = obs.dropDuplicates()
-    cond = match_keys(key) + [F.col("received_at") == F.col("_latest")]
-    return distinct.join(latest_arrivals(obs, key).hint("merge"), cond, "left_semi")
+    latest = _matchable(obs).groupBy(*_MATCH).agg(F.max("received_at").alias("_latest"))
+    rows, latest = _matchable(obs).alias("row"), latest.alias("latest").hint("merge")
+    same_hour = [F.col(f"row.{k}") == F.col(f"latest.{k}") for k in _MATCH]
+    # An inequality, which only the latest can meet, stays out of the join's keys.
+    newest = F.col("received_at") >= F.col("_latest")
+    return rows.join(latest, [*same_hour, newest], "left_semi").distinct().drop(*_MATCH)
 
 
 def filter_region(df: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:

@@ -6,11 +6,13 @@ aggregate the data is small and bounded by cities times the calendar.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agroclima.config import MEASURES
-from agroclima.functions.numbers import is_present, present
+from agroclima.functions.numbers import is_present, parse_lab_number, present
 from agroclima.operators import climate as C
 from agroclima.operators import series as T
 from agroclima.operators.summaries import (
@@ -25,7 +27,11 @@ from agroclima.plans.climate import (
     FULL_DAY_CLIMATE_SQL,
     region_readings_of,
 )
+from agroclima.plans.soil import soil_chemistry_table
 from agroclima.plans.sql_fragments import REGION_CTE, nn
+from agroclima.session import scratch_path
+from agroclima.sources.delimited import read_delimited, write_delimited
+from agroclima.sources.published import publish_parquet
 
 
 def _one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,3 +286,56 @@ def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFram
 APPROX_DISTINCT_STATION_DAYS_EXACT_SQL = f"""
 WITH {REGION_CTE}
 SELECT city, count(DISTINCT (station_id, yr, mo, da)) AS station_days FROM region GROUP BY city"""
+
+
+def summarise_saved(spark: SparkSession, saved: dict[str, str]) -> DataFrame:
+    """Summarise every column of saved text tables, given as name and path.
+
+    Types are found from the cells: a column whose cells all read as numbers, missing ones
+    (empty, ``NA`` or ``NaN``) aside, gets a five-number summary and mean. All others get
+    their row and missing counts only, as do columns without a row.
+    """
+    tables = {name: read_delimited(spark, path) for name, path in saved.items()}
+    headers = spark.createDataFrame(
+        [(name, column) for name, table in tables.items() for column in table.columns],
+        "table_name string, column_name string",
+    )
+    cells = reduce(
+        DataFrame.union,
+        [
+            table.unpivot([], [f"`{c}`" for c in table.columns], "name", "cell").select(F.lit(name).alias("table_name"), "name", "cell")
+            for name, table in tables.items()
+        ],
+    )
+    missing = F.col("cell").isNull() | F.col("cell").isin("", "NA", "NaN")
+    typed = cells.select("table_name", "name", missing.alias("gone"), F.when(~missing, parse_lab_number("cell")).alias("value"))
+    keys = ["table_name", "name"]
+    counts = typed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("gone").alias("missing"),
+        F.every(F.col("gone") | F.col("value").isNotNull()).alias("numeric"),
+    )
+    numbers = five_number_summary(typed, ["value"], keys).drop("column_name", "missing")
+    statistics = ("min", "q1", "median", "mean", "q3", "max")
+    return (
+        headers.join(counts.join(numbers, keys, "left").withColumnRenamed("name", "column_name"), ["table_name", "column_name"], "left")
+        .select(
+            "table_name",
+            "column_name",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "missing")],
+            *[F.when(F.col("numeric"), F.col(c)).alias(c) for c in statistics],
+        )
+    )
+
+
+def saved_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the annual climate tables and the soil chemistry as text, then summarise the files."""
+    out = scratch_path(spark, "report")
+    annual = publish_parquet(spark, _one_pass(spark, data_dir), f"{out}/annual")
+    tables = {
+        name: annual.where(F.col("day_part") == part).drop("day_part")
+        for name, part in (("manha", "morning"), ("tarde", "afternoon"), ("completo", "day"))
+    } | {"solo": soil_chemistry_table(spark, data_dir)}
+    for name, table in tables.items():
+        write_delimited(table, f"{out}/{name}")
+    return summarise_saved(spark, {name: f"{out}/{name}" for name in tables})

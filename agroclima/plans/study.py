@@ -11,6 +11,8 @@ changed inputs, it computes everything anew and replaces the earlier output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ from agroclima.plans.climate import ANNUAL_COLUMNS
 from agroclima.plans.fertility import INGEST_COLUMNS
 from agroclima.plans.soil import INDEX_COLUMNS
 from agroclima.plans.water import STAGE_COLUMNS
-from agroclima.schemas import WEATHER_OBS
+from agroclima.schemas import NUTRIENT_LAB, RADIATION_LOOKUP, SOIL_LAB, WEATHER_OBS
 from agroclima.session import RunLog, input_fingerprint, scratch_path
+from agroclima.sources.delimited import read_export
 from agroclima.sources.published import publish_delimited, publish_parquet
 from agroclima.sources.tables import (
     read_nutrients,
@@ -55,10 +58,31 @@ def run_climate_study(
     ';'-separated text with header, sorted by their keys.
     """
     inputs = input_fingerprint(spark, f"{data_dir}/weather_obs.parquet", f"{data_dir}/radiation_lookup.parquet")
+    weather, lookup = read_weather(spark, data_dir), read_radiation(spark, data_dir)
+    return _climate_tables(spark, weather, lookup, inputs, out_dir, region)
+
+
+def run_climate_study_from_exports(
+    spark: SparkSession, weather: str, radiation: str, out_dir: str, region: Region = DEFAULT_REGION
+) -> dict[str, tuple[str, DataFrame]]:
+    """The climate study on text exports: the feed (',') and the radiation lookup (';')."""
+    return _climate_tables(
+        spark,
+        read_export(spark, weather, WEATHER_OBS, ","),
+        read_export(spark, radiation, RADIATION_LOOKUP),
+        input_fingerprint(spark, weather, radiation),
+        out_dir,
+        region,
+    )
+
+
+def _climate_tables(
+    spark: SparkSession, weather: DataFrame, lookup: DataFrame, inputs: str, out_dir: str, region: Region
+) -> dict[str, tuple[str, DataFrame]]:
     log = RunLog(spark, out_dir, f"{inputs} {region}")
     staged = publish_parquet(
         spark,
-        region_readings(read_weather(spark, data_dir), region),
+        region_readings(weather, region),
         f"{out_dir}/_staged/region_readings",
         partition_by=("yr",),
         log=log,
@@ -75,7 +99,7 @@ def run_climate_study(
         table = by_part.filter(F.col("day_part") == F.lit(part)).select(*ANNUAL_COLUMNS)
         path = f"{out_dir}/{name}"
         outputs[name] = (path, publish_delimited(spark, table, path, ("yr", "city"), log=log))
-    days = W.daily_et0(W.attach_radiation(C.daily_weather(staged), read_radiation(spark, data_dir)))
+    days = W.daily_et0(W.attach_radiation(C.daily_weather(staged), lookup))
     demand = W.crop_demand(W.monthly_et0(days)).select("city", "yr", "mo", "ET0_MES", *STAGE_COLUMNS)
     path = f"{out_dir}/water_demand"
     outputs["water_demand"] = (
@@ -98,16 +122,28 @@ def run_soil_study(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     ';'-separated text with header, written in parallel without a global sort.
     """
     inputs = input_fingerprint(spark, f"{data_dir}/soil_lab.parquet", f"{data_dir}/nutrient_lab.parquet")
-    log = RunLog(spark, out_dir, inputs)
-    soil = publish_parquet(
-        spark, S.soil_ingest(read_soil(spark, data_dir)), f"{out_dir}/_staged/soil", log=log
-    )
-    nutrients = publish_parquet(
+    return _soil_tables(spark, read_soil(spark, data_dir), read_nutrients(spark, data_dir), inputs, out_dir)
+
+
+def run_soil_study_from_exports(
+    spark: SparkSession, soil: str, nutrients: str, out_dir: str
+) -> dict[str, tuple[str, DataFrame]]:
+    """The soil study on the two laboratories' ';'-separated text exports."""
+    return _soil_tables(
         spark,
-        S.nutrient_ingest(read_nutrients(spark, data_dir)),
-        f"{out_dir}/_staged/nutrients",
-        log=log,
+        read_export(spark, soil, SOIL_LAB),
+        read_export(spark, nutrients, NUTRIENT_LAB),
+        input_fingerprint(spark, soil, nutrients),
+        out_dir,
     )
+
+
+def _soil_tables(
+    spark: SparkSession, soil_lab: DataFrame, nutrient_lab: DataFrame, inputs: str, out_dir: str
+) -> dict[str, tuple[str, DataFrame]]:
+    log = RunLog(spark, out_dir, inputs)
+    soil = publish_parquet(spark, S.soil_ingest(soil_lab), f"{out_dir}/_staged/soil", log=log)
+    nutrients = publish_parquet(spark, S.nutrient_ingest(nutrient_lab), f"{out_dir}/_staged/nutrients", log=log)
     chemistry = S.exchange_indices(soil).select("sample_id", *SOIL_MEASURES, *INDEX_COLUMNS)
     stocks = S.nutrient_stocks(soil).select("sample_id", "k", "ca", "mg")
     graded = G.grade_samples(nutrients).select(*INGEST_COLUMNS, "class")
@@ -129,6 +165,31 @@ def soil_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, run_soil_study(spark, data_dir, out_dir))
 
 
+def climate_by_day_part_from_exports(spark: SparkSession, weather: str, radiation: str) -> DataFrame:
+    """Run the climate study on text exports; its three annual tables as one."""
+    out_dir = scratch_path(spark, "climate-exports")
+    tables = run_climate_study_from_exports(spark, weather, radiation, out_dir)
+    parts = {"morning": "morning_climate", "afternoon": "afternoon_climate", "day": "full_day_climate"}
+    return reduce(
+        DataFrame.unionByName,
+        [tables[t][1].select(F.lit(part).alias("day_part"), *ANNUAL_COLUMNS) for part, t in parts.items()],
+    )
+
+
+def samples_from_exports(spark: SparkSession, soil: str, nutrients: str) -> DataFrame:
+    """Run the soil study on text exports; one row per export and sample."""
+    tables = run_soil_study_from_exports(spark, soil, nutrients, scratch_path(spark, "soil-exports"))
+    stocks = tables["nutrient_stocks"][1].select(
+        "sample_id", *[F.col(c.lower()).alias(f"{c}_kg_ha") for c in ("K", "Ca", "Mg")]
+    )
+    indices = tables["soil_chemistry"][1].select("sample_id", "SB", "CTC_efetiva", "CTC_total", "V")
+    graded = tables["soil_fertility_class"][1].select(F.lit("nutrient").alias("export"), "sample_id", "class")
+    soil_rows = indices.join(stocks, "sample_id").withColumn("export", F.lit("soil"))
+    return soil_rows.unionByName(graded, allowMissingColumns=True).select(
+        "export", *[c for c in soil_rows.columns if c != "export"], "class"
+    )
+
+
 def run_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid readings and quarantined readings in one pass over the feed.
 

@@ -4,12 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
+
+from agroclima.functions.numbers import parse_lab_number, strip_blanks
+
+
+#: Cells keep their blanks, quotes, line breaks and microseconds. A quoted line break means
+#: that a file is read by one task, so large exports should come as folders of many files.
+FORMAT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+#: An empty cell is missing, a quoted empty one is an empty text. Spark tells them apart only
+#: if the mark for missing cells is not itself empty.
+READ_FORMAT = FORMAT | {"nullValue": "\0"}
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read header CSV with every column as text; type it afterwards with the parsers."""
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+    return spark.read.options(**READ_FORMAT).csv(path, sep=sep, inferSchema=False)
 
 
 def read_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -17,7 +36,43 @@ def read_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 
     Inference costs an extra pass over the file; use it for small report tables only.
     """
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=True, nullValue="NA")
+    return spark.read.options(**FORMAT).csv(path, sep=sep, inferSchema=True, nullValue="NA")
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Read header CSV as the columns of ``schema``, found by name in any order and case.
+
+    A cell that does not hold a value of its column's type is missing. Raises
+    ``ValueError`` naming every column that the header lacks.
+    """
+    text = read_delimited(spark, path, sep)
+    names = match_columns(text.columns, tuple(schema.names))
+    return text.select(*[_typed(F.col(f"`{names[f.name]}`"), f.dataType).alias(f.name) for f in schema])
+
+
+def _typed(cell: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return cell
+    if isinstance(kind, FractionalType):
+        endless = strip_blanks(cell).isin("Infinity", "-Infinity")
+        return F.when(endless, cell.try_cast(kind)).otherwise(parse_lab_number(cell))
+    if isinstance(kind, IntegralType):
+        # Some exports write whole numbers with a decimal point.
+        number = parse_lab_number(cell)
+        return F.coalesce(cell.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+    return cell.try_cast(kind)
+
+
+def match_columns(present: list[str], wanted: tuple[str, ...]) -> dict[str, str]:
+    """Map each wanted name to the present column with the same name in any case.
+
+    Raises ``ValueError`` naming every wanted column that is missing.
+    """
+    by_lower = {c.lower(): c for c in present}
+    missing = [w for w in wanted if w.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"column(s) missing: {', '.join(missing)}; found {', '.join(present)}")
+    return {w: by_lower[w.lower()] for w in wanted}
 
 
 def write_delimited(
@@ -36,11 +91,4 @@ def write_delimited(
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    out.write.mode("overwrite").options(**FORMAT).csv(path, sep=sep)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from agroclima.session import RunLog
-from agroclima.sources.delimited import write_delimited
+from agroclima.sources.delimited import READ_FORMAT, write_delimited
 
 
 def publish_delimited(
@@ -35,13 +35,7 @@ def publish_delimited(
         write_delimited(df, path, sep=sep, order_by=order_by)
         if log is not None:
             log.mark(step)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**READ_FORMAT).csv(path, sep=sep, enforceSchema=True)
 
 
 def publish_parquet(

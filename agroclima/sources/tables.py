@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agroclima import schemas
 from agroclima.config import NUTRIENTS
+from agroclima.sources.delimited import match_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,20 +35,6 @@ def read_soil(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "soil_lab")
 
 
-def match_columns(present: list[str], wanted: tuple[str, ...]) -> dict[str, str]:
-    """Map each wanted name to the present column with the same name in any case.
-
-    Raises ``ValueError`` naming every wanted column that is missing.
-    """
-    by_lower = {c.lower(): c for c in present}
-    missing = [w for w in wanted if w.lower() not in by_lower]
-    if missing:
-        raise ValueError(
-            f"nutrient column(s) missing: {', '.join(missing)}; found {', '.join(present)}"
-        )
-    return {w: by_lower[w.lower()] for w in wanted}
-
-
 def read_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the nutrient export, matching nutrient columns by name in any order or case.
 

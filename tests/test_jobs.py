@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from agroclima.plans import climate, fertility, ingest, study, upsert, water
+from agroclima.plans import climate, fertility, ingest, reports, soil, study, upsert, water
 from agroclima.session import scratch_path
+from agroclima.sources.delimited import write_delimited
 from conftest import assert_same
 
 
@@ -51,8 +52,6 @@ def test_finished_run_folder_follows_new_input(spark, tiny, odd):
     small = study.run_soil_study(spark, tiny, out)["soil_chemistry"][1].count()
     large = study.run_soil_study(spark, odd, out)["soil_chemistry"][1].count()
     assert small != large
-    from agroclima.plans import soil
-
     assert large == soil.soil_chemistry(spark, odd).count()
 
 
@@ -60,8 +59,6 @@ def test_soil_study(spark, odd):
     out = _fresh(spark, "study-soil")
     res = study.run_soil_study(spark, odd, out)
     assert set(res) == {"soil_chemistry", "nutrient_stocks", "soil_fertility_class"}
-    from agroclima.plans import soil
-
     assert_same(res["soil_chemistry"][1], soil.SOIL_CHEMISTRY_SQL, odd, ["sample_id"])
 
 
@@ -171,3 +168,35 @@ def test_command_line_soil_study(spark, odd, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "soil_chemistry" in printed and "soil_fertility_class" in printed
     assert os.path.exists(f"{out}/soil_chemistry/_SUCCESS")
+
+
+def test_studies_from_exports_equal_those_from_tables(spark, odd):
+    paths = {}
+    for table, sep in (("weather_obs", ","), ("radiation_lookup", ";"), ("soil_lab", ";"), ("nutrient_lab", ";")):
+        paths[table] = _fresh(spark, table)
+        df = spark.read.parquet(f"{odd}/{table}.parquet")
+        write_delimited(df.select(*reversed(df.columns)), paths[table], sep)
+    out = _fresh(spark, "from-exports")
+    climates = study.run_climate_study_from_exports(spark, paths["weather_obs"], paths["radiation_lookup"], out)
+    assert_same(climates["full_day_climate"][1], climate.FULL_DAY_CLIMATE_SQL, odd, ["yr", "city"])
+    assert_same(climates["water_demand"][1], water.WATER_DEMAND_SQL, odd, ["city", "yr", "mo"])
+    soils = study.run_soil_study_from_exports(spark, paths["soil_lab"], paths["nutrient_lab"], _fresh(spark, "soils"))
+    assert_same(soils["soil_chemistry"][1], soil.SOIL_CHEMISTRY_SQL, odd, ["sample_id"])
+    assert_same(soils["soil_fertility_class"][1], fertility.SOIL_FERTILITY_CLASS_SQL, odd, ["sample_id"])
+    both = study.samples_from_exports(spark, paths["soil_lab"], paths["nutrient_lab"])
+    assert both.count() == soils["soil_chemistry"][1].count() + soils["soil_fertility_class"][1].count()
+
+
+def test_saved_tables_are_summarised_from_their_text(spark):
+    """Made-up tables: a quantile lies between two values, and text columns have none."""
+    path, empty = _fresh(spark, "saved"), _fresh(spark, "saved-empty")
+    rows = spark.createDataFrame([(1, "a"), (2, "NA"), (4, None), (10, "3"), (None, "5")], "n int, city string")
+    write_delimited(rows, path)
+    write_delimited(rows.limit(0), empty)
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in reports.summarise_saved(spark, {"t": path, "e": empty}).collect()}
+    assert got == {
+        ("t", "n"): (5, 1, 1.0, 1.75, 3.0, 4.25, 5.5, 10.0),
+        ("t", "city"): (5, 2, *[None] * 6),
+        ("e", "n"): (0, 0, *[None] * 6),
+        ("e", "city"): (0, 0, *[None] * 6),
+    }

@@ -25,7 +25,7 @@ from agroclima.operators.readings import (
     recode_cities,
 )
 from agroclima.schemas import WEATHER_OBS
-from agroclima.sources.tables import match_columns
+from agroclima.sources.delimited import match_columns
 
 
 def obs_rows(spark, rows):

@@ -30,15 +30,14 @@ def exchanges(df) -> int:
 def test_feed_cleaning_plan(spark, sf001):
     """Region rows are cleaned by a sort-merge semi join against the latest arrivals.
 
-    Five exchanges: the narrow latest-arrival aggregate and its join side, the region
-    rows into the join, the distinct (partial aggregate before its exchange) and the
-    (yr, city) aggregate. The city filter reaches the scan of the wide side, and the
+    Three exchanges: the narrow latest-arrival aggregate, the region rows (once for the
+    join and the distinct) and the (yr, city) aggregate. The city filter reaches the scan of the wide side, and the
     latest arrivals read six columns of all rows.
     """
     readings = climate.region_readings_of(spark, sf001)
     for df in (climate.annual_table(readings), climate.climate_tables_one_pass(spark, sf001)):
         t = tree(df)
-        assert exchanges(df) == 5
+        assert exchanges(df) == 3
         assert "SortMergeJoin LeftSemi" in t and "BroadcastHashJoin" not in t
         assert re.search(r"Exchange \(\d+\)\n\s*\+- HashAggregate", t)
         full = plan_text(df)
@@ -46,6 +45,10 @@ def test_feed_cleaning_plan(spark, sf001):
         assert "ReadSchema: struct<station_id:bigint,yr:int,mo:int,da:int,hr:int,received_at:timestamp>" in full
 
 
+def test_region_readings_shuffle_twice(spark, sf001):
+    assert exchanges(climate.region_readings_of(spark, sf001)) == 2
+
+
 def test_water_demand_broadcasts_lookup(spark, sf001):
     t = tree(water.water_demand_table(spark, sf001))
     assert "BroadcastHashJoin LeftOuter" in t

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from agroclima.session import RunLog
-from agroclima.sources.delimited import read_delimited, read_inferred, write_delimited
+from agroclima.sources.delimited import read_delimited, read_export, read_inferred, write_delimited
 from agroclima.sources.published import publish_delimited
 
 
@@ -75,3 +77,26 @@ def test_run_log_starts_afresh_for_other_inputs_and_after_the_end(spark, tmp_pat
     log.mark("x")
     log.finish()
     assert not RunLog(spark, root, "b").done("x")
+
+
+def test_export_keeps_every_cell_in_any_column_order(spark, tmp_path):
+    """City names are made up to hold what delimited text finds hard."""
+    cities = ["Registro ", " a,b;c", 'say "hi"', "two\nlines", "cr\rlf\r\n", "back\\", 'end\\"', "", None, "Juquia\u0301", "#x"]
+    rows = [(i, c, float("nan") if i % 2 else None, i) for i, c in enumerate(cities)]
+    df = spark.createDataFrame(rows, "id long, city string, temp double, hr int").withColumn(
+        "at", F.timestamp_micros(F.lit(1_600_000_000_123_456) + F.col("id"))
+    )
+    path = str(tmp_path / "export")
+    write_delimited(df.select("at", "temp", "city", "hr", "id"), path, ",")
+    back = read_export(spark, path, df.schema, ",")
+    assert back.columns == df.columns
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_export_cells_that_are_no_numbers_are_missing(spark, tmp_path):
+    p = tmp_path / "t.csv"
+    p.write_text("HR;temp\n7.0;1e1\nx;n/a\n7.5;NA\n", encoding="utf-8")
+    rows = read_export(spark, str(p), spark.createDataFrame([], "temp double, hr int").schema).collect()
+    assert [tuple(r) for r in rows] == [(10.0, 7), (None, None), (None, None)]
+    with pytest.raises(ValueError, match="missing: gust"):
+        read_export(spark, str(p), spark.createDataFrame([], "gust double").schema)
