@@ -2,8 +2,8 @@
 
 Built from DataFrame functions only. A line that many different documents of one host share
 (a menu, a notice) is removed; a document left with little after that is rejected. Copies of
-one document, exact or near, do not make its lines common: each occurrence is counted by the
-company it keeps, and copies keep the same.
+one document do not make its lines common: exact ones count once, and near ones are told by
+their longest own line, which is an edited one.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ MIN_WORDS = 10
 MIN_LEFT = 0.3
 #: A text whose repeated five-word runs cover a larger percentage of its words is rejected.
 MAX_REPEATED_PERCENT = 20
-#: A line is common in a host from so many differently composed documents on, unless they
-#: are a smaller share of those that have the line (then it spread with copies).
+#: A line is common in a host from so many documents with different lines on, if so many of
+#: them are no near copies of others.
 COMMON_DOCUMENTS = 10
-COMMON_SHARE = 0.1
+DIFFERENT_DOCUMENTS = 5
+#: Share of a document's shared and own words that its longest own line has at least, or the
+#: document counts as a near copy.
+OWN_SHARE = 0.03
+#: Five-word windows by which edited lines are recognised.
+FRAGMENTS = 6
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ADDED = (*MEASURES, "base_failed", "n_common_lines", "clean_text", "kept")
@@ -109,6 +114,18 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce(F.col("source"), F.lit("")), "text")
 
 
+def _fragments(line: Column) -> Column:
+    """The lowest hashes of a line's five-word windows; a shorter line is one window."""
+    windows = _let(
+        F.split(line, " "),
+        lambda w: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(w) - 5, F.lit(0))),
+            lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(5)]),
+        ),
+    )
+    return F.slice(F.sort_array(F.array_distinct(windows)), 1, FRAGMENTS)
+
+
 def common_lines(docs: DataFrame) -> DataFrame:
     """Find each document's lines that are common in its host.
 
@@ -117,40 +134,66 @@ def common_lines(docs: DataFrame) -> DataFrame:
     lower case, with blanks squeezed.
     """
     plain = F.regexp_replace(F.lower(F.col("text")), r"[\x20\x09\x0B-\x0D]+", " ")
-    hashed = F.transform(
-        F.split(plain, "\n"),
-        lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))),
-    )
-    words = F.transform(
+    lines = F.transform(
         F.split(plain, "\n"),
-        lambda line: F.length(F.trim(line)) - F.length(F.replace(F.trim(line), F.lit(" "))) + 1,
+        lambda raw, at: _let(
+            F.trim(raw),
+            lambda line: F.when(
+                line != "",
+                F.struct(
+                    at.alias("at"),
+                    F.xxhash64(line).alias("hash"),
+                    (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"),
+                    _fragments(line).alias("fragments"),
+                ),
+            ),
+        ),
     )
     rows = written(
         docs.where("text is not null")
-        .select(_row_key().alias("_row"), F.xxhash64("source").alias("host"), hashed.alias("hashes"), words.alias("words")),
+        .select(_row_key().alias("_row"), F.xxhash64("source").alias("host"), F.array_compact(lines).alias("lines"))
+        # Documents with the same lines are one.
+        .withColumn("doc", F.xxhash64(F.sort_array(F.array_distinct("lines.hash")))),
         "lines",
     )
-    lowest = F.array_min("hashes")
-    company = (
-        rows.withColumn("lowest", lowest)
-        .withColumn("next", F.array_min(F.array_remove(F.array_compact("hashes"), F.col("lowest"))))
-        .select("host", "lowest", "next", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
-        .select("host", "hash", F.when(F.col("hash") == F.col("lowest"), F.col("next")).otherwise(F.col("lowest")).alias("beside"))
-    )
-    common = (
-        company.groupBy("host", "hash", "beside")
-        .agg(F.count(F.lit(1)).alias("n"))
+    frequent = written(
+        rows.select("host", "doc", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+        .distinct()
         .groupBy("host", "hash")
-        .agg(F.count("beside").alias("kinds"), F.sum("n").alias("n"))
-        .where((F.col("kinds") >= COMMON_DOCUMENTS) & (F.col("kinds") >= COMMON_SHARE * F.col("n")))
-        .select("host", "hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= COMMON_DOCUMENTS)
+        .select("host", "hash", F.lit(True).alias("frequent")),
+        "frequent-lines",
+    )
+    line = F.struct("line.at", "line.hash", "line.words", "line.fragments")
+    # Each document's frequent lines, and the longest of its others.
+    held = written(
+        rows.select("_row", "host", "doc", F.explode("lines").alias("line"))
+        .withColumn("hash", F.col("line.hash"))
+        .join(frequent, ["host", "hash"], "left")
+        .groupBy("_row", "host", "doc")
+        .agg(
+            F.collect_set(F.when(F.col("frequent"), line)).alias("found"),
+            F.max(F.when(F.col("frequent").isNull(), F.struct("line.words", "line.fragments"))).alias("own"),
+        )
+        .where(F.size("found") > 0),
+        "frequent-lines-by-document",
     )
-    placed = rows.select("_row", "host", F.posexplode(F.arrays_zip("hashes", "words")).alias("at", "line")).select(
-        "_row", "host", "at", F.col("line.hashes").alias("hash"), F.col("line.words").alias("words")
+    common = written(
+        held.groupBy("host", "doc")
+        .agg(F.min("found.hash").alias("hashes"))
+        .join(_different_documents(held), ["host", "doc"])
+        .select("host", F.explode(F.array_distinct("hashes")).alias("hash"))
+        .groupBy("host", "hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= DIFFERENT_DOCUMENTS)
+        .select("host", "hash"),
+        "common-lines",
     )
     return written(
-        placed.join(written(common, "common-lines"), ["host", "hash"])
-        .select("_row", F.struct("at", "words").alias("line"))
+        held.select("_row", "host", F.explode("found").alias("line"))
+        .select("_row", "host", F.col("line.hash").alias("hash"), F.struct("line.at", "line.words").alias("line"))
+        .join(common, ["host", "hash"])
         .groupBy("_row")
         .agg(F.collect_set("line").alias("found"))
         .select(
@@ -162,6 +205,31 @@ def common_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _different_documents(held: DataFrame) -> DataFrame:
+    """``host`` and ``doc`` of documents that are no near copies of others in their host.
+
+    The longest line that few others have speaks for a document. In a near copy it is an
+    edited line, and has fragments of a frequent line or of another copy's; or it is short
+    against the text. Of documents that share fragments, only the first can count.
+    """
+    all_words = F.aggregate("found", F.lit(0), lambda total, line: total + line["words"]) + F.col("own.words")
+    own = held.where(F.col("own.words") >= OWN_SHARE * all_words).select(
+        "host", F.explode("own.fragments").alias("fragment"), "doc", F.size("own.fragments").alias("size")
+    )
+    frequent = held.select("host", F.explode("found").alias("line")).select(
+        "host", F.explode("line.fragments").alias("fragment"), F.lit(-(2**63)).alias("doc"), F.lit(0).alias("size")
+    )
+    return (
+        own.union(frequent)
+        .groupBy("host", "fragment")
+        .agg(F.min(F.struct("doc", "size")).alias("first"))
+        .groupBy("host", "first")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") == F.col("first.size"))
+        .select("host", F.col("first.doc").alias("doc"))
+    )
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Measure every document, remove its common lines and give a verdict.
 

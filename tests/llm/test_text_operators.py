@@ -154,6 +154,26 @@ def test_lines_common_to_a_host_are_removed(spark):
     assert rows[35].n_common_lines == 1 and not rows[35].kept
 
 
+def test_menus_are_common_however_little_else_pages_have(spark):
+    """Pages of a menu and little else are rejected; near copies of one text stay whole."""
+    menus = {f"host{h}": [f"menu{h} entry{i}" for i in range(30)] for h in range(8)}
+    docs = documents(spark, [], "none")
+    for host, menu in menus.items():
+        pages = ["\n".join([*menu, *(f"{host} p{i} own{j}x{i}" for j in range(5))]) for i in range(60)]
+        docs = docs.union(documents(spark, pages, host))
+    got = quality_rules.quality_rules(docs).collect()
+    assert len(got) == 480 and all(r.n_common_lines == 30 and not r.kept for r in got)
+
+    lines = [[f"w{i}x{j}" for j in range(40)] for i in range(8)]
+    copies = []
+    for i in range(100):
+        edited = [list(line) for line in lines]
+        edited[i % 8][7 * i % 40] = f"edit{i}"
+        copies.append("\n".join(map(" ".join, edited)))
+    got = by_id(quality_rules.quality_rules(documents(spark, copies)))
+    assert all(r.kept and r.n_common_lines == 0 for r in got.values())
+
+
 def test_classifier_learns_and_never_reads_held_out_labels(spark):
     rng = np.random.default_rng(2)
     vocabulary = [f"{a}{b}" for a in ("sun", "rain", "soil", "leaf") for b in ("ny", "s", "ed", "ing", "")]
