@@ -7,6 +7,7 @@ stage at most. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,27 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.in_training_order(mixing.mix_sources(docs)).select(*COLUMNS)
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """Sort rows of a table as they were written; ``place`` grows along that order.
+
+    Spark reads a table's files in any order, largest first. Rows that come from no files
+    keep the order they have.
+    """
+    try:
+        stored = docs.withColumns({"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return docs.withColumn("place", F.monotonically_increasing_id())
+    part = F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    return (
+        stored.orderBy(part, "_file", "_at")
+        .withColumn("place", F.monotonically_increasing_id())
+        .drop("_file", "_at")
+    )
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, in order, as packed token ids."""
-    return bpe.encode_documents(docs.select(*COLUMNS)).withColumn(
+    """Encode every text as packed token ids, in training order, which ``place`` keeps."""
+    return bpe.encode_documents(in_stored_order(docs).select(*COLUMNS, "place")).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
     )
 

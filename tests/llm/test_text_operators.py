@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from agroclima.llm import (
     bpe,
     chat,
@@ -215,6 +216,18 @@ def test_sources_reach_their_targets(spark):
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in again}
 
 
+def test_tokens_keep_the_training_order(spark, coder, tmp_path):
+    """Files that grow in size are read last first; the order of rows is restored."""
+    texts = [f"number {i} " + "word " * (i // 10) ** 2 for i in range(60)]
+    docs = documents(spark, texts).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    rows = encoded.collect()
+    assert [r.doc_id for r in rows] == list(range(60))
+    assert [r.place for r in rows] == sorted({r.place for r in rows})
+    assert corpus_pipeline.encode(spark, documents(spark, texts), "").count() == 60
+
+
 # -- licences, chat, pages -----------------------------------------------------------
 
 
