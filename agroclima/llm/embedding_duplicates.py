@@ -3,7 +3,8 @@
 Each pass hashes every vector to 64 signs against random directions and sorts all vectors by
 them, first sign first. Vectors that point almost the same way share the leading signs and
 end up close together, so each is compared with the next few in order. Passes use different
-directions; their verified pairs are united. Groups are then counted exactly: every member
+directions; their verified pairs are united. Where many unrelated vectors point a similar way,
+pairs meet less often, so passes go on until a further batch of them unites nothing. Groups are then counted exactly: every member
 is compared with every other, in blocks if a group is large, so no group is capped.
 """
 
@@ -22,7 +23,8 @@ from agroclima.llm.scratch import written
 
 #: Vectors that each one is compared with in a pass.
 NEIGHBOURS = 32
-#: Probability with which a pair at the required similarity may be missed by all passes.
+#: Probability with which a pair at the required similarity may be missed by one batch of
+#: passes, if vectors are spread evenly.
 MISS = 1e-4
 #: Rows sorted by one task, and vectors in one block of a group, on average.
 TASK_ROWS = 50_000
@@ -30,7 +32,7 @@ BLOCK_VECTORS = 4_000
 
 
 def passes_needed(n: int, cosine: float) -> int:
-    """Passes after which two of ``n`` vectors at this similarity have met.
+    """Passes after which two of ``n`` evenly spread vectors at this similarity have met.
 
     A sign differs with probability angle / pi. Sorting puts two vectors within the window
     if they share about as many signs as it takes to tell that many windows apart.
@@ -79,14 +81,42 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     n = vectors.count()
     passes = passes_needed(n, cosine)
 
+    groups, joined, first = None, -1, 0
+    while True:
+        links = _pass_links(vectors, n, range(first, first + passes), cosine)
+        if groups is not None:
+            links = links.union(groups.select("node", "component"))
+        groups = written(connected_components(links, "a", "b"), "vector-groups")
+        # Each vector that is not the smallest of its group stands for one union of groups.
+        before, joined, first = joined, groups.count(), first + passes
+        if joined in (0, before):
+            break
+    counts = _count_links(vectors, groups, cosine)
+    return (
+        vectors.select("vec_id")
+        .join(groups, F.col("vec_id") == F.col("node"), "left")
+        .join(counts.withColumnRenamed("vec_id", "counted"), F.col("vec_id") == F.col("counted"), "left")
+        .withColumn("component_id", F.coalesce("component", "vec_id"))
+        .select(
+            "vec_id",
+            F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+            "component_id",
+            F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+        )
+    )
+
+
+def _pass_links(vectors: DataFrame, n: int, turns: range, cosine: float) -> DataFrame:
+    """Verified links ``a``, ``b`` between vectors that meet in these passes."""
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit, width = _unit(batch.column("embedding"))
             real = np.flatnonzero(width)
-            for turn in range(passes):
+            for turn in turns:
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(width[real] * passes + turn),
+                        pa.array(width[real] * len(turns) + turn - turns.start),
                         pa.array(_signs(unit[real], turn)),
                         batch.column("vec_id").take(pa.array(real)),
                         pa.array([unit[i, : width[i]].tobytes() for i in real], pa.binary()),
@@ -94,31 +124,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
                     ["pass", "signs", "vec_id", "unit"],
                 )
 
-    links = (
+    return (
         vectors.where("vec_id is not null")
         .mapInArrow(keyed, "pass long, signs long, vec_id long, unit binary")
         # Vectors with the same signs come in another order in every pass, so even thousands
         # of equal ones spread over tasks, and are parted elsewhere each time.
         .withColumn("tie", F.xxhash64("pass", "vec_id"))
-        .repartitionByRange(max(1, n * passes // TASK_ROWS), "pass", "signs", "tie")
+        .repartitionByRange(max(1, n * len(turns) // TASK_ROWS), "pass", "signs", "tie")
         .sortWithinPartitions("pass", "signs", "tie")
         .mapInArrow(lambda batches: _neighbours(batches, cosine), "a long, b long")
         .distinct()
     )
-    groups = written(connected_components(links, "a", "b"), "vector-groups")
-    counts = _count_links(vectors, groups, cosine)
-    return (
-        vectors.select("vec_id")
-        .join(groups, F.col("vec_id") == F.col("node"), "left")
-        .join(counts.withColumnRenamed("vec_id", "counted"), F.col("vec_id") == F.col("counted"), "left")
-        .withColumn("component_id", F.coalesce("component", "vec_id"))
-        .select(
-            "vec_id",
-            F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
-            "component_id",
-            F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"),
-        )
-    )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,25 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(90, len(vectors)))
 
 
+def test_pairs_in_a_dense_cone_are_found(spark):
+    """Unrelated vectors at about 0.75 to one another do not keep close pairs apart."""
+    rng = np.random.default_rng(8)
+
+    def beside(vectors, cosine):
+        other = rng.standard_normal((len(vectors), 64))
+        other -= (other * vectors).sum(axis=1, keepdims=True) * vectors
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        return cosine * vectors + math.sqrt(1 - cosine**2) * other
+
+    centre = np.tile(np.eye(64)[0], (3000, 1))
+    left = beside(centre, math.sqrt(0.75))
+    both = np.concatenate([left, beside(left, 0.92)])
+    df = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in embedding_duplicates.near_duplicate_vectors(df).collect()}
+    close = np.argwhere(np.triu(both @ both.T >= 0.9, 1))
+    assert len(close) >= 3000 and np.mean([got[a] == got[b] for a, b in close.tolist()]) >= 0.999
+
+
 # -- byte-pair encoding --------------------------------------------------------------
 
 
