@@ -4,8 +4,8 @@ Every block of text hangs at the end of a path of tags from the root. Blocks of
 share few paths and are long and punctuated; menus and notices have paths of their own and
 are not. So text length and punctuation are averaged per path, smoothed along the page,
 fused into one ratio, and held against the page's own spread. The smallest element that
-holds nearly all chosen blocks is the article, and its blocks are the main text. Elements
-that say by tag, role, class or id that they are something else never take part.
+holds nearly all chosen blocks is the article, and its blocks are the main text, with titles
+and paragraphs that stand beside it. Elements that say by tag, role, class or id that they are something else never take part.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ FRAMES = {"html", "body", "main", "article"}
 ARTICLES = ("article", "main")
 #: Elements that hold one block, and so are not taken for the article.
 TEXT_ELEMENTS = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th"}
+#: Elements between an article's parts and what belongs to it beside them.
+BESIDE = TEXT_ELEMENTS | {"dl", "figcaption", "figure", "hgroup", "ol", "ul"}
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -172,6 +174,20 @@ def _ratios(page: list[Block]) -> np.ndarray:
     return np.sqrt(fused)
 
 
+def _belongs(b: Block, chosen: bool, article: tuple[int, ...]) -> bool:
+    """Whether a block is in the element that ends the path ``article``, or is part of its text.
+
+    Titles, paragraphs and lists beside the element or one around it are, and chosen blocks
+    that share more with it than the page.
+    """
+    if article[-1] in b.inside:
+        return True
+    shared = sum(x == y for x, y in zip(b.inside, article))
+    tags = b.path.split("/")
+    rest = tags[shared:]
+    return bool(rest) and BESIDE.issuperset(rest) or chosen and shared > 0 and tags[shared - 1] not in FRAMES
+
+
 def main_text(html: str) -> str:
     """The article of a page: blocks joined by an empty line; an empty string if none."""
     page = blocks(html)
@@ -188,9 +204,11 @@ def main_text(html: str) -> str:
     enough = [e for e, n in holds.items() if n >= HELD * size[chosen].sum() and e[1] not in TEXT_ELEMENTS]
     article = max([e for e in enough if e[1] in ARTICLES] or enough, default=None)
     if article is not None:
-        page = [b for b in page if article[0] in b.inside]
         if article[1] in ARTICLES:
-            return "\n\n".join(b.text for b in page)
+            return "\n\n".join(b.text for b in page if article[0] in b.inside)
+        inside = next(b.inside for b in page if article[0] in b.inside)
+        path = inside[: inside.index(article[0]) + 1]
+        page = [b for b, yes in zip(page, chosen) if _belongs(b, yes, path)]
     return "\n\n".join(b.text for b in page if b.linked <= MAX_LINKED * len(b.text))
 
 

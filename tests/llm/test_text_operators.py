@@ -299,6 +299,15 @@ def test_main_text_of_pages():
     assert main_text.main_text("just text") == "just text"
 
 
+LONG = "".join(f"<p>Sentence {i}, which is long enough, says something new about soil and rain.</p>" for i in range(12))
+
+
+def test_titles_and_leads_beside_the_body_belong_to_the_article():
+    page = f"<nav>Menu</nav><div class=post><h1>Title</h1><p>Lead</p><div class=body>{LONG}</div><p>End</p></div>"
+    text = main_text.main_text(f"<html><body>{page}<footer>f</footer></body></html>").split("\n\n")
+    assert text[:2] == ["Title", "Lead"] and text[-1] == "End" and len(text) == 15
+
+
 # -- language model ------------------------------------------------------------------
 
 
