@@ -5,7 +5,8 @@ share few paths and are long and punctuated; menus and notices have paths of the
 are not. So text length and punctuation are averaged per path, smoothed along the page,
 fused into one ratio, and held against the page's own spread. The smallest element that
 holds nearly all chosen blocks is the article, and its blocks are the main text, with titles
-and paragraphs that stand beside it. Elements that say by tag, role, class or id that they are something else never take part.
+and paragraphs that stand beside it. Elements that say by tag, role, class or id that they are
+something else take no part, unless the page's text is in them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 HELD = 0.9
 #: Blocks of which more is link text are taken for menus.
 MAX_LINKED = 0.6
+#: A word of ``NOISE`` means nothing on a page where elements named so hold more of the text.
+MOST = 0.8
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|$)""",
@@ -87,20 +90,64 @@ class Block:
 
 
 def _is_noise(tag: str, attributes: str, within: list[Element]) -> bool:
-    if tag in NOT_TEXT:
+    if tag in NOT_TEXT or tag == "header" and not any(e.tag in ARTICLES for e in within):
         return True
-    in_article = any(e.tag in ARTICLES for e in within)
-    if tag == "header" and not in_article:
-        return True
-    if not attributes or tag in FRAMES and not (tag == "article" and in_article):
+    if not attributes or tag in FRAMES and not _is_inner(tag, within):
         return False
-    for name, value in _NAMES.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and not NOISE.isdisjoint(_WORD.findall(value)):
-            return True
-    return False
+    return any(
+        name.lower() == "hidden" or name.lower() == "aria-hidden" and value.strip("\"'").lower() == "true"
+        for name, value in _NAMES.findall(attributes)
+    )
+
+
+def _is_inner(tag: str, within: list[Element]) -> bool:
+    """An article inside another, such as a comment."""
+    return tag == "article" and any(e.tag in ARTICLES for e in within)
+
+
+def _noise_words(attributes: str) -> set[str]:
+    """Words of ``NOISE`` in an element's class, id and role."""
+    values = (v for name, v in _NAMES.findall(attributes) if name.lower() in ("class", "id", "role"))
+    return NOISE.intersection(_WORD.findall(" ".join(values).lower()))
+
+
+def _without_named(page: list[Block], named: dict[int, set[str]], frames: set[int]) -> list[Block]:
+    """Drop blocks in elements whose names say noise, unless the page's text is in them.
+
+    Names don't count on elements around the longest article, nor where elements of one name
+    hold most of the text together, links aside. Elements of that name inside those are judged
+    anew, so a sidebar in a page "with-sidebar" is still dropped. ``frames`` are exempt.
+    """
+    held: Counter = Counter()
+    articles: Counter = Counter()
+    total = 0
+    named_around = []
+    for b in page:
+        size = len(b.text) - min(b.linked, len(b.text))
+        total += size
+        level: Counter = Counter()
+        around = []
+        for number, tag in zip(b.inside, b.path.split("/")):
+            words = named.get(number, ())
+            if tag in ARTICLES and not words:
+                articles[tag, number] += size
+            if number not in frames:
+                for word in words:
+                    around.append((number, word, level[word]))
+                    held[word, level[word]] += size
+                    level[word] += 1
+        named_around.append(around)
+    spared: set[int] = set()
+    for kind in ARTICLES:
+        longest = max((e for e in articles if e[0] == kind), key=articles.get, default=None)
+        if longest and articles[longest]:
+            inside = next(b.inside for b in page if longest[1] in b.inside)
+            spared.update(inside[: inside.index(longest[1])])
+    return [
+        b
+        for b, around in zip(page, named_around)
+        if all(number in spared or held[word, level] > MOST * total for number, word, level in around)
+    ]
 
 
 def blocks(html: str) -> list[Block]:
@@ -112,6 +159,8 @@ def blocks(html: str) -> list[Block]:
     open_: list[Element] = []
     current: Block | None = None
     links, number, at = 0, 0, 0
+    named: dict[int, set[str]] = {}
+    frames: set[int] = set()
 
     def add(text: str) -> None:
         nonlocal current
@@ -148,6 +197,10 @@ def blocks(html: str) -> list[Block]:
             open_.pop()
         number += 1
         noise = bool(open_) and open_[-1].noise or _is_noise(tag, token[3] or "", open_)
+        if token[3] and not noise and (words := _noise_words(token[3])):
+            named[number] = words
+            if tag in FRAMES and not _is_inner(tag, open_):
+                frames.add(number)
         if tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
@@ -156,7 +209,8 @@ def blocks(html: str) -> list[Block]:
     add(html[at:])
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [b for b in found if b.text]
+    found = [b for b in found if b.text]
+    return _without_named(found, named, frames) if named else found
 
 
 def _ratios(page: list[Block]) -> np.ndarray:

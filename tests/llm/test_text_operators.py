@@ -308,6 +308,20 @@ def test_titles_and_leads_beside_the_body_belong_to_the_article():
     assert text[:2] == ["Title", "Lead"] and text[-1] == "End" and len(text) == 15
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-comments", "elementor-widget"])
+def test_names_around_the_whole_text_do_not_hide_it(name):
+    beside = "<div class=sidebar><p>Other news, in short.</p></div><div class=comments><p>No, bad.</p></div>"
+    want = main_text.main_text(LONG)
+    assert want.count("Sentence") == 12
+    for body in (f"<article>{LONG}</article>", f"<div>{LONG}</div>"):
+        assert main_text.main_text(f"<body><div class='{name}'>{body}{beside}</div></body>") == want
+    widgets = LONG.replace("<p>", f"<div class='{name}'><p>").replace("</p>", "</p></div>")
+    assert main_text.main_text(f"<body>{widgets}{beside}</body>").count("Sentence") == 12
+    bare = "only words " * 50
+    advert = "<div class=ad>Buy now, pay later.</div>"
+    assert main_text.main_text(f"<body>{advert}<article><p>{bare}</article></body>") == bare.strip()
+
+
 # -- language model ------------------------------------------------------------------
 
 
