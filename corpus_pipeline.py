@@ -33,9 +33,21 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (80 % of five-word runs)."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the first document of each group of near duplicates (80 % of five-word runs).
+
+    Different texts under one doc_id are documents of their own; of equal rows one stays.
+    """
+    keyed = docs.select(*COLUMNS).withColumn("_key", F.xxhash64("doc_id", F.lit(0), "text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = (
+        groups.select(F.col("doc_id").alias("_key"), "component_id")
+        .distinct()
+        .join(keyed.select("_key", "doc_id").distinct(), "_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+        .select("first._key")
+    )
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

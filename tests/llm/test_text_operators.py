@@ -81,6 +81,14 @@ def test_near_duplicates_compare_large_groups_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    """Repeated rows leave one; a copy does not take another text under its doc_id along."""
+    other = PROSE.replace("e", "u")
+    docs = documents(spark, [None, PROSE, PROSE]).union(documents(spark, [None, PROSE, other]))
+    rows = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in rows) == [(0, ""), (1, PROSE), (2, other)]
+
+
 # -- embeddings ----------------------------------------------------------------------
 
 
