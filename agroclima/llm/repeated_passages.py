@@ -31,6 +31,8 @@ TRIGGER = 16
 #: Bytes hashed at a time, and of text whose triggers, or pieces, make one group.
 CHUNK = 1 << 18
 HASHED, PIECED = 48 << 20, 16 << 20
+#: Texts are searched together up to so many bytes; their equal pieces are folded.
+SLAB = 8 << 20
 
 _U = np.uint64
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
@@ -109,7 +111,7 @@ def _triggers(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> It
     """
     for batch in batches:
         keys = batch.column("_row").to_numpy()
-        for row, data, offsets in slabs(batch.column("text")):
+        for row, data, offsets in slabs(batch.column("text"), SLAB):
             text, *_, value = pieces(data, offsets, length)
             order = np.lexsort((text, value))
             text, value = text[order], value[order]
@@ -157,7 +159,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Ite
     for batch in batches:
         keys, ids = batch.column("_row").to_numpy(), batch.column("_order").to_numpy()
         wanted = batch.column("values")
-        for row, data, offsets in slabs(batch.column("text")):
+        for row, data, offsets in slabs(batch.column("text"), SLAB):
             text, first, last, place, value = pieces(data, offsets, length)
             lists = wanted.slice(row, len(offsets) - 1)
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -165,13 +167,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Ite
             chosen = np.isin(mix(value.view(np.uint64) + mix(text.astype(np.uint64))), pair)
             text, first, last, place, value = (x[chosen] for x in (text, first, last, place, value))
             size, head = last + length - first, place - first
-            at = first[:, None] + np.arange(widest + -widest % 8)
-            inside = np.arange(at.shape[1]) < size[:, None]
-            raw = np.where(inside, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8) if len(at) else at.astype(np.uint8)
-            content = mix(value.view(np.uint64) + (head * 256 + size).astype(np.uint64))
+            padded = np.pad(data, (0, widest + -widest % 8))
+            raw = np.lib.stride_tricks.sliding_window_view(padded, widest + -widest % 8)[first]
+            inside = np.arange(raw.shape[1]) < size[:, None]
+            raw *= inside
+            content = mix(value.view(np.uint64) + ((head << 32) + size).astype(np.uint64))
             for column in raw.view(np.uint64).T:
                 content = mix(content * _STEPS[1] + column)
-            key, doc, start = keys[row + text], ids[row + text], first - offsets[text]
+            key, doc, start = keys[row + text], ids[row + text], (first - offsets[text]).astype(np.int32)
+            head, size = head.astype(np.int16), size.astype(np.int16)
             order = np.lexsort((doc, content))
             new = np.ones(len(order), dtype=bool)
             new[1:] = content[order][1:] != content[order][:-1]
@@ -288,11 +292,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     repeated = written(
         triggers.groupBy("part").applyInArrow(_repeated, "_row long, values array<long>"), "repeated-triggers"
     )
-    texts = docs.select("_row", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("_order"), "text")
-    sent = texts.join(repeated.groupBy("_row").agg(F.flatten(F.collect_list("values")).alias("values")), "_row").mapInArrow(
+    repeated = repeated.groupBy("_row").agg(F.flatten(F.collect_list("values")).alias("values"))
+    # Both joins with the texts take the same columns, so that texts are shuffled once.
+    order = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("_order")
+    sent = docs.join(repeated, "_row").select("_row", order, "text", "values").mapInArrow(
         lambda batches: _cut_out(batches, length, pieced),
-        "part long, known boolean, rows array<long>, docs array<long>, starts array<long>, heads array<long>, "
-        "sizes array<long>, bytes binary",
+        "part long, known boolean, rows array<long>, docs array<long>, starts array<int>, heads array<short>, "
+        "sizes array<short>, bytes binary",
     )
     spans = (
         sent.groupBy("part")
