@@ -238,7 +238,7 @@ def seen_before(raw: np.ndarray, head: np.ndarray, size: np.ndarray, doc: np.nda
 
 
 def _covered(group: pa.Table, length: int) -> pa.Table:
-    """Byte spans of each document that stand in a smaller one, as start * 2**32 + end."""
+    """Byte spans of documents that stand in a smaller one, as start * 2**32 + end."""
     known = group.filter(group.column("known"))
     group = group.filter(pc.invert(group.column("known")))
     rows, doc, start, head, size = (_flat(group, c).astype(np.int64) for c in ("rows", "docs", "starts", "heads", "sizes"))
@@ -254,9 +254,7 @@ def _covered(group: pa.Table, length: int) -> pa.Table:
     rows = np.concatenate([rows[piece], _flat(known, "rows")])
     begin = np.concatenate([trigger - early, whole])
     end = np.concatenate([trigger - late + length, whole + size])
-    order = np.argsort(rows, kind="stable")
-    rows, lists = _lists(rows[order], (begin << 32 | end)[order])
-    return pa.table([pa.array(rows), *lists], ["_row", "spans"])
+    return pa.table({"_row": rows, "span": begin << 32 | end})
 
 
 def _without(text: bytes, spans: np.ndarray) -> tuple[int, int, int, bytes]:
@@ -302,9 +300,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     spans = (
         sent.groupBy("part")
-        .applyInArrow(lambda group: _covered(group, length), "_row long, spans array<long>")
+        .applyInArrow(lambda group: _covered(group, length), "_row long, span long")
         .groupBy("_row")
-        .agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+        .agg(F.collect_list("span").alias("_spans"))
     )
 
     def make(rows: pa.RecordBatch) -> list[pa.Array]:
