@@ -30,9 +30,9 @@ from agroclima.llm.words import mix, slabs
 TRIGGER = 16
 #: Bytes hashed at a time, and of text whose triggers, or pieces, make one group.
 CHUNK = 1 << 18
-HASHED, PIECED = 48 << 20, 16 << 20
+HASHED, PIECED = 32 << 20, 16 << 20
 #: Texts are searched together up to so many bytes; their equal pieces are folded.
-SLAB = 8 << 20
+SLAB = 4 << 20
 
 _U = np.uint64
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
@@ -141,9 +141,7 @@ def _repeated(group: pa.Table) -> pa.Table:
     order = order[same[1:] | same[:-1]]
     rows = np.concatenate([rows[order], _flat(known, "rows")])
     values = np.concatenate([values[order], _flat(known, "values")])
-    order = np.argsort(rows, kind="stable")
-    rows, lists = _lists(rows[order], values[order])
-    return pa.table([pa.array(rows), *lists], ["_row", "values"])
+    return pa.table({"_row": rows, "value": values})
 
 
 # -- second round: compare the pieces around those triggers ----------------------------
@@ -288,9 +286,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         "part long, known boolean, rows array<long>, values array<long>",
     )
     repeated = written(
-        triggers.groupBy("part").applyInArrow(_repeated, "_row long, values array<long>"), "repeated-triggers"
+        triggers.groupBy("part").applyInArrow(_repeated, "_row long, value long"), "repeated-triggers"
     )
-    repeated = repeated.groupBy("_row").agg(F.flatten(F.collect_list("values")).alias("values"))
+    repeated = repeated.groupBy("_row").agg(F.collect_list("value").alias("values"))
     # Both joins with the texts take the same columns, so that texts are shuffled once.
     order = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("_order")
     sent = docs.join(repeated, "_row").select("_row", order, "text", "values").mapInArrow(
