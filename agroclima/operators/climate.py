@@ -87,6 +87,24 @@ def daily_weather(readings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revisions(readings: DataFrame) -> DataFrame:
+    """Per (city, yr, mo): readings, rain total and mean temperature, then and now.
+
+    ``readings`` carry ``known_then`` and ``known_now``. A month known in one version only
+    has 0 readings and NULL values in the other.
+    """
+    versions = ("then", "now")
+
+    def known(version: str, measure: str) -> Column:
+        return F.when(F.col(f"known_{version}"), present(measure))
+
+    return readings.groupBy("city", "yr", "mo").agg(
+        *[F.count_if(F.col(f"known_{v}")).alias(f"readings_{v}") for v in versions],
+        *[F.sum(known(v, "prcp")).alias(f"prcp_{v}") for v in versions],
+        *[F.avg(known(v, "temp")).alias(f"med_temp_{v}") for v in versions],
+    )
+
+
 def measure_means(
     readings: DataFrame, measures: Sequence[str] = MEASURES, suffix: str = "_mean"
 ) -> DataFrame:

@@ -50,6 +50,40 @@ def latest_readings(obs: DataFrame) -> DataFrame:
     return rows.join(latest, [*same_hour, newest], "left_semi").distinct().drop(*_MATCH)
 
 
+def month_close(yr: str = "yr", mo: str = "mo") -> Column:
+    """The first instant (UTC) after month yr-mo; NULL for a month outside 1-12."""
+    year, month = F.col(yr) + F.when(F.col(mo) == 12, 1).otherwise(0), F.col(mo) % 12 + 1
+    first = F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.when(F.col(mo).between(1, 12), first)
+
+
+def readings_then_and_now(obs: DataFrame, closed: Column) -> DataFrame:
+    """Readings as known at the moment ``closed`` and as known today, in one pass.
+
+    ``closed`` is an instant that depends on the station-hour only, such as its month's end.
+    Adds ``known_then`` and ``known_now``: whether a row was a reading among the rows received
+    before ``closed``, and whether it is one among all rows. A reading corrected later is
+    known then, its correction now; most rows are both. Shuffles are those of
+    ``latest_readings``: each station-hour has two latest arrivals instead of one.
+    """
+    arrivals = _matchable(obs).groupBy(*_MATCH).agg(
+        F.max("received_at").alias("_now"),
+        F.max(F.when(F.col("received_at") < closed, F.col("received_at"))).alias("_then"),
+    )
+    rows = _matchable(obs).join(arrivals.hint("merge"), _MATCH)
+    known = {
+        "known_then": F.coalesce(F.col("received_at") == F.col("_then"), F.lit(False)),
+        "known_now": F.col("received_at") == F.col("_now"),
+    }
+    return (
+        rows.withColumns(known)
+        .filter(F.col("known_then") | F.col("known_now"))
+        .drop("_then", "_now")
+        .distinct()
+        .drop(*_MATCH)
+    )
+
+
 def filter_region(df: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
     """Keep rows whose city is exactly one of the region's spellings.
 

@@ -103,6 +103,32 @@ def outage_runs(hours: DataFrame) -> DataFrame:
     )
 
 
+def storms(readings: DataFrame, gap_hours: int = 6) -> DataFrame:
+    """Group each station's wet hours into storms, at most ``gap_hours`` from one to the next.
+
+    ``readings`` has ``station_id``, ``obs_time`` (whole hours) and ``prcp``. Hours with rain
+    above 0 are wet; of several readings for one hour the greatest counts, once. Returns
+    ``station_id``, ``storm_start``, ``storm_end`` (first and last wet hour), ``wet_hours``,
+    ``rain_mm`` and ``peak_mm``. Sessions grow along the sorted hours of a station, one row
+    at a time, so storms cross any calendar edge and nothing is buffered.
+    """
+    wet = readings.filter(is_present("prcp") & (F.col("prcp") > 0) & F.col("obs_time").isNotNull())
+    hours = wet.groupBy("station_id", "obs_time").agg(F.max("prcp").alias("_mm"))
+    # A session ends half an hour after the gap, so that a gap of exactly its length joins.
+    session = F.session_window("obs_time", f"{gap_hours * 60 + 30} minutes")
+    return (
+        hours.groupBy("station_id", session)
+        .agg(
+            F.min("obs_time").alias("storm_start"),
+            F.max("obs_time").alias("storm_end"),
+            F.count(F.lit(1)).alias("wet_hours"),
+            F.sum("_mm").alias("rain_mm"),
+            F.max("_mm").alias("peak_mm"),
+        )
+        .drop("session_window")
+    )
+
+
 def fill_short_gaps(
     readings: DataFrame, value: str = "temp", max_gap_hours: int = 3
 ) -> DataFrame:

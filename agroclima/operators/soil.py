@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agroclima.config import NUTRIENTS, SOIL_MEASURES, STUDY_FACTORS, StockFactors
-from agroclima.functions.numbers import parse_lab_number
+from agroclima.functions.numbers import is_present, parse_lab_number
 
 
 def parse_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -90,6 +90,17 @@ def exchange_indices(samples: DataFrame) -> DataFrame:
     )
 
 
+def lime_need(samples: DataFrame, target: float = 50.0) -> DataFrame:
+    """Add ``lime_t_ha``: full-strength lime that lifts base saturation to ``target`` percent.
+
+    ``CTC_total * (target - V) / 1000``, and 0 for a sample above the target. NULL when either
+    index is NULL or NaN.
+    """
+    short = F.greatest(F.lit(target) - F.col("V"), F.lit(0.0))
+    known = is_present("CTC_total") & is_present("V")
+    return samples.withColumn("lime_t_ha", F.when(known, F.col("CTC_total") * short / F.lit(1000.0)))
+
+
 def mmolc_to_cmolc(df: DataFrame, cols: Sequence[str], per: float = 10.0) -> DataFrame:
     """mmolc/dm3 -> cmolc/dm3: ``x / 10``."""
     return df.withColumns({c: F.col(c) / F.lit(per) for c in cols})

@@ -8,9 +8,11 @@ unpivoted once; the only large shuffle is hour -> day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclima.config import CROP_STAGES, GDD_BASE_C, MONTH_COLUMNS, Et0Formula
@@ -130,6 +132,40 @@ def stage_deficit(days: DataFrame, stages: Sequence[tuple[str, float]] = CROP_ST
     ).drop("_daily")
 
 
+def crop_cycle_plan(balance: DataFrame, stages: Sequence[tuple[str, float]] = CROP_STAGES) -> DataFrame:
+    """Demand, rain and irrigation over a whole crop cycle, for each month as planting month.
+
+    ``balance`` has one row per (city, yr, mo) with ``rain_mm`` and ``et0_mm``. A stage such as
+    ``1_6`` covers those calendar months from planting on, and demands its coefficient times
+    ET0. Months without a row or without rain data don't count and shift nothing. Returns
+    ``months`` (how many count) and, over these, ``demand_mm``, ``rain_mm`` and
+    ``irrigation_mm``: each month's demand beyond its rain. All are NULL when none counts.
+
+    Each stage is a sum over a range of month numbers. A city's window holds one row per
+    month of record, however many readings it has.
+    """
+    spans = [(int(first) - 1, int(last) - 1, k) for (first, last), k in ((name.split("_"), k) for name, k in stages)]
+    cycle = Window.partitionBy("city").orderBy("_month")
+    counted = F.col("rain_mm").isNotNull()
+    months = balance.filter(F.col("mo").between(1, 12)).withColumn("_month", F.col("yr") * 12 + F.col("mo"))
+
+    def over_stages(monthly: Callable[[float], Column]) -> Column:
+        sums = [F.sum(F.when(counted, monthly(k))).over(cycle.rangeBetween(a, b)) for a, b, k in spans]
+        return reduce(add, [F.coalesce(s, F.lit(0.0)) for s in sums])
+
+    whole = cycle.rangeBetween(min(a for a, _, _ in spans), max(b for _, b, _ in spans))
+    planned = months.select(
+        "city",
+        "yr",
+        "mo",
+        F.count("rain_mm").over(whole).cast("int").alias("months"),
+        over_stages(lambda k: F.col("et0_mm") * k).alias("demand_mm"),
+        F.sum("rain_mm").over(whole).alias("rain_mm"),
+        over_stages(lambda k: F.greatest(F.col("et0_mm") * k - F.col("rain_mm"), F.lit(0.0))).alias("irrigation_mm"),
+    )
+    return planned.withColumns({c: F.when(F.col("months") > 0, F.col(c)) for c in ("demand_mm", "irrigation_mm")})
+
+
 def et0_climatology(monthly: DataFrame) -> DataFrame:
     """Per (city, calendar month) across years: count, mean, least and greatest ET0_MES."""
     return monthly.groupBy("city", "mo").agg(

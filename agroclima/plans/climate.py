@@ -18,6 +18,9 @@ from agroclima.operators.readings import (
     filter_day_part,
     filter_region,
     latest_readings,
+    month_close,
+    readings_then_and_now,
+    recode_cities,
     recode_city,
     region_readings,
 )
@@ -138,6 +141,33 @@ MONTHLY_CLIMATE_SQL = (
 )
 
 
+def bulletin_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rain and temperature as known when the month closed, against today's values,
+    to see which published figures late and corrected readings changed."""
+    obs = read_weather(spark, data_dir).filter(F.col("mo").between(1, 12))
+    readings = readings_then_and_now(obs, month_close())
+    return C.monthly_revisions(recode_cities(filter_region(readings)))
+
+
+_CLOSED_SQL = "make_timestamp(yr + mo // 12, mo % 12 + 1, 1, 0, 0, 0)"
+
+
+def _known_sql(version: str, where: str) -> str:
+    return f"""
+{version}_rows AS (SELECT DISTINCT * FROM weather_obs WHERE mo BETWEEN 1 AND 12 AND {where}),
+{version}_latest AS (SELECT * FROM {version}_rows QUALIFY received_at =
+  max(received_at) OVER (PARTITION BY station_id, yr, mo, da, hr)),
+{version}_months AS (SELECT {RECODE_CASE} AS city, yr, mo, count(*) AS n, sum({nn('prcp')}) AS prcp,
+  avg({nn('temp')}) AS temp FROM {version}_latest WHERE city IN ({REGION_LIST}) GROUP BY ALL)"""
+
+
+BULLETIN_REVISIONS_SQL = f"""
+WITH {_known_sql('now', 'true')}, {_known_sql('past', f'received_at < {_CLOSED_SQL}')}
+SELECT city, yr, mo, coalesce(p.n, 0) AS readings_then, coalesce(n.n, 0) AS readings_now,
+  p.prcp AS prcp_then, n.prcp AS prcp_now, p.temp AS med_temp_then, n.temp AS med_temp_now
+FROM now_months n FULL JOIN past_months p USING (city, yr, mo)"""
+
+
 def annual_climate_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual climate per station over all readings (every city, NULL included)."""
     readings = latest_readings(read_weather(spark, data_dir))

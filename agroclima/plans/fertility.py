@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclima.config import FERTILITY_CLASSES, NUTRIENT_BANDS, NUTRIENTS
+from agroclima.functions.numbers import present
 from agroclima.operators import fertility as G
 from agroclima.operators.classifier import fit_fertility_classifier
 from agroclima.operators import soil as S
-from agroclima.plans.soil import parse_sql
+from agroclima.plans.soil import SOIL_INGEST_CTE, parse_sql, soil_samples
+from agroclima.plans.sql_fragments import nn
 from agroclima.session import scratch_path
 from agroclima.sources.published import publish_delimited
 from agroclima.sources.tables import read_nutrients
@@ -136,6 +138,60 @@ FARM_FERTILITY_SUMMARY_SQL = (
 )
 
 
+def farm_advice_sheet(spark: SparkSession, data_dir: str, target_saturation: float = 50.0) -> DataFrame:
+    """One sheet per farm: lime need and nutrient stocks of the topsoil, usual fertility class.
+
+    Farms known to one laboratory only are kept. Of equally common classes the poorest counts.
+    """
+    soil = S.lime_need(S.exchange_indices(soil_samples(spark, data_dir)), target_saturation)
+    topsoil = F.col("depth_cm") == 0
+    soil_farms = S.nutrient_stocks(soil).groupBy("farm_code").agg(
+        F.count_if(topsoil).alias("soil_samples"),
+        F.avg(F.when(topsoil, F.col("lime_t_ha"))).alias("lime_t_ha"),
+        *[F.avg(F.when(topsoil, present(c))).alias(f"{c}_kg_ha") for c in ("k", "ca", "mg")],
+    )
+    graded = graded_samples(spark, data_dir)
+    labels = [label for _, label in FERTILITY_CLASSES]
+    common = F.greatest(
+        *[
+            F.struct(F.count_if(F.col("class") == label).alias("n"), F.lit(-i).alias("rank"), F.lit(label).alias("class"))
+            for i, label in enumerate(labels)
+        ]
+    )
+    graded_farms = graded.groupBy("farm_code").agg(
+        F.count(F.lit(1)).alias("nutrient_samples"), common.getField("class").alias("usual_class")
+    )
+    return soil_farms.join(graded_farms, "farm_code", "full").select(
+        "farm_code",
+        F.coalesce("soil_samples", F.lit(0)).alias("soil_samples"),
+        "lime_t_ha",
+        "k_kg_ha",
+        "ca_kg_ha",
+        "mg_kg_ha",
+        F.coalesce("nutrient_samples", F.lit(0)).alias("nutrient_samples"),
+        "usual_class",
+    )
+
+
+FARM_ADVICE_SHEET_SQL = f"""
+WITH {SOIL_INGEST_CTE}, {_SCORES_CTE},
+top AS (SELECT farm_code, k, ca, mg, ca + mg + k + h_al AS cec,
+          100.0 * ((k + ca + mg) / NULLIF(ca + mg + k + h_al, 0)) AS v FROM soil WHERE depth_cm = 0),
+lime AS (SELECT *, CASE WHEN isnan(cec) OR isnan(v) THEN NULL WHEN v > 50 THEN 0.0
+           ELSE cec * (50 - v) / 1000 END AS lime FROM top),
+soils AS (SELECT farm_code, count(*) AS n, avg(lime) AS lime, avg({nn('k / 10 * 391.0 * 2')}) AS k,
+            avg({nn('ca / 10 * 200.4 * 2')}) AS ca, avg({nn('mg / 10 * 230.0 * 2')}) AS mg
+          FROM lime GROUP BY farm_code),
+votes AS (SELECT farm_code, class, count(*) AS n,
+            list_position(['Pessimo', 'Ruim', 'Bom', 'Ideal'], class) AS place FROM classed GROUP BY ALL),
+usual AS (SELECT farm_code, CAST(sum(n) AS BIGINT) AS n, first(class ORDER BY n DESC, place) AS class
+          FROM votes GROUP BY farm_code),
+farms AS (SELECT farm_code FROM soil_lab UNION SELECT farm_code FROM nutrient_lab)
+SELECT farm_code, coalesce(s.n, 0) AS soil_samples, s.lime AS lime_t_ha, s.k AS k_kg_ha, s.ca AS ca_kg_ha,
+  s.mg AS mg_kg_ha, coalesce(u.n, 0) AS nutrient_samples, u.class AS usual_class
+FROM farms LEFT JOIN soils s USING (farm_code) LEFT JOIN usual u USING (farm_code)"""
+
+
 def fertility_classifier(
     spark: SparkSession, data_dir: str, seed: int = 7, out_dir: str | None = None
 ) -> DataFrame:

@@ -140,6 +140,29 @@ SELECT city, yr, mo, count(*) AS days, CAST(sum(prcp_dia) AS DOUBLE) AS rain_mm,
 FROM days_et0 GROUP BY city, yr, mo"""
 
 
+def crop_cycle_water_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water demand, rain and irrigation need of a whole crop cycle per planting month."""
+    return W.crop_cycle_plan(monthly_water_balance(spark, data_dir))
+
+
+_PERIODS_SQL = " UNION ALL ".join(
+    f"SELECT unnest(range({int(name.split('_')[0])}, {int(name.split('_')[1]) + 1})) AS period, CAST({k} AS DOUBLE) AS k"
+    for name, k in CROP_STAGES
+)
+
+CROP_CYCLE_WATER_PLAN_SQL = f"""
+WITH {_et0_cte('0.0')},
+balance AS (SELECT city, yr, mo, yr * 12 + mo AS m, sum(prcp_dia) AS rain, sum(ET0) AS et0
+            FROM days_et0 WHERE mo BETWEEN 1 AND 12 GROUP BY city, yr, mo),
+periods AS ({_PERIODS_SQL}),
+cycle AS (SELECT p.city, p.yr, p.mo, b.rain, b.et0 * k AS demand
+          FROM balance p CROSS JOIN periods
+          LEFT JOIN balance b ON b.city = p.city AND b.m = p.m + period - 1 AND b.rain IS NOT NULL)
+SELECT city, yr, mo, CAST(count(rain) AS INTEGER) AS months, sum(demand) AS demand_mm,
+  sum(rain) AS rain_mm, sum(greatest(demand - rain, 0.0)) FILTER (WHERE rain IS NOT NULL) AS irrigation_mm
+FROM cycle GROUP BY city, yr, mo"""
+
+
 def stage_water_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rain minus each crop stage's water demand per region city."""
     return W.stage_deficit(daily_et0_table(spark, data_dir))

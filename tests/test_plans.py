@@ -56,6 +56,17 @@ def test_water_demand_broadcasts_lookup(spark, sf001):
     assert t.count("SortMergeJoin") == 1 and "SortMergeJoin LeftSemi" in t
 
 
+def test_revisions_clean_the_feed_once(spark, sf001):
+    """Both versions come from one join of the feed with its arrivals."""
+    df = climate.bulletin_revisions(spark, sf001)
+    assert tree(df).count("SortMergeJoin") == 1 and exchanges(df) == 3
+
+
+def test_stations_are_compared_by_cells(spark, sf001):
+    t = tree(ingest.neighbour_station_check(spark, sf001))
+    assert "NestedLoopJoin" not in t and "CartesianProduct" not in t
+
+
 def test_soil_queries_shuffle_only_to_deduplicate(spark, sf001):
     assert exchanges(soil.soil_chemistry_table(spark, sf001)) == 1
     assert exchanges(fertility.fertility_class_table(spark, sf001)) == 1
@@ -77,7 +88,9 @@ QUERIES = [
     (reports, "top_rain_days"), (reports, "longest_dry_spell"), (reports, "city_climate_report"),
     (reports, "approx_distinct_station_days"), (ingest, "station_coverage"),
     (ingest, "temperature_gap_fill"), (ingest, "outage_runs"), (soil, "soil_numeric_summary"),
-    (fertility, "farm_fertility_summary"),
+    (ingest, "neighbour_station_check"), (ingest, "storm_events"),
+    (climate, "bulletin_revisions"), (water, "crop_cycle_water_plan"),
+    (fertility, "farm_fertility_summary"), (fertility, "farm_advice_sheet"),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (climate, "climate_tables_one_pass", ["day_part", "yr", "city"]),
     (climate, "daily_weather", ["city", "yr", "mo", "da"]),
     (climate, "monthly_climate", ["city", "yr", "mo"]),
+    (climate, "bulletin_revisions", ["city", "yr", "mo"]),
     (climate, "annual_climate_by_station", ["yr", "station_id"]),
     (climate, "registry_city_climate", ["yr", "city"]),
     (climate, "complete_observations", None),
@@ -32,6 +33,7 @@ CASES = [
     (water, "water_demand", ["city", "yr", "mo"]),
     (water, "water_demand_skip_missing", ["city", "yr", "mo"]),
     (water, "monthly_water_balance", ["city", "yr", "mo"]),
+    (water, "crop_cycle_water_plan", ["city", "yr", "mo"]),
     (water, "stage_water_deficit", ["city", "yr", "mo"]),
     (water, "et0_climatology", ["city", "mo"]),
     (water, "growing_degree_days", ["city", "yr", "mo"]),
@@ -52,6 +54,7 @@ CASES = [
     (fertility, "nutrient_scores", ["sample_id"]),
     (fertility, "fertility_class_counts", ["class"]),
     (fertility, "farm_fertility_summary", ["farm_code"]),
+    (fertility, "farm_advice_sheet", ["farm_code"]),
     (reports, "city_climate_report", ["city"]),
     (reports, "warmest_coldest_years", ["city"]),
     (reports, "annual_temperature_anomaly", ["city", "yr"]),
@@ -67,6 +70,8 @@ CASES = [
     (ingest, "station_coverage", ["station_id", "yr"]),
     (ingest, "station_month_coverage", ["station_id", "yr", "mo"]),
     (ingest, "outage_runs", ["station_id", "run_start"]),
+    (ingest, "storm_events", ["station_id", "storm_start"]),
+    (ingest, "neighbour_station_check", ["station_id", "yr", "mo", "da"]),
     (ingest, "temperature_gap_fill", None),
     (ingest, "duplicate_observations", ["station_id", "yr", "mo", "da", "hr"]),
     (ingest, "late_arrivals", ["station_id", "yr"]),
@@ -80,6 +85,8 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "soil_fertility_class", "weather_ingest", "weather_quarantine", "station_coverage",
     "temperature_gap_fill", "duplicate_observations", "city_name_variants", "row_audit",
     "longest_dry_spell", "top_rain_days", "growing_degree_days", "station_month_coverage",
+    "bulletin_revisions", "crop_cycle_water_plan", "farm_advice_sheet", "storm_events",
+    "neighbour_station_check",
 }]
 
 
