@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,12 +84,17 @@ def readings_then_and_now(obs: DataFrame, closed: Column) -> DataFrame:
     )
 
 
+def in_region(region: Region = DEFAULT_REGION) -> Column:
+    """Whether ``city`` is exactly one of the region's spellings; NULL without a city."""
+    return F.col("city").isin(list(region.cities))
+
+
 def filter_region(df: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
     """Keep rows whose city is exactly one of the region's spellings.
 
     Case, accents, blanks and Unicode form all matter; NULL never matches.
     """
-    return df.filter(F.col("city").isin(list(region.cities)))
+    return df.filter(in_region(region))
 
 
 def recode_city(c: str | Column = "city", region: Region = DEFAULT_REGION) -> Column:
@@ -112,13 +117,14 @@ def region_readings(obs: DataFrame, region: Region = DEFAULT_REGION) -> DataFram
     return recode_cities(filter_region(latest_readings(obs), region), region)
 
 
+def measures_present(measures: Sequence[str] = MEASURES) -> Column:
+    """Whether all measures are non-NULL. NaN and zero count as present."""
+    return reduce(and_, [F.col(m).isNotNull() for m in measures])
+
+
 def complete_cases(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Rows whose measures are all non-NULL. NaN and zero count as present."""
-    cond = None
-    for m in measures:
-        c = F.col(m).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.filter(cond)
+    return df.filter(measures_present(measures))
 
 
 def day_part(hr: str | Column = "hr", noon: int = NOON) -> Column:

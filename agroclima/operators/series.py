@@ -52,21 +52,21 @@ def longest_dry_spell(daily: DataFrame) -> DataFrame:
     day = F.try_make_timestamp_ntz(
         F.col("yr"), F.col("mo"), F.col("da"), F.lit(0), F.lit(0), F.lit(0)
     ).cast("date")
-    dry = daily.filter(F.col("prcp_dia") == 0.0).withColumn("_day", F.unix_date(day)).filter(
-        F.col("_day").isNotNull()
-    ).select("city", "yr", "_day").distinct()
-    runs = runs_of_consecutive(dry, ["city", "yr"], "_day")
-    best = runs.groupBy("city", "yr").agg(
-        F.max(F.struct(F.col("length"), (-F.col("run_first")).alias("neg_first"))).alias("b")
-    ).select(
-        "city", "yr", F.col("b.length").alias("longest_days"),
-        F.date_from_unix_date(-F.col("b.neg_first")).alias("spell_start"),
+    days = daily.select(
+        "city", "yr", F.unix_date(day).alias("_day"), F.coalesce(F.col("prcp_dia") == 0.0, F.lit(False)).alias("_dry")
     )
-    years = daily.select("city", "yr").distinct()
-    return years.join(best, ["city", "yr"], "left").select(
-        "city", "yr",
-        F.coalesce(F.col("longest_days"), F.lit(0)).cast("int").alias("longest_days"),
-        "spell_start",
+    # Days that are not dry stay, so that every year has a row; they make no run.
+    run = Window.partitionBy("city", "yr", "_dry").orderBy("_day")
+    dry = F.col("_dry") & F.col("_day").isNotNull()
+    runs = days.withColumn("_first", F.when(dry, F.col("_day") - F.row_number().over(run))).groupBy(
+        "city", "yr", "_first"
+    ).agg(F.count("_first").cast("int").alias("length"), F.min(F.when(dry, F.col("_day"))).alias("first"))
+    best = F.max(F.struct("length", (-F.col("first")).alias("first")))
+    return runs.groupBy("city", "yr").agg(best.alias("_best")).select(
+        "city",
+        "yr",
+        F.col("_best.length").alias("longest_days"),
+        F.date_from_unix_date(-F.col("_best.first")).alias("spell_start"),
     )
 
 
@@ -144,17 +144,19 @@ def fill_short_gaps(
     t = F.unix_seconds("obs_time")
     base = readings.select(
         "station_id", "obs_time", F.col(value).alias("_v"), t.alias("_t"),
-        F.floor(t / F.lit(BUCKET_SECONDS)).alias("_part"), F.lit(True).alias("_own"),
+        F.floor(t / F.lit(BUCKET_SECONDS)).alias("_part"),
     )
-    good = base.filter(is_present("_v"))
-    bucket_start = F.col("_part") * F.lit(BUCKET_SECONDS)
-    halo_next = good.filter(F.col("_t") >= bucket_start + BUCKET_SECONDS - span).withColumns(
-        {"_part": F.col("_part") + 1, "_own": F.lit(False)}
+    into_bucket = F.pmod(F.col("_t"), F.lit(BUCKET_SECONDS))
+    good = is_present("_v")
+    beside = F.array(
+        F.lit(0),
+        F.when(good & (into_bucket >= BUCKET_SECONDS - span), 1),
+        F.when(good & (into_bucket < span), -1),
     )
-    halo_prev = good.filter(F.col("_t") < bucket_start + span).withColumns(
-        {"_part": F.col("_part") - 1, "_own": F.lit(False)}
+    rows = (
+        base.withColumn("_shift", F.explode(F.array_compact(beside)))
+        .withColumns({"_part": F.col("_part") + F.col("_shift"), "_own": F.col("_shift") == 0})
     )
-    rows = base.unionByName(halo_next).unionByName(halo_prev)
 
     pair = F.when(is_present("_v"), F.struct(F.col("_t").alias("t"), F.col("_v").alias("v")))
     w = Window.partitionBy("station_id", "_part").orderBy("_t")

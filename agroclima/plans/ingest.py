@@ -10,7 +10,7 @@ from agroclima.functions.calendar import hours_in_month, hours_in_year
 from agroclima.operators import neighbours as N
 from agroclima.operators import quality as Q
 from agroclima.operators import series as T
-from agroclima.operators.readings import complete_cases, latest_readings, region_readings
+from agroclima.operators.readings import in_region, latest_readings, measures_present
 from agroclima.operators.summaries import row_counts
 from agroclima.plans.sql_fragments import (
     ALL_MEASURES_PRESENT,
@@ -313,21 +313,19 @@ GROUP BY w.city, s.city"""
 def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the climate job, as one row.
 
-    The readings are de-duplicated once; region and complete-case counts are
-    conditional counts over the same aggregate. The one-row counts are combined by a
-    pivot rather than a join.
+    The feed is cleaned once: region and complete rows are conditional counts over the
+    readings. Stored rows are counted from the files' own statistics.
     """
-    raw = read_weather(spark, data_dir)
-    region = region_readings(raw)
-    return row_counts(
-        {
-            "raw_rows": raw,
-            "lookup_rows": read_radiation(spark, data_dir),
-            "readings": latest_readings(raw),
-            "region_rows": region,
-            "complete_region_rows": complete_cases(region),
-        }
+    raw, lookup = read_weather(spark, data_dir), read_radiation(spark, data_dir)
+    region, complete = in_region(), measures_present()
+    readings = latest_readings(raw).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(region).alias("region_rows"),
+        F.count_if(region & complete).alias("complete_region_rows"),
     )
+    # Three tables of one row each.
+    stored = row_counts({"raw_rows": raw, "lookup_rows": lookup})
+    return stored.join(readings, F.lit(True))
 
 
 ROW_AUDIT_SQL = f"""

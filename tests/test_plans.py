@@ -62,6 +62,13 @@ def test_revisions_clean_the_feed_once(spark, sf001):
     assert tree(df).count("SortMergeJoin") == 1 and exchanges(df) == 3
 
 
+@pytest.mark.parametrize("module,name", [
+    (ingest, "row_audit"), (ingest, "temperature_gap_fill"), (reports, "longest_dry_spell"),
+])
+def test_feed_is_cleaned_once(spark, sf001, module, name):
+    assert tree(getattr(module, name)(spark, sf001)).count("LeftSemi") == 1
+
+
 def test_stations_are_compared_by_cells(spark, sf001):
     t = tree(ingest.neighbour_station_check(spark, sf001))
     assert "NestedLoopJoin" not in t and "CartesianProduct" not in t
