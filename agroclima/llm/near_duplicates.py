@@ -67,16 +67,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")),
         "sets",
     )
-    copies = (
-        sketched.where("n_shingles > 0")
+    # Components are sought among sets; copies take that of the document which stands for them.
+    members = written(
+        sketched.where("n_shingles > 0 and doc_id is not null")
         .join(sets.select("set_key", "rep"), "set_key")
-        .where("doc_id != rep")
-        .select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
+        .select("doc_id", "rep")
+        .distinct(),
+        "members",
     )
+    # Different texts under one doc_id hang together.
+    several = members.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a != b")
+    together = members.join(several.select("doc_id"), "doc_id")
     links = _links(docs, _groups(sets), percent, words)
-    component = connected_components(links.union(copies), "a", "b")
+    component = connected_components(links.union(together), "a", "b")
+    named = (
+        members.join(component, F.col("rep") == F.col("node"), "left")
+        .groupBy("doc_id")
+        .agg(F.min(F.coalesce("component", "rep")).alias("component"))
+    )
     return (
-        sketched.join(component, F.col("doc_id") == F.col("node"), "left")
+        sketched.join(named, "doc_id", "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select(
             "doc_id",
@@ -147,7 +157,9 @@ def _links(docs: DataFrame, groups: DataFrame, percent: int, words: int) -> Data
         .where("blocks = 1 or own != other")
         .select("leader", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    members = docs.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+    # Grouped documents grow with the corpus: no broadcast, however few there are.
+    grouped = groups.select(F.col("doc").alias("doc_id")).distinct().hint("merge")
+    members = docs.join(grouped, "doc_id")
     full = members.mapInArrow(lambda batches: _full_sets(batches, words), "doc long, shingles binary")
     return (
         dealt.join(full, "doc")

@@ -255,7 +255,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return (
         measured(docs)
         .withColumn("_row", _row_key())
-        .join(common_lines(docs), "_row", "left")
+        # These rows grow with the corpus: no broadcast, however few there are.
+        .join(common_lines(docs).hint("merge"), "_row", "left")
         .withColumn("n_common_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
         .withColumn("clean_text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(clean))
         .withColumn(

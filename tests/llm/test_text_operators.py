@@ -74,6 +74,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_texts_under_one_doc_id_hang_together(spark):
+    """Document 3 has three texts, one without words; its copies are documents 1, 2 and 5."""
+    other, third = PROSE.replace("e", "u"), PROSE.replace("e", "o")
+    rows = [(5, PROSE), (3, PROSE), (2, other), (3, other), (3, third), (3, ""), (1, third), (7, PROSE + " x y z a b")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1), *[(3, 1)] * 4, (5, 1), (7, 7)]
+
+
 def test_near_duplicates_compare_large_groups_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20)
     texts = [f"{PROSE} {PROSE} thirteen fourteen fifteen end{i}" for i in range(20)]
@@ -244,17 +252,29 @@ def test_sources_reach_their_targets(spark):
 
 
 def test_tokens_keep_the_training_order(spark, coder, tmp_path):
-    """Files that grow in size are read last first; the order of rows is restored."""
+    """Files that grow in size are read last first; ``place`` tells the order of their rows."""
     texts = [f"number {i} " + "word " * (i // 10) ** 2 for i in range(60)]
     docs = documents(spark, texts).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
     docs.write.parquet(f"{tmp_path}/mixed")
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
-    rows = encoded.collect()
+    rows = sorted(encoded.collect(), key=lambda r: r.place)
     assert [r.doc_id for r in rows] == list(range(60))
-    assert [r.place for r in rows] == sorted({r.place for r in rows})
+    assert len({r.place for r in rows}) == 60
     assert corpus_pipeline.encode(spark, documents(spark, texts), "").count() == 60
 
 
+def test_the_whole_pipeline(spark, coder, tiny):
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    rows = corpus_pipeline.run(spark, tiny).collect()
+    assert 0.3 * len(docs) < len({r.doc_id for r in rows}) < len(docs)
+    assert len({r.place for r in rows}) == len(rows)
+    texts = {r.doc_id: r.text for r in rows}
+    # Each document has one text, of which no line is new, and texts that stay are different.
+    assert len(set(texts.values())) == len(texts)
+    assert all(set(text.split("\n")) <= set(docs[i].text.split("\n")) for i, text in texts.items())
+    assert all(r.token_ids == coder.encode(r.text) and len(r.token_ids) == 4 * r.n_tokens for r in rows)
+
+
 # -- licences, chat, pages -----------------------------------------------------------
 
 
