@@ -46,6 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         .groupBy("component_id")
         .agg(F.min(F.struct("doc_id", "_key")).alias("first"))
         .select("first._key")
+        # As many rows as documents stay: no broadcast.
+        .hint("merge")
     )
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*COLUMNS)
 
@@ -55,27 +57,24 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.in_training_order(mixing.mix_sources(docs)).select(*COLUMNS)
 
 
-def in_stored_order(docs: DataFrame) -> DataFrame:
-    """Sort rows of a table as they were written; ``place`` grows along that order.
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add ``place``, which grows along the rows of a table as they were written.
 
-    Spark reads a table's files in any order, largest first. Rows that come from no files
-    keep the order they have.
+    Spark reads a table's files in any order, but each row knows its file's number and where
+    it stands in it. Rows that come from no files keep the order they have.
     """
     try:
-        stored = docs.withColumns({"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+        stored = docs.withColumns({"_file": F.col("_metadata.file_name"), "_at": F.col("_metadata.row_index")})
     except AnalysisException:
         return docs.withColumn("place", F.monotonically_increasing_id())
-    part = F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).try_cast("long")
-    return (
-        stored.orderBy(part, "_file", "_at")
-        .withColumn("place", F.monotonically_increasing_id())
-        .drop("_file", "_at")
-    )
+    # Spark names files part-<task>-<id>-c<file of the task>: at most 2**20 tasks of 2**10 files.
+    task, file = (F.coalesce(F.regexp_extract("_file", p, 1).try_cast("long"), F.lit(0)) for p in (r"part-(\d+)", r"-c(\d+)[.]"))
+    return stored.withColumn("place", (task * 2**10 + file) * 2**33 + F.col("_at")).drop("_file", "_at")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text as packed token ids, in training order, which ``place`` keeps."""
-    return bpe.encode_documents(in_stored_order(docs).select(*COLUMNS, "place")).withColumn(
+    """Encode every text as packed token ids; ``place`` keeps the training order."""
+    return bpe.encode_documents(with_place(docs).select(*COLUMNS, "place")).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
     )
 
