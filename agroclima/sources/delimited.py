@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 from agroclima.functions.numbers import parse_lab_number, strip_blanks
 
 
-#: Cells keep their blanks, quotes, line breaks and microseconds. A quoted line break means
-#: that a file is read by one task, so large exports should come as folders of many files.
+#: Cells keep their blanks, quotes, line breaks and microseconds. Because cells may hold line
+#: breaks, Spark's own reader gives each file to one task; ``read_records`` shares large ones.
 FORMAT = {
     "header": True,
     "escape": '"',
@@ -39,13 +42,109 @@ def read_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return spark.read.options(**FORMAT).csv(path, sep=sep, inferSchema=True, nullValue="NA")
 
 
+def read_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Read header CSV with every column as text, each file by as many tasks as it has blocks.
+
+    Gives the cells that ``read_delimited`` gives. A line break belongs to a cell if the
+    quotes before it in the file are odd in number. A first pass counts the quotes of each
+    block, so that tasks know whether their block starts inside a cell; records that cross
+    into the next block are put together afterwards. Lines end in a line feed, or carriage
+    return and line feed.
+    """
+    names = spark.read.options(**FORMAT).csv(path, sep=sep).columns
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (quotes % 2).cast("int").alias("odd"),
+        "value",
+    )
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"))
+        .select("file", "block", (F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2).cast("int").alias("inside"))
+    )
+    # One short row per block of 128 MB: 40 MB for 100 TB. Lines must stay in order.
+    records = lines.join(F.broadcast(blocks), ["file", "block"]).mapInArrow(
+        _whole_records, "file string, block long, part int, record string"
+    )
+    begun = Window.partitionBy("file").orderBy("block", "part")
+    pieces = (
+        records.where("part > 0")
+        .withColumn("_begun", F.sum(F.when(F.col("part") == OPENED, 1).otherwise(0)).over(begun))
+        .groupBy("file", "_begun")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "part", "record"))).alias("pieces"))
+        .select(F.array_join("pieces.record", "\n").alias("record"))
+    )
+    whole = records.where("part = 0").select("record").unionByName(pieces)
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    options = {k: str(v) for k, v in READ_FORMAT.items()} | {"sep": sep}
+    cells = F.from_csv(F.regexp_replace("record", "\r$", ""), schema, options)
+    return whole.where(~F.col("record").isin("", "\r")).select(cells.alias("cells")).select("cells.*").toDF(*names)
+
+
+#: Pieces of records that cross into another block: the end of one, and the start of one.
+CONTINUED, OPENED = 1, 2
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record of a block; the first record of a file is its header.
+
+    What belongs to a record of an earlier block, and the record that the block leaves
+    unfinished, are marked as pieces (``part``).
+    """
+
+    def made(at: tuple[str, int], parts: list[int], records: pa.Array) -> pa.RecordBatch:
+        n = len(records)
+        columns = [pa.array([at[0]] * n), pa.array([at[1]] * n, pa.int64()), pa.array(parts, pa.int32()), records]
+        return pa.RecordBatch.from_arrays(columns, ["file", "block", "part", "record"])
+
+    at, left, inside, first, header = None, [], False, False, False
+
+    def unfinished() -> Iterator[pa.RecordBatch]:
+        if left and not header:
+            yield made(at, [CONTINUED if first else OPENED if inside else 0], pa.array(["\n".join(left)]))
+
+    for batch in batches:
+        places = list(zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()))
+        cuts = [0, *(i for i in range(1, len(places)) if places[i] != places[i - 1]), len(places)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            part = batch.slice(a, b - a)
+            if places[a] != at:
+                yield from unfinished()
+                at, left = places[a], []
+                inside = first = bool(part.column("inside")[0].as_py())
+                header = at[1] == 0
+            odd = part.column("odd").to_numpy()
+            after = (np.cumsum(odd) + inside) % 2
+            ends = np.flatnonzero(after == 0) + 1
+            values = part.column("value")
+            inside = bool(after[-1])
+            if not len(ends):
+                left += values.to_pylist()
+                continue
+            # The first record goes on from earlier lines; the others lie in this batch.
+            head = "\n".join([*left, *values.slice(0, ends[0]).to_pylist()])
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+            records = pa.concat_arrays([pa.array([head]), pc.binary_join(lists, "\n")])
+            parts = [CONTINUED if first else 0] + [0] * (len(records) - 1)
+            yield made(at, parts[header:], records.slice(int(header)))
+            left, first, header = values.slice(ends[-1]).to_pylist(), False, False
+    yield from unfinished()
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
     """Read header CSV as the columns of ``schema``, found by name in any order and case.
 
+    Large files are read by many tasks.
+
     A cell that does not hold a value of its column's type is missing. Raises
     ``ValueError`` naming every column that the header lacks.
     """
-    text = read_delimited(spark, path, sep)
+    text = read_records(spark, path, sep)
     names = match_columns(text.columns, tuple(schema.names))
     return text.select(*[_typed(F.col(f"`{names[f.name]}`"), f.dataType).alias(f.name) for f in schema])
 

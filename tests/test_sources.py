@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agroclima.session import RunLog
-from agroclima.sources.delimited import read_delimited, read_export, read_inferred, write_delimited
+from agroclima.sources.delimited import read_delimited, read_export, read_inferred, read_records, write_delimited
 from agroclima.sources.published import publish_delimited
 
 
@@ -100,3 +100,30 @@ def test_export_cells_that_are_no_numbers_are_missing(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(10.0, 7), (None, None), (None, None)]
     with pytest.raises(ValueError, match="missing: gust"):
         read_export(spark, str(p), spark.createDataFrame([], "gust double").schema)
+
+
+@pytest.mark.parametrize("block", [37, 100, 1 << 20])
+def test_one_export_file_is_read_by_many_tasks(spark, tmp_path, block):
+    """Records of made-up text cross blocks, some of them several, and keep their cells."""
+    cells = ["a", 'q"uo"te', "two\nlines", "\n\n", "x" * 90 + "\n" + "y" * 90, "", None, "é;漢", '"', "end\n", " b "]
+    rows = [(str(i), cells[i % 11], cells[(i * 7 + i // 11) % 11]) for i in range(300)]
+    df = spark.createDataFrame(rows, "`first;id` string, a string, b string")
+    path = str(tmp_path / "one")
+    write_delimited(df, path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        back = read_records(spark, path)
+        assert back.columns == df.columns
+        assert block > 100 or back.rdd.getNumPartitions() > 50
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_records_of_files_from_elsewhere(spark, tmp_path):
+    """Carriage returns, blank lines, a header alone and no end of line."""
+    for name, text in {"a": 'x;y\r\n1;"2\r\n3"\r\n\r\n4;5\r\n', "b": "x;y\n6;7", "c": "x;y\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    rows = sorted(tuple(r) for r in read_records(spark, str(tmp_path)).collect())
+    assert rows == [("1", "2\r\n3"), ("4", "5"), ("6", "7")]
