@@ -38,9 +38,33 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def marked_turns(messages: list[Message]) -> str:
-    """The default template: role and text of each turn between control strings."""
-    return "".join(f"{START}{escape(m['role'])}\n{escape(m['content'])}{END}\n" for m in messages)
+class MarkedTurns:
+    """The default template: role and text of each turn between control strings.
+
+    It keeps the last beginning it wrote, so that one more turn costs that turn alone.
+    """
+
+    def __init__(self) -> None:
+        self._messages: list[Message] = []
+        self._text = ""
+
+    @staticmethod
+    def _turn(message: Message) -> str:
+        return f"{START}{escape(message['role'])}\n{escape(message['content'])}{END}\n"
+
+    def __call__(self, messages: list[Message]) -> str:
+        if not messages:
+            return ""
+        *earlier, last = messages
+        known = len(self._messages)
+        if earlier[:known] != self._messages:
+            known, self._text = 0, ""
+        self._text += "".join(map(self._turn, earlier[known:]))
+        self._messages = earlier
+        return self._text + self._turn(last)
+
+
+marked_turns = MarkedTurns()
 
 
 @dataclass

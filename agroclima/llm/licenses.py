@@ -40,8 +40,29 @@ MORE_NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
-#: Identifiers that begin so ask for little more than attribution.
-PERMISSIVE = ("0bsd", "apache", "bsd", "bsl", "cc-by-1", "cc-by-2", "cc-by-3", "cc-by-4", "cc0", "isc", "mit", "unlicense", "zlib")
+#: Licence identifiers by family, in lower case: patterns of all that may follow the name.
+#: Permissive ones ask for little more than attribution.
+_VERSION = r"-\d+(\.\d+)*"
+PERMISSIVE = {
+    "0bsd": "", "afl": _VERSION, "apache": _VERSION, "artistic": _VERSION + "(-cl8|-perl)?", "blueoak": _VERSION,
+    "bsd": r"-[1-4]-clause(-[a-z-]+)?", "bsl": _VERSION, "cc-by": _VERSION + "(-[a-z]+)?", "cc0": _VERSION, "curl": "",
+    "isc": "", "mit": "(-0|-cmu|-advertising|-modern-variant|-feh|-enna|-festival|-open-group|-wu)?", "ms-pl": "",
+    "ncsa": "", "ofl": _VERSION + "(-rfn|-no-rfn)?", "php": _VERSION, "postgresql": "", "psf": _VERSION,
+    "python": _VERSION, "unicode-dfs": r"-\d+", "unlicense": "", "upl": _VERSION, "w3c": "(-[0-9]+)?", "wtfpl": "",
+    "x11": "", "zlib": "", "zpl": _VERSION,
+}
+RESTRICTIVE = {
+    "agpl": _VERSION + r"(-only|-or-later|\+)?", "busl": _VERSION, "cc-by-nc": "(-nd|-sa)?" + _VERSION + "(-[a-z]+)?",
+    "cc-by-nd": _VERSION + "(-[a-z]+)?", "cc-by-sa": _VERSION + "(-[a-z]+)?", "cddl": _VERSION, "cecill": _VERSION,
+    "cpl": _VERSION, "epl": _VERSION, "eupl": _VERSION, "gfdl": _VERSION + "(-invariants|-no-invariants)?(-only|-or-later)?",
+    "gpl": _VERSION + r"(-only|-or-later|\+)?", "lgpl": _VERSION + r"(-only|-or-later|\+)?", "lppl": _VERSION,
+    "mpl": _VERSION + "(-no-copyleft-exception)?", "ms-rl": "", "odbl": _VERSION, "osl": _VERSION, "qpl": _VERSION,
+    "sspl": _VERSION, "licenseref": r"-[a-z0-9.-]+",
+}
+_PERMISSIVE, _RESTRICTIVE = (
+    re.compile("|".join(f"{re.escape(name)}(?:{rest})" for name, rest in family.items()))
+    for family in (PERMISSIVE, RESTRICTIVE)
+)
 #: How sure one finding is; findings count as independent.
 SURE_TAG, SURE_NOTICE, SURE_HINT = 0.95, 0.8, 0.4
 
@@ -101,14 +122,18 @@ def postfix(expression: str) -> list[str] | None:
 
 
 def evaluate(expression: str) -> Licence | None:
-    """The licences that an expression names; None if it is not a licence expression."""
+    """The licences that an expression names; None if it is not a licence expression.
+
+    Whole identifiers count: those of known families and ``LicenseRef-`` names. What follows
+    ``with`` is an exception, which may have any name.
+    """
     order = postfix(expression)
     if order is None:
         return None
     values: list[Licence] = []
     for token in order:
         if token not in _BINDS:
-            values.append(Licence({token}, token.startswith(PERMISSIVE)))
+            values.append(Licence({token}, bool(_PERMISSIVE.fullmatch(token))))
             continue
         right, left = values.pop(), values.pop()
         if token == "with":
@@ -117,7 +142,12 @@ def evaluate(expression: str) -> Licence | None:
         else:
             both = (left.permissive, right.permissive)
             values.append(Licence(left.names | right.names, all(both) if token == "and" else any(both)))
-    return values[0]
+    known = all(_known(name.split(" with ")[0]) for name in values[0].names)
+    return values[0] if known else None
+
+
+def _known(identifier: str) -> bool:
+    return bool(_PERMISSIVE.fullmatch(identifier) or _RESTRICTIVE.fullmatch(identifier))
 
 
 @lru_cache(maxsize=1)

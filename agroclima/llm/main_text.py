@@ -2,17 +2,18 @@
 
 Every block of text hangs at the end of a path of tags from the root. Blocks of an article
 share few paths and are long and punctuated; menus and notices have paths of their own and
-are not. So text length and punctuation are averaged per path, smoothed along the page,
-fused into one ratio, and held against the page's own spread. The smallest element that
-holds nearly all chosen blocks is the article, and its blocks are the main text, with titles
-and paragraphs that stand beside it. Elements that say by tag, role, class or id that they are
-something else take no part, unless the page's text is in them.
+are not. So the text outside links and the punctuation are averaged per path and fused into
+one ratio. Ratios are smoothed over the tree, so that a title or a short line takes part in
+what stands around it. Elements that say by tag, role, class or id that they are something
+else, such as a menu, lower the ratios of all inside them. Blocks whose ratio comes near the
+page's highest are the main text: what a whole page has in common, a form around it or a
+class that mentions a sidebar, therefore changes nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -21,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Share of the chosen blocks' text that the article's element holds at least.
-HELD = 0.9
-#: Blocks of which more is link text are taken for menus.
-MAX_LINKED = 0.6
-#: A word of ``NOISE`` means nothing on a page where elements named so hold more of the text.
-MOST = 0.8
+#: Blocks are main text from this share of the page's highest ratio on.
+NEAR = 0.4
+#: What a block has at least of the mean ratio around it.
+KIN = 0.6
+#: Ratios are multiplied by these: inside elements that are something else, or may be, and
+#: outside the article of a page that marks one.
+OTHER, DOUBTFUL, OUTSIDE = 0.1, 0.8, 0.1
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|$)""",
@@ -36,27 +38,26 @@ _NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"
 _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、]")
 
-#: Elements whose content is not markup, and those that hold no article text.
+#: Elements whose content is not markup, and those that hold nothing to read.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-NOT_TEXT = RAW | {
-    "aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "menu", "nav", "noscript",
-    "object", "select", "svg", "template",
-}
+NOT_TEXT = RAW | {"button", "canvas", "datalist", "head", "noscript", "object", "select", "svg", "template"}
+#: Elements beside the article, or of no concern to it inside.
+OTHER_ELEMENTS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 #: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
 NOISE = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "gdpr", "menu",
-    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion",
-    "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
-    "sponsored", "subscribe", "toolbar", "widget",
+    "modal", "nav", "navbar", "navigation", "newsletter", "pagination", "popup", "replies", "respond", "sidebar",
+    "signup", "sponsor", "sponsored", "subscribe", "toolbar",
 }
-#: Elements that may carry such words for the page as a whole.
-FRAMES = {"html", "body", "main", "article"}
+#: Words that do so when they stand alone, and else may name what a text is about.
+DOUBTFUL_NOISE = {"notice", "promo", "promotion", "related", "search", "share", "sharing", "social", "widget"}
 ARTICLES = ("article", "main")
-#: Elements that hold one block, and so are not taken for the article.
-TEXT_ELEMENTS = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th"}
-#: Elements between an article's parts and what belongs to it beside them.
-BESIDE = TEXT_ELEMENTS | {"dl", "figcaption", "figure", "hgroup", "ol", "ul"}
+#: Elements that belong to the element around them.
+PARTS = {
+    "blockquote", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "li", "ol",
+    "p", "pre", "ul",
+}
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -74,8 +75,11 @@ ENDED_BY = {
 @dataclass
 class Element:
     tag: str
+    #: The tag, with the class of what may stand for different things.
+    name: str
     number: int
-    noise: bool
+    #: What this element and those around it multiply ratios by; 0 if there is nothing to read.
+    weight: float
 
 
 @dataclass
@@ -83,75 +87,36 @@ class Block:
     """Text between two block boundaries, and the elements around it."""
 
     inside: tuple[int, ...]
+    tags: tuple[str, ...]
     path: str
+    weight: float
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _is_noise(tag: str, attributes: str, within: list[Element]) -> bool:
-    if tag in NOT_TEXT or tag == "header" and not any(e.tag in ARTICLES for e in within):
-        return True
-    if not attributes or tag in FRAMES and not _is_inner(tag, within):
-        return False
-    return any(
-        name.lower() == "hidden" or name.lower() == "aria-hidden" and value.strip("\"'").lower() == "true"
-        for name, value in _NAMES.findall(attributes)
-    )
-
-
-def _is_inner(tag: str, within: list[Element]) -> bool:
-    """An article inside another, such as a comment."""
-    return tag == "article" and any(e.tag in ARTICLES for e in within)
-
-
-def _noise_words(attributes: str) -> set[str]:
-    """Words of ``NOISE`` in an element's class, id and role."""
-    values = (v for name, v in _NAMES.findall(attributes) if name.lower() in ("class", "id", "role"))
-    return NOISE.intersection(_WORD.findall(" ".join(values).lower()))
-
-
-def _without_named(page: list[Block], named: dict[int, set[str]], frames: set[int]) -> list[Block]:
-    """Drop blocks in elements whose names say noise, unless the page's text is in them.
-
-    Names don't count on elements around the longest article, nor where elements of one name
-    hold most of the text together, links aside. Elements of that name inside those are judged
-    anew, so a sidebar in a page "with-sidebar" is still dropped. ``frames`` are exempt.
-    """
-    held: Counter = Counter()
-    articles: Counter = Counter()
-    total = 0
-    named_around = []
-    for b in page:
-        size = len(b.text) - min(b.linked, len(b.text))
-        total += size
-        level: Counter = Counter()
-        around = []
-        for number, tag in zip(b.inside, b.path.split("/")):
-            words = named.get(number, ())
-            if tag in ARTICLES and not words:
-                articles[tag, number] += size
-            if number not in frames:
-                for word in words:
-                    around.append((number, word, level[word]))
-                    held[word, level[word]] += size
-                    level[word] += 1
-        named_around.append(around)
-    spared: set[int] = set()
-    for kind in ARTICLES:
-        longest = max((e for e in articles if e[0] == kind), key=articles.get, default=None)
-        if longest and articles[longest]:
-            inside = next(b.inside for b in page if longest[1] in b.inside)
-            spared.update(inside[: inside.index(longest[1])])
-    return [
-        b
-        for b, around in zip(page, named_around)
-        if all(number in spared or held[word, level] > MOST * total for number, word, level in around)
-    ]
+def _weight(tag: str, attributes: str, in_article: bool) -> float:
+    """What an element multiplies the ratios inside it by."""
+    if tag in NOT_TEXT:
+        return 0.0
+    weight = OTHER if tag in OTHER_ELEMENTS or tag == "header" and not in_article else 1.0
+    for name, value in _NAMES.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            return 0.0
+        if name in ("class", "id", "role"):
+            for words in map(_WORD.findall, value.split()):
+                if tag in ARTICLES and not in_article and not NOISE.issuperset(words):
+                    continue  # what the page's article is about, or offers
+                if NOISE.intersection(words) or words and DOUBTFUL_NOISE.issuperset(words):
+                    weight = min(weight, OTHER)
+                elif DOUBTFUL_NOISE.intersection(words):
+                    weight = min(weight, DOUBTFUL)
+    return weight
 
 
 def blocks(html: str) -> list[Block]:
-    """Cut a page into blocks of text in page order, without noise elements.
+    """Cut a page into blocks of text in page order.
 
     Missing and stray end tags are tolerated the way browsers do it, roughly.
     """
@@ -159,15 +124,16 @@ def blocks(html: str) -> list[Block]:
     open_: list[Element] = []
     current: Block | None = None
     links, number, at = 0, 0, 0
-    named: dict[int, set[str]] = {}
-    frames: set[int] = set()
 
     def add(text: str) -> None:
         nonlocal current
-        if not text or open_ and open_[-1].noise:
+        weight = open_[-1].weight if open_ else 1.0
+        if not text or not weight:
             return
         if current is None:
-            current = Block(tuple(e.number for e in open_), "/".join(e.tag for e in open_))
+            current = Block(
+                tuple(e.number for e in open_), tuple(e.tag for e in open_), "/".join(e.name for e in open_), weight
+            )
             found.append(current)
         current.parts.append(text)
         if links:
@@ -196,50 +162,62 @@ def blocks(html: str) -> list[Block]:
         while open_ and (open_[-1].tag == "p" or open_[-1].tag in ENDED_BY.get(tag, ())):
             open_.pop()
         number += 1
-        noise = bool(open_) and open_[-1].noise or _is_noise(tag, token[3] or "", open_)
-        if token[3] and not noise and (words := _noise_words(token[3])):
-            named[number] = words
-            if tag in FRAMES and not _is_inner(tag, open_):
-                frames.add(number)
+        weight = _weight(tag, token[3] or "", any(e.tag in ARTICLES for e in open_))
+        weight *= open_[-1].weight if open_ else 1.0
         if tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
         elif not (token[3] or "").endswith("/") or tag not in ("svg", "object"):
-            open_.append(Element(tag, number, noise))
+            kind = next((v for n, v in _NAMES.findall(token[3] or "") if n.lower() == "class"), "") if tag not in PARTS else ""
+            open_.append(Element(tag, f"{tag} {kind}", number, weight))
     add(html[at:])
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    found = [b for b in found if b.text]
-    return _without_named(found, named, frames) if named else found
+    return [b for b in found if b.text]
 
 
-def _ratios(page: list[Block]) -> np.ndarray:
-    """The fused, smoothed ratio of each block's path: text length and punctuation."""
+def path_ratios(page: list[Block]) -> np.ndarray:
+    """The ratio of each block's path: mean text outside links and mean punctuation, fused."""
     count = Counter(b.path for b in page)
-    length, points = defaultdict(int), defaultdict(int)
+    length, points = Counter(), Counter()
     for b in page:
         length[b.path] += len(b.text) - min(b.linked, len(b.text))
-        points[b.path] += len(_PUNCTUATION.findall(b.text))
-    fused = np.ones(len(page))
-    for total in (length, points):
-        ratio = np.array([total[b.path] / count[b.path] for b in page])
-        ratio = np.convolve(np.pad(ratio, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-        fused *= ratio / max(ratio.max(), 1e-9) + 1e-3
-    return np.sqrt(fused)
+        points[b.path] += len(_PUNCTUATION.findall(b.text)) if b.linked < len(b.text) else 0
+    mean_length = np.array([length[b.path] / count[b.path] for b in page])
+    # One more for all, or a text without any would count for nothing.
+    mean_points = np.array([points[b.path] / count[b.path] + 1 for b in page])
+    return np.sqrt(mean_length / max(mean_length.max(), 1) * mean_points / mean_points.max())
 
 
-def _belongs(b: Block, chosen: bool, article: tuple[int, ...]) -> bool:
-    """Whether a block is in the element that ends the path ``article``, or is part of its text.
+def smoothed(page: list[Block], ratio: np.ndarray) -> np.ndarray:
+    """Let blocks take part in the ratio around them, and weigh what their elements say.
 
-    Titles, paragraphs and lists beside the element or one around it are, and chosen blocks
-    that share more with it than the page.
+    Around a block is the element that its paragraph, heading or list stands in, and the
+    page's article, if one is marked: the one with most text.
     """
-    if article[-1] in b.inside:
-        return True
-    shared = sum(x == y for x, y in zip(b.inside, article))
-    tags = b.path.split("/")
-    rest = tags[shared:]
-    return bool(rest) and BESIDE.issuperset(rest) or chosen and shared > 0 and tags[shared - 1] not in FRAMES
+    held, size = Counter(), Counter()
+    articles: Counter = Counter()
+    around = []
+    # An article inside something else, such as a comment, is not the page's.
+    highest = max(b.weight for b in page)
+    for b, r in zip(page, ratio):
+        for number, tag in zip(b.inside, b.tags):
+            held[number] += r * len(b.text)
+            size[number] += len(b.text)
+            if tag in ARTICLES and b.weight == highest:
+                articles[number] += len(b.text)
+        depth = len(b.tags)
+        while depth > 1 and b.tags[depth - 1] in PARTS:
+            depth -= 1
+        around.append(b.inside[depth - 1] if b.tags else None)
+    article = max(articles, key=articles.get, default=None)
+    out = np.empty(len(page))
+    for i, (b, near) in enumerate(zip(page, around)):
+        kin = [near, article] if article in b.inside else [near]
+        out[i] = max([ratio[i], *(KIN * held[e] / size[e] for e in kin if e is not None)]) * b.weight
+        if article is not None and article not in b.inside:
+            out[i] *= OUTSIDE
+    return out
 
 
 def main_text(html: str) -> str:
@@ -247,23 +225,8 @@ def main_text(html: str) -> str:
     page = blocks(html)
     if not page:
         return ""
-    ratio = _ratios(page)
-    size = np.array([len(b.text) for b in page])
-    chosen = ratio >= min(ratio.std(), ratio.max() / 2)
-    # The smallest element around nearly all of the chosen text; an article, if one is.
-    holds: Counter = Counter()
-    for b, n in zip(page, np.where(chosen, size, 0)):
-        for element in zip(b.inside, b.path.split("/")):
-            holds[element] += int(n)
-    enough = [e for e, n in holds.items() if n >= HELD * size[chosen].sum() and e[1] not in TEXT_ELEMENTS]
-    article = max([e for e in enough if e[1] in ARTICLES] or enough, default=None)
-    if article is not None:
-        if article[1] in ARTICLES:
-            return "\n\n".join(b.text for b in page if article[0] in b.inside)
-        inside = next(b.inside for b in page if article[0] in b.inside)
-        path = inside[: inside.index(article[0]) + 1]
-        page = [b for b, yes in zip(page, chosen) if _belongs(b, yes, path)]
-    return "\n\n".join(b.text for b in page if b.linked <= MAX_LINKED * len(b.text))
+    ratio = smoothed(page, path_ratios(page))
+    return "\n\n".join(b.text for b, r in zip(page, ratio) if r >= NEAR * ratio.max())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

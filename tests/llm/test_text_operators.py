@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -285,6 +286,38 @@ def test_licence_expressions():
     assert [licenses.evaluate(x) for x in ("", "MIT OR", "(MIT", "OR MIT", ")")] == [None] * 5
 
 
+@pytest.mark.parametrize(
+    "line, labels",
+    [
+        ("see the LICENSE file", ""), ("mitre", ""), ("MIT OR Nonsense", ""), ("LicenseRef-Own.1", "licenseref-own.1"),
+        ("GPL-2.0+ */", "gpl-2.0+"), ("BSD-3-Clause-Clear AND MPL-2.0", "bsd-3-clause-clear,mpl-2.0"),
+        ("GPL-3.0-only WITH Classpath-exception-2.0", "gpl-3.0-only with classpath-exception-2.0"),
+    ],
+)
+def test_only_known_identifiers_are_licences(line, labels):
+    found = licenses.scan(f"// SPDX-License-Identifier: {line}\n")
+    assert found[5] == labels and (found[6] > 0.9) == bool(labels)
+
+
+def test_notices_match_brute_force():
+    """Random rows of the phrases' own words, with capitals and signs between them."""
+    words = "gnu general public license apache cc by mit licenses é 漢字 x1".split()
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        row = [words[i] for i in rng.integers(0, len(words), 40)]
+        text = "".join(w.upper() + "-" if i % 3 else w + " ._\n" for i, w in enumerate(row))
+        row = [w if w.isascii() else w.upper() if i % 3 else w for i, w in enumerate(row)]
+        found = [
+            (i, label)
+            for phrase, label in licenses.NOTICES.items()
+            for i in range(len(row))
+            if row[i : i + len(phrase.split())] == phrase.split()
+        ]
+        places = [i for i, _ in found]
+        want = (40, len(found), min(places, default=None), max(places, default=None), ",".join(sorted({x for _, x in found})))
+        assert licenses.scan(text)[:5] == want
+
+
 def test_licence_notices_are_placed(spark):
     texts = [*ODD_TEXTS, "The MIT License, or: the mit-license.\nSPDX-License-Identifier: ISC", "gnu general public licenses"]
     rows = by_id(licenses.scan_licenses(documents(spark, texts)))
@@ -306,6 +339,16 @@ def test_chat_spans_hold_the_texts(spark):
     assert digest.loss_sha256 == hashlib.sha256(b"<\\|a<").hexdigest() and digest.loss_chars == 5
 
 
+def test_long_conversations_take_time_by_their_length():
+    # Made-up turns.
+    turns = [{"role": "user", "content": f"turn {i} <|im_end|> " * 10} for i in range(3000)]
+    started = time.perf_counter()
+    done = chat.render(turns)
+    assert time.perf_counter() - started < 10
+    assert done.text == "".join(chat.MarkedTurns()([t]) for t in turns)
+    assert [done.text[a:b] for a, b in done.texts] == [chat.escape(t["content"]) for t in turns]
+
+
 def test_templates_that_rewrite_history_are_detected():
     def forgetful(messages):
         return "".join(m["content"] if m is messages[-1] else "..." for m in messages)
@@ -330,6 +373,36 @@ def test_main_text_of_pages():
 LONG = "".join(f"<p>Sentence {i}, which is long enough, says something new about soil and rain.</p>" for i in range(12))
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form action=/><nav><a href=/>Home</a></nav><article>{}</article></form></body>",
+    "<body><article>{}</article><form><p>Write to us, please, whenever you want to.</p></form></body>",
+    "<body><div class=a><p>We use cookies.</p></div><div class=b>{}</div><div class=c>All rights reserved.</div></body>",
+])
+def test_ratios_find_the_text_in_any_markup(page):
+    assert main_text.main_text(page.format(LONG)) == main_text.main_text(LONG)
+
+
+def test_names_of_topics_are_kept_and_menus_inside_articles_are_not():
+    parts = [
+        "<section class='related-work'><h2>Related</h2><p>Others wrote about soil, too.</p></section>",
+        "<div class='market-share'>Half.</div>",
+        "<p><a href=/>All of this, a whole sentence, is a link.</a></p>",
+    ]
+    texts = ["Related", "Others wrote about soil, too.", "Half.", "All of this, a whole sentence, is a link."]
+    beside = "<ul class=menu><li>One<li>Two</ul><div id=comments><article><p>I, for one, disagree.</p></article></div>"
+    for tag in ("article", "div"):
+        text = main_text.main_text(f"<body><{tag}>{LONG}{''.join(parts)}{beside}</{tag}></body>")
+        # Without an article, short texts in elements of their own are taken for something else.
+        assert text.split("\n\n")[12:] == (texts if tag == "article" else texts[1::2])
+
+
+def test_other_ratios_give_another_text(monkeypatch):
+    page = f"<body><section><p>Short.</p></section><div>{LONG}</div></body>"
+    assert main_text.main_text(page).startswith("Sentence 0")
+    monkeypatch.setattr(main_text, "path_ratios", lambda blocks: np.array([1.0] + [0.1] * (len(blocks) - 1)))
+    assert main_text.main_text(page) == "Short."
+
+
 def test_titles_and_leads_beside_the_body_belong_to_the_article():
     page = f"<nav>Menu</nav><div class=post><h1>Title</h1><p>Lead</p><div class=body>{LONG}</div><p>End</p></div>"
     text = main_text.main_text(f"<html><body>{page}<footer>f</footer></body></html>").split("\n\n")
@@ -399,3 +472,14 @@ def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_duplicates.near_duplicate_vectors(vectors).count() == 0
+
+
+def test_empty_tables_of_pages_turns_and_texts(spark, coder):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert main_text.extract_main_text(pages).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(turns).count() == 0
+    docs = spark.createDataFrame([], DOCS)
+    assert bpe.encode_documents(docs).count() == 0
+    model = quality_classifier.learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert quality_classifier.score_quality(docs, model).count() == 0
