@@ -87,6 +87,29 @@ def daily_weather(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_weather_of_stations(readings: DataFrame) -> DataFrame:
+    """As ``daily_weather``, with ``rain_mm``: the mean over the stations' rain totals.
+
+    Stations without a rain value don't count; ``rain_mm`` is 0 when none has one.
+    """
+    stations = readings.groupBy("city", "station_id", "yr", "mo", "da").agg(
+        F.max(present("lat")).alias("lat"),
+        F.sum(present("prcp")).alias("prcp"),
+        F.max(present("tmax")).alias("tmax"),
+        F.min(present("tmin")).alias("tmin"),
+        F.sum(present("temp")).alias("temp"),
+        F.count(present("temp")).alias("temps"),
+    )
+    return stations.groupBy("city", "yr", "mo", "da").agg(
+        F.abs(F.max("lat")).alias("latitude"),
+        F.sum("prcp").alias("prcp_dia"),
+        F.max("tmax").alias("tmax"),
+        F.min("tmin").alias("tmin"),
+        F.try_divide(F.sum("temp"), F.sum("temps")).alias("med_temp"),
+        F.coalesce(F.avg("prcp"), F.lit(0.0)).alias("rain_mm"),
+    )
+
+
 def monthly_revisions(readings: DataFrame) -> DataFrame:
     """Per (city, yr, mo): readings, rain total and mean temperature, then and now.
 

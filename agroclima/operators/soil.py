@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclima.config import NUTRIENTS, SOIL_MEASURES, STUDY_FACTORS, StockFactors
@@ -101,6 +101,27 @@ def lime_need(samples: DataFrame, target: float = 50.0) -> DataFrame:
     return samples.withColumn("lime_t_ha", F.when(known, F.col("CTC_total") * short / F.lit(1000.0)))
 
 
+def latest_analysis(asked: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Each farm's latest soil analysis on or before the days it is asked for.
+
+    ``asked`` has ``farm_code`` and ``on``, ``analyses`` one row per ``farm_code`` and
+    ``collected_on`` with further columns. Returns one row per farm and day asked for, with the
+    columns of the analysis, NULL if there is none. A farm's window holds two rows a calendar
+    day at most, however many samples it sent.
+    """
+    found = F.struct(*[F.col(c) for c in analyses.columns if c != "farm_code"]).alias("_found")
+    days = asked.select("farm_code", "on").distinct().withColumn("_asked", F.lit(True))
+    both = days.unionByName(
+        analyses.select("farm_code", F.col("collected_on").alias("on"), found), allowMissingColumns=True
+    )
+    until = Window.partitionBy("farm_code").orderBy("on").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        both.withColumn("_latest", F.last("_found", ignorenulls=True).over(until))
+        .filter("_asked")
+        .select("farm_code", "on", "_latest.*")
+    )
+
+
 def mmolc_to_cmolc(df: DataFrame, cols: Sequence[str], per: float = 10.0) -> DataFrame:
     """mmolc/dm3 -> cmolc/dm3: ``x / 10``."""
     return df.withColumns({c: F.col(c) / F.lit(per) for c in cols})

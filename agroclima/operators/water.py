@@ -132,6 +132,67 @@ def stage_deficit(days: DataFrame, stages: Sequence[tuple[str, float]] = CROP_ST
     ).drop("_daily")
 
 
+def soil_storage(days: DataFrame, capacity: float = 100.0) -> DataFrame:
+    """Water stored in the soil day by day, full before a city's first day.
+
+    ``days`` has one row per (city, yr, mo, da) with ``rain_mm`` and ``et0_mm``. Adds
+    ``storage_mm`` (the day before's plus rain minus ET0, kept between 0 and ``capacity``),
+    ``surplus_mm`` and ``deficit_mm`` (what is above and below). Days without a row change
+    nothing.
+
+    A day adds water and limits the sum. Days on end do the same as one such step: they add
+    their total and have narrower limits. So each city-year is folded to one step, the steps
+    give the storage at the start of every year, and years are followed side by side.
+    """
+
+    def limited(water: Column, low: Column, high: Column) -> Column:
+        return F.least(F.greatest(water, low), high)
+
+    def fold(step: Column, day: Column) -> Column:
+        net = day["rain_mm"] - day["et0_mm"]
+        return F.struct(
+            (step["added"] + net).alias("added"),
+            limited(step["low"] + net, empty, full).alias("low"),
+            limited(step["high"] + net, empty, full).alias("high"),
+        )
+
+    def follow(sofar: Column, day: Column) -> Column:
+        water = sofar["storage"] + day["rain_mm"] - day["et0_mm"]
+        stored = limited(water, empty, full)
+        row = F.struct(
+            day["mo"].alias("mo"),
+            day["da"].alias("da"),
+            day["rain_mm"].alias("rain_mm"),
+            day["et0_mm"].alias("et0_mm"),
+            stored.alias("storage_mm"),
+            F.greatest(water - full, empty).alias("surplus_mm"),
+            F.greatest(-water, empty).alias("deficit_mm"),
+        )
+        return F.struct(stored.alias("storage"), F.array_append(sofar["days"], row).alias("days"))
+
+    empty, full = F.lit(0.0), F.lit(float(capacity))
+    untouched = F.struct(
+        F.lit(0.0).alias("added"), F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high")
+    )
+    none_yet = F.array().cast(
+        "array<struct<mo: int, da: int, rain_mm: double, et0_mm: double, storage_mm: double, surplus_mm: double, "
+        "deficit_mm: double>>"
+    )
+    years = (
+        days.groupBy("city", "yr")
+        .agg(F.sort_array(F.collect_list(F.struct("mo", "da", "rain_mm", "et0_mm"))).alias("_days"))
+        .withColumn("_step", F.aggregate("_days", untouched, fold))
+    )
+    earlier = Window.partitionBy("city").orderBy("yr").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.aggregate(
+        F.collect_list("_step").over(earlier),
+        full,
+        lambda stored, step: limited(stored + step["added"], step["low"], step["high"]),
+    )
+    followed = F.aggregate("_days", F.struct(F.col("_start").alias("storage"), none_yet.alias("days")), follow)
+    return years.withColumn("_start", start).select("city", "yr", F.inline(followed["days"]))
+
+
 def crop_cycle_plan(balance: DataFrame, stages: Sequence[tuple[str, float]] = CROP_STAGES) -> DataFrame:
     """Demand, rain and irrigation over a whole crop cycle, for each month as planting month.
 

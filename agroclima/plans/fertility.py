@@ -192,6 +192,45 @@ SELECT farm_code, coalesce(s.n, 0) AS soil_samples, s.lime AS lime_t_ha, s.k AS
 FROM farms LEFT JOIN soils s USING (farm_code) LEFT JOIN usual u USING (farm_code)"""
 
 
+def grades_with_soil_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nutrient sample's grade beside its farm's latest earlier topsoil analysis, to see
+    whether acidity and base saturation explain the agronomist's grades."""
+    topsoil = soil_samples(spark, data_dir).filter((F.col("depth_cm") == 0) & F.col("collected_on").isNotNull())
+    analyses = S.exchange_indices(topsoil).groupBy("farm_code", "collected_on").agg(
+        F.count(F.lit(1)).alias("soil_samples"),
+        F.avg(present("ph_cacl2")).alias("mean_ph"),
+        F.avg(present("al")).alias("mean_al"),
+        F.avg(present("V")).alias("mean_v"),
+    )
+    asked = read_nutrients(spark, data_dir).select("farm_code", F.col("sampled_on").alias("on"))
+    latest = S.latest_analysis(asked, analyses).withColumnRenamed("on", "sampled_on")
+    return fertility_class_table(spark, data_dir).join(latest, ["farm_code", "sampled_on"], "left").select(
+        "sample_id",
+        "farm_code",
+        "sampled_on",
+        "class",
+        "expert_class",
+        "collected_on",
+        F.coalesce("soil_samples", F.lit(0)).alias("soil_samples"),
+        "mean_ph",
+        "mean_al",
+        "mean_v",
+    )
+
+
+GRADES_WITH_SOIL_CHEMISTRY_SQL = f"""
+WITH {SOIL_INGEST_CTE}, {_SCORES_CTE},
+top AS (SELECT *, 100.0 * ((k + ca + mg) / NULLIF(ca + mg + k + h_al, 0)) AS v
+        FROM soil WHERE depth_cm = 0 AND collected_on IS NOT NULL),
+dated AS (SELECT sample_id, farm_code, sampled_on, class, expert_class,
+  (SELECT max(collected_on) FROM top t WHERE t.farm_code = c.farm_code AND t.collected_on <= c.sampled_on) AS collected_on
+  FROM classed c)
+SELECT d.sample_id, d.farm_code, d.sampled_on, d.class, d.expert_class, d.collected_on, count(t.sample_id) AS soil_samples,
+  avg({nn('t.ph_cacl2')}) AS mean_ph, avg({nn('t.al')}) AS mean_al, avg({nn('t.v')}) AS mean_v
+FROM dated d LEFT JOIN top t ON t.farm_code = d.farm_code AND t.collected_on = d.collected_on
+GROUP BY ALL"""
+
+
 def fertility_classifier(
     spark: SparkSession, data_dir: str, seed: int = 7, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from agroclima.config import MEASURES
 from agroclima.functions.calendar import hours_in_month, hours_in_year
-from agroclima.operators import neighbours as N
 from agroclima.operators import quality as Q
 from agroclima.operators import series as T
 from agroclima.operators.readings import in_region, latest_readings, measures_present
@@ -150,11 +149,11 @@ def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_ALL_ZERO_SQL = " AND ".join(f"coalesce({m} = 0, false)" for m in MEASURES)
+ALL_ZERO_SQL = " AND ".join(f"coalesce({m} = 0, false)" for m in MEASURES)
 
 STATION_COVERAGE_SQL = f"""
 WITH {VALIDATED_CTE},
-h AS (SELECT station_id, yr, mo, da, hr, bool_or({_ALL_ZERO_SQL}) AS z
+h AS (SELECT station_id, yr, mo, da, hr, bool_or({ALL_ZERO_SQL}) AS z
       FROM ingest GROUP BY station_id, yr, mo, da, hr),
 y AS (SELECT station_id, yr, count(*) AS hours, count(*) FILTER (WHERE z) AS outage_hours,
         CASE WHEN (yr % 4 = 0 AND yr % 100 <> 0) OR yr % 400 = 0 THEN 8784 ELSE 8760 END
@@ -166,7 +165,7 @@ FROM y"""
 
 STATION_MONTH_COVERAGE_SQL = f"""
 WITH {VALIDATED_CTE},
-h AS (SELECT station_id, yr, mo, da, hr, bool_or({_ALL_ZERO_SQL}) AS z
+h AS (SELECT station_id, yr, mo, da, hr, bool_or({ALL_ZERO_SQL}) AS z
       FROM ingest GROUP BY station_id, yr, mo, da, hr),
 m AS (SELECT station_id, yr, mo, count(*) AS hours, count(*) FILTER (WHERE z) AS outage_hours,
         CAST(day(last_day(make_date(yr, mo, 1))) * 24 AS INTEGER) AS possible_hours
@@ -184,56 +183,13 @@ def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTAGE_RUNS_SQL = f"""
 WITH {VALIDATED_CTE},
 z AS (SELECT DISTINCT station_id, epoch(obs_time)::BIGINT // 3600 AS h FROM ingest
-      WHERE {_ALL_ZERO_SQL}),
+      WHERE {ALL_ZERO_SQL}),
 g AS (SELECT *, h - row_number() OVER (PARTITION BY station_id ORDER BY h) AS grp FROM z)
 SELECT station_id, to_timestamp(min(h) * 3600)::TIMESTAMP AS run_start,
   to_timestamp(max(h) * 3600)::TIMESTAMP AS run_end, CAST(count(*) AS INTEGER) AS hours
 FROM g GROUP BY station_id, grp"""
 
 
-def storm_events(spark: SparkSession, data_dir: str, gap_hours: int = 6) -> DataFrame:
-    """Hourly rain grouped into storms per station, with depth, duration and peak."""
-    return T.storms(ingested_readings(spark, data_dir), gap_hours)
-
-
-STORM_EVENTS_SQL = f"""
-WITH {VALIDATED_CTE},
-wet AS (SELECT station_id, obs_time AS t, max(prcp) AS mm FROM ingest
-        WHERE prcp > 0 AND NOT isnan(prcp) GROUP BY station_id, obs_time),
-marked AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 6 HOUR, true) AS starts
-           FROM wet WINDOW w AS (PARTITION BY station_id ORDER BY t)),
-numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY station_id ORDER BY t) AS storm
-             FROM marked)
-SELECT station_id, min(t) AS storm_start, max(t) AS storm_end, count(*) AS wet_hours,
-  sum(mm) AS rain_mm, max(mm) AS peak_mm
-FROM numbered GROUP BY station_id, storm"""
-
-
-def neighbour_station_check(
-    spark: SparkSession, data_dir: str, radius_km: float = N.NEIGHBOUR_RADIUS_KM
-) -> DataFrame:
-    """Each station's daily mean temperature against that of the stations around it, to find
-    sensors that drift or stand in the wrong place."""
-    days = N.station_daily_means(ingested_readings(spark, data_dir))
-    return N.compare_with_neighbours(days, N.neighbour_pairs(read_registry(spark, data_dir), radius_km))
-
-
-NEIGHBOUR_STATION_CHECK_SQL = f"""
-WITH {VALIDATED_CTE},
-days AS (SELECT station_id, yr, mo, da, avg(temp) AS temp_mean FROM ingest
-         WHERE temp IS NOT NULL AND NOT isnan(temp) GROUP BY ALL),
-spots AS (SELECT station_id, radians(lat) AS lat, radians(lon) AS lon FROM station_registry),
-pairs AS (SELECT a.station_id, b.station_id AS neighbour_id FROM spots a JOIN spots b
-  ON a.station_id <> b.station_id
-  AND 2 * 6371.0 * asin(sqrt(least(1.0, sin((b.lat - a.lat) / 2) ** 2
-        + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) <= 50.0)
-SELECT d.station_id, d.yr, d.mo, d.da, any_value(d.temp_mean) AS temp_mean, count(n.temp_mean) AS neighbours,
-  avg(n.temp_mean) AS neighbour_mean, any_value(d.temp_mean) - avg(n.temp_mean) AS difference
-FROM days d LEFT JOIN pairs p ON p.station_id = d.station_id
-  LEFT JOIN days n ON n.station_id = p.neighbour_id AND n.yr = d.yr AND n.mo = d.mo AND n.da = d.da
-GROUP BY d.station_id, d.yr, d.mo, d.da"""
-
-
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short temperature gaps of each station filled by linear interpolation (max 3 h)."""
     return T.fill_short_gaps(ingested_readings(spark, data_dir), "temp", 3)

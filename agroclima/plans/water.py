@@ -177,6 +177,32 @@ SELECT city, yr, mo, days, rain_mm,
 FROM monthly"""
 
 
+def soil_water_balance(spark: SparkSession, data_dir: str, capacity: float = 100.0) -> DataFrame:
+    """Water stored in the soil per region city and day, to see when crops run short and when
+    fields are waterlogged. Rain is averaged over a city's stations."""
+    daily = C.daily_weather_of_stations(region_readings_of(spark, data_dir))
+    days = W.daily_et0(W.attach_radiation(daily, read_radiation(spark, data_dir)))
+    return W.soil_storage(days.withColumnRenamed("ET0", "et0_mm"), capacity)
+
+
+SOIL_WATER_BALANCE_SQL = f"""
+WITH RECURSIVE {_et0_cte('0.0')},
+station_rain AS (SELECT city, station_id, yr, mo, da, sum(CASE WHEN isnan(prcp) THEN NULL ELSE prcp END) AS mm
+                 FROM region GROUP BY ALL),
+rain AS (SELECT city, yr, mo, da, coalesce(avg(mm), 0.0) AS mm FROM station_rain GROUP BY ALL),
+numbered AS MATERIALIZED (SELECT city, yr, mo, da, mm, ET0,
+  row_number() OVER (PARTITION BY city ORDER BY yr, mo, da) AS n FROM days_et0 JOIN rain USING (city, yr, mo, da)),
+followed AS (
+  SELECT city, 0 AS yr, 0 AS mo, 0 AS da, 0.0::DOUBLE AS mm, 0.0::DOUBLE AS ET0, 0::BIGINT AS n, 100.0::DOUBLE AS water
+  FROM numbered WHERE n = 1
+  UNION ALL
+  SELECT d.city, d.yr, d.mo, d.da, d.mm, d.ET0, d.n, least(greatest(f.water, 0), 100) + d.mm - d.ET0
+  FROM followed f JOIN numbered d ON d.city = f.city AND d.n = f.n + 1)
+SELECT city, yr, mo, da, mm AS rain_mm, ET0 AS et0_mm, least(greatest(water, 0), 100) AS storage_mm,
+  greatest(water - 100, 0) AS surplus_mm, greatest(-water, 0) AS deficit_mm
+FROM followed WHERE n > 0"""
+
+
 def et0_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-term monthly ET0 per region city and calendar month."""
     monthly = W.monthly_et0(daily_et0_table(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Neighbouring stations, storms, revised months, crop cycles and farm sheets on made-up rows."""
+"""Studies of stations, soil water and farms on made-up rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ import pytest
 from agroclima.operators import neighbours as N
 from agroclima.operators import series as T
 from agroclima.operators import soil as S
+from agroclima.operators import trends
 from agroclima.operators import water as W
 from agroclima.operators.climate import monthly_revisions
 from agroclima.operators.readings import month_close, readings_then_and_now
@@ -152,3 +153,49 @@ def test_farm_sheet_keeps_farms_of_one_laboratory(spark, tmp_path):
     assert got["a"] == pytest.approx((2, 1.0, 2 * 782.0, 801.6, 460.0, 2, "Pessimo"))
     assert got["b"] == (0, None, None, None, None, 0, None)
     assert got["c"] == (0, None, None, None, None, 3, "Ideal")
+
+
+def test_soil_stores_what_is_left_over(spark):
+    """Ten millimetres of room; a dry year's end is carried into the next; days are missing."""
+    rows = [(2009, 12, 30, 0.0, 4.0), (2009, 12, 31, 0.0, 3.0), (2010, 1, 2, 1.0, 6.0), (2010, 2, 1, 20.0, 5.0), (2011, 1, 1, 0.0, 1.0)]
+    days = spark.createDataFrame([("a", *r) for r in rows], "city string, yr int, mo int, da int, rain_mm double, et0_mm double")
+    got = [tuple(r)[6:] for r in W.soil_storage(days, 10).orderBy("yr", "mo", "da").collect()]
+    assert got == [(6.0, 0.0, 0.0), (3.0, 0.0, 0.0), (0.0, 0.0, 2.0), (10.0, 5.0, 0.0), (9.0, 0.0, 0.0)]
+
+
+def test_latest_analysis_counts_the_same_day_but_no_later_one(spark):
+    analyses = spark.createDataFrame([("a", "2010-01-05", 4.0), ("a", "2010-02-01", 5.0), ("b", "2010-01-01", 6.0)], "farm_code string, d string, ph double")
+    analyses = analyses.select("farm_code", analyses.d.cast("date").alias("collected_on"), "ph")
+    asked = spark.createDataFrame([("a", d) for d in ("2010-01-04", "2010-01-05", "2010-01-31", "2010-01-31", "2010-02-01")] + [("c", "2010-01-01")], "farm_code string, d string")
+    got = S.latest_analysis(asked.select("farm_code", asked.d.cast("date").alias("on")), analyses).collect()
+    assert sorted((r.farm_code, str(r.on)[5:], r.ph) for r in got) == [
+        ("a", "01-04", None), ("a", "01-05", 4.0), ("a", "01-31", 4.0), ("a", "02-01", 5.0), ("c", "01-01", None)]
+
+
+def test_design_rainfall_reaches_back_over_the_year_end(spark):
+    rows = [(datetime(2009, 12, 31, 23), 2009, 5.0), (datetime(2010, 1, 1, 1), 2010, 4.0), (datetime(2010, 1, 1, 1), 2010, 1.0),
+            (datetime(2010, 1, 1, 9), 2010, 0.0), (datetime(2010, 1, 1, 9), 2010, None)]
+    df = spark.createDataFrame([(1, *r) for r in rows], "station_id long, obs_time timestamp, yr int, prcp double")
+    got = {r.duration_h: r for r in trends.design_rainfall(df, (1, 3)).collect()}
+    assert (got[1].years, got[1].hours, got[1].mean_max) == (2, 3, 4.5)
+    assert got[3].mean_max == 7.0 and got[3].sd == pytest.approx(8**0.5)  # 5 in 2009, 9 in 2010
+    assert got[3].rain_10y == pytest.approx(7 + 1.3046 * 8**0.5)
+
+
+def test_trends_pair_the_same_month_of_different_years(spark):
+    rows = [(2010, 1, 10.0), (2011, 1, 11.0), (2014, 1, 14.0), (2010, 2, 5.0), (2012, 2, 5.0), (2010, 3, 9.0)]
+    df = spark.createDataFrame([(1, *r) for r in rows] + [(2, 2010, 1, 1.0)], "station_id long, yr int, mo int, temp double")
+    got = {r.station_id: r for r in trends.seasonal_trends(df, ["temp"]).collect()}
+    assert (got[1].pairs, got[1].slope, got[1].rising, got[1].falling) == (4, 1.0, 3, 0)
+    assert got[1].z == pytest.approx(2 / (3 * 2 * 11 / 18 + 2 * 1 * 9 / 18) ** 0.5)
+    assert (got[2].pairs, got[2].slope, got[2].z) == (0, None, None)
+
+
+def test_repaired_years_fill_from_normals(spark):
+    """One hour of the day in January and June; the second year lacks June altogether."""
+    rows = [(datetime(2010, 1, 1, 5), 2010, 1, 5, 10.0), (datetime(2010, 1, 1, 5), 2010, 1, 5, 14.0), (datetime(2010, 6, 1, 5), 2010, 6, 5, 2.0),
+            (datetime(2011, 1, 9, 5), 2011, 1, 5, 18.0), (datetime(2011, 1, 9, 6), 2011, 1, 6, None)]
+    df = spark.createDataFrame([(1, *r) for r in rows], "station_id long, obs_time timestamp, yr int, mo int, hr int, temp double")
+    got = {r.yr: tuple(r)[3:] for r in trends.repaired_years(df, ["temp"]).collect()}
+    assert got[2010] == (2, 59, pytest.approx((12 + 30 * 15 + 30 * 2) / 61))
+    assert got[2011] == (1, 60, pytest.approx((18 + 30 * 15 + 30 * 2) / 61))

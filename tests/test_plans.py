@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from agroclima.plans import climate, fertility, ingest, reports, soil, water
+from agroclima.plans import climate, fertility, ingest, reports, soil, stations, water
 
 
 def plan_text(df) -> str:
@@ -70,7 +70,7 @@ def test_feed_is_cleaned_once(spark, sf001, module, name):
 
 
 def test_stations_are_compared_by_cells(spark, sf001):
-    t = tree(ingest.neighbour_station_check(spark, sf001))
+    t = tree(stations.neighbour_station_check(spark, sf001))
     assert "NestedLoopJoin" not in t and "CartesianProduct" not in t
 
 
@@ -95,7 +95,8 @@ QUERIES = [
     (reports, "top_rain_days"), (reports, "longest_dry_spell"), (reports, "city_climate_report"),
     (reports, "approx_distinct_station_days"), (ingest, "station_coverage"),
     (ingest, "temperature_gap_fill"), (ingest, "outage_runs"), (soil, "soil_numeric_summary"),
-    (ingest, "neighbour_station_check"), (ingest, "storm_events"),
+    (stations, "neighbour_station_check"), (stations, "storm_events"),
+    (stations, "design_rainfall"), (stations, "climate_trends"), (stations, "repaired_annual_climate"), (water, "soil_water_balance"),
     (climate, "bulletin_revisions"), (water, "crop_cycle_water_plan"),
     (fertility, "farm_fertility_summary"), (fertility, "farm_advice_sheet"),
 ]

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from agroclima.plans import climate, fertility, ingest, reports, soil, upsert, water
+from agroclima.plans import climate, fertility, ingest, reports, soil, stations, upsert, water
 from conftest import assert_same, duckdb_rows
 
 # (module, query, key columns or None to match on all columns)
@@ -34,6 +34,7 @@ CASES = [
     (water, "water_demand_skip_missing", ["city", "yr", "mo"]),
     (water, "monthly_water_balance", ["city", "yr", "mo"]),
     (water, "crop_cycle_water_plan", ["city", "yr", "mo"]),
+    (water, "soil_water_balance", ["city", "yr", "mo", "da"]),
     (water, "stage_water_deficit", ["city", "yr", "mo"]),
     (water, "et0_climatology", ["city", "mo"]),
     (water, "growing_degree_days", ["city", "yr", "mo"]),
@@ -55,6 +56,7 @@ CASES = [
     (fertility, "fertility_class_counts", ["class"]),
     (fertility, "farm_fertility_summary", ["farm_code"]),
     (fertility, "farm_advice_sheet", ["farm_code"]),
+    (fertility, "grades_with_soil_chemistry", ["sample_id"]),
     (reports, "city_climate_report", ["city"]),
     (reports, "warmest_coldest_years", ["city"]),
     (reports, "annual_temperature_anomaly", ["city", "yr"]),
@@ -70,8 +72,11 @@ CASES = [
     (ingest, "station_coverage", ["station_id", "yr"]),
     (ingest, "station_month_coverage", ["station_id", "yr", "mo"]),
     (ingest, "outage_runs", ["station_id", "run_start"]),
-    (ingest, "storm_events", ["station_id", "storm_start"]),
-    (ingest, "neighbour_station_check", ["station_id", "yr", "mo", "da"]),
+    (stations, "storm_events", ["station_id", "storm_start"]),
+    (stations, "neighbour_station_check", ["station_id", "yr", "mo", "da"]),
+    (stations, "design_rainfall", ["station_id", "duration_h"]),
+    (stations, "climate_trends", ["station_id", "measure"]),
+    (stations, "repaired_annual_climate", ["station_id", "yr", "measure"]),
     (ingest, "temperature_gap_fill", None),
     (ingest, "duplicate_observations", ["station_id", "yr", "mo", "da", "hr"]),
     (ingest, "late_arrivals", ["station_id", "yr"]),
@@ -86,7 +91,8 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "temperature_gap_fill", "duplicate_observations", "city_name_variants", "row_audit",
     "longest_dry_spell", "top_rain_days", "growing_degree_days", "station_month_coverage",
     "bulletin_revisions", "crop_cycle_water_plan", "farm_advice_sheet", "storm_events",
-    "neighbour_station_check",
+    "neighbour_station_check", "soil_water_balance", "grades_with_soil_chemistry",
+    "design_rainfall", "climate_trends", "repaired_annual_climate",
 }]
 
 
