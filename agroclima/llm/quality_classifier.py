@@ -135,6 +135,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED)
         .join(F.broadcast(chosen), "doc_id")
         .mapInArrow(_examples, "doc_id long, quality int, buckets binary, shares binary")
         .orderBy("doc_id", "buckets")
+        # One id may stand for many documents.
+        .limit(limit)
         .toArrow()
     )
     examples = [

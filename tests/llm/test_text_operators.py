@@ -230,6 +230,14 @@ def test_classifier_learns_and_never_reads_held_out_labels(spark):
     assert {r.score for r in quality_classifier.score_quality(docs, unlearned).collect()} == {0.5}
 
 
+def test_classifier_learns_from_a_bounded_number_of_documents(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality_classifier, "fit", lambda examples, labels: learned.append(len(labels)))
+    docs = documents(spark, [PROSE] * 40).withColumn("doc_id", F.lit(1).cast("long"))
+    quality_classifier.learn_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"), limit=10)
+    assert learned == [10]
+
+
 # -- mixing --------------------------------------------------------------------------
 
 
