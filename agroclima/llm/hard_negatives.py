@@ -29,14 +29,16 @@ SMALL_BLOCKS, LEAST = 32, 2_000
 GROUP, TOGETHER = 8, 64
 #: Thresholds as shares of the highest score that lengths allow, the last one without bound.
 LEVELS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, -2.0)
-#: Quantised components are held within this bound, so that sums fit 64 bits.
-LARGEST = 2**27
+#: Quantised components are held within this bound, which no single-precision number reaches,
+#: so that lengths stay finite. Scores are held within 64 bits.
+LARGEST = 2.0**480
+MOST = 2**63 - 1
 
 
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of integers as rows of a matrix; short ones end in zeros."""
+    """Lists of whole numbers as rows of a matrix; short ones end in zeros."""
     column = column.combine_chunks()
-    out = np.zeros((len(column), width), dtype=np.int64)
+    out = np.zeros((len(column), width))
     sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
     out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
     return out
@@ -48,9 +50,9 @@ class Block:
     def __init__(self, rows: np.ndarray):
         pad = -rows.shape[1] % GROUP
         #: Dimensions that carry most come first, so that lengths run out early.
-        self.order = np.argsort(-np.square(rows, dtype=np.float64).sum(axis=0), kind="stable")
+        self.order = np.argsort(-np.square(rows).sum(axis=0), kind="stable")
         self.rows = np.pad(rows[:, self.order], ((0, 0), (0, pad)))
-        squares = np.square(self.rows, dtype=np.float64).reshape(len(rows), -1, GROUP).sum(axis=2)
+        squares = np.square(self.rows).reshape(len(rows), -1, GROUP).sum(axis=2)
         #: Column k: length of a row from its group k on; the last column is 0.
         self.rest = np.sqrt(np.pad(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1], ((0, 0), (0, 1))))
         self._indexes: dict[float, tuple[np.ndarray, list[np.ndarray], np.ndarray]] = {}
@@ -73,28 +75,46 @@ class Block:
             groups = (self.rest[:, :-1] >= reach).sum(axis=1)
             rows = np.argsort(-groups, kind="stable")
             listed = [self.rows[rows[: (groups > k).sum()], k * GROUP : (k + 1) * GROUP] for k in range(groups.max(initial=0))]
-            self._indexes[reach] = rows, [g.astype(np.float64) for g in listed], self.rest[rows, groups[rows]]
+            self._indexes[reach] = rows, listed, self.rest[rows, groups[rows]]
         return self._indexes[reach]
 
     def reaching(self, anchors: np.ndarray, reach: float) -> list[np.ndarray]:
         """For each anchor, the rows that may score ``reach`` times its length or more."""
         rows, listed, omitted = self._index(reach)
-        length = np.sqrt(np.square(anchors, dtype=np.float64).sum(axis=1))
+        length = np.sqrt(np.square(anchors).sum(axis=1))
         least = reach * length - 1e-9 * self.longest * length - 1e-3
         left = np.arange(len(rows))
         sums = np.zeros((len(anchors), len(rows)))
         for k, values in enumerate(listed):
             here = left[: np.searchsorted(left, len(values))]
-            part = anchors[:, k * GROUP : (k + 1) * GROUP].astype(np.float64)
+            part = anchors[:, k * GROUP : (k + 1) * GROUP]
             sums[:, : len(here)] += part @ (values if len(here) == len(values) else values[here]).T
-            # What a row can still gain: everything after this group.
-            able = (sums + length[:, None] * np.minimum(self.rest[rows[left], k + 1], self.longest)) >= least[:, None]
+            # What a row can still gain: everything after this group, or after its last indexed one.
+            after = np.where(left < len(values), self.rest[rows[left], k + 1], omitted[left])
+            able = sums + length[:, None] * after >= least[:, None]
             stay = able.any(axis=0)
             if 2 * stay.sum() < len(left):
                 left, sums = left[stay], sums[:, stay]
         able = sums + length[:, None] * omitted[left] >= least[:, None]
         return [rows[left[a]] for a in able]
 
+    def scores(self, near: np.ndarray, anchor: np.ndarray, length: float) -> np.ndarray:
+        """Exact inner products of some rows with an anchor, held within 64 bits."""
+        # No partial sum exceeds the product of the lengths, which tells what is exact.
+        bound = self.rest[near, 0] * length
+        out = np.zeros(len(near), dtype=np.int64)
+        small, large = bound < 2.0**52, bound >= 2.0**62
+        out[small] = self.rows[near[small]] @ anchor
+        between = ~small & ~large
+        if between.any():
+            out[between] = self.rows[near[between]].astype(np.int64) @ anchor.astype(np.int64)
+        if large.any():
+            whole = [int(x) for x in anchor]
+            for i in np.flatnonzero(large):
+                score = sum(int(x) * y for x, y in zip(self.rows[near[i]], whole))
+                out[i] = max(-MOST, min(MOST, score))
+        return out
+
 
 def best(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     """Places of the ``n`` highest scores, ties by smaller id."""
@@ -118,7 +138,7 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
     own, own_label = anchors.column("anchor_vec_id").to_numpy(), anchors.column("anchor_label").to_numpy()
     ceilings = anchors.column("anchor_ceilings").to_pylist()
     turned = block.turned(matrix(both[1], width))
-    length = np.sqrt(np.square(turned, dtype=np.float64).sum(axis=1))
+    length = np.sqrt(np.square(turned).sum(axis=1))
 
     found: list[tuple[int, int | None, np.ndarray, np.ndarray]] = []
     todo = np.arange(len(own))
@@ -130,7 +150,7 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
         for start in range(0, len(now), TOGETHER):
             some = now[start : start + TOGETHER]
             for a, near in zip(some, block.reaching(turned[some], reach)):
-                scores = block.rows[near] @ turned[a]
+                scores = block.scores(near, turned[a], length[a])
                 same = labels[near] == own_label[a]
                 fit = same & (ids[near] != own[a]) if ceilings[a] is None else ~same
                 fit &= (scores >= reach * length[a]) | (level < 0)
@@ -139,10 +159,12 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
                 for ceiling in ceilings[a] or [None]:
                     inside = np.arange(len(near))
                     if ceiling is not None:
-                        inside = np.flatnonzero((100 * scores >= percent * ceiling) & (scores <= ceiling))
+                        # Whole numbers without a bound: a hundred times a score may not fit.
+                        floor = -(-percent * ceiling // 100)
+                        inside = np.flatnonzero((scores >= floor) & (scores <= ceiling))
                     inside = inside[best(scores[inside], ids[near[inside]], n)]
                     # Below the window's lower end there is nothing to wait for.
-                    over = ceiling is not None and 100 * reach * length[a] <= percent * ceiling
+                    over = ceiling is not None and 100 * reach * length[a] <= percent * ceiling * (1 - 1e-9)
                     lists.append((len(inside) == n or over or level < 0, (a, ceiling, ids[near[inside]], scores[inside])))
                 if all(done for done, _ in lists):
                     full.add(a)
@@ -202,14 +224,18 @@ def hard_negatives(
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``,
     ``positive_score`` and ``negative_score``. Rows with a null id, label or vector, or with a
     null or non-finite component, take no part. Of several rows with one vec_id the smallest
-    counts. Short vectors end in zeros. Quantised components beyond 2**27 count as that.
+    counts. Short vectors end in zeros. Scores are exact; those beyond 64 bits count as the
+    largest number that fits.
     """
     anchors = F.expr(anchors) if isinstance(anchors, str) else anchors
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    parts = F.transform(
-        "embedding",
-        lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int"),
-    )
+
+    def quantised(x: Column) -> Column:
+        # ``floor`` gives a long, which large components do not fit.
+        x = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x.cast("double") * scale))
+        return F.rint(x) - (F.rint(x) > x).cast("double") + F.lit(0.0)
+
+    parts = F.transform("embedding", quantised)
     rows = written(
         vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
         .where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable)

@@ -16,6 +16,7 @@ def brute_force(rows, every=100, n=5, scale=256):
     out = []
     for a in [i for i in parts if i % every == 0]:
         score = {i: sum(x * y for x, y in zip(parts[a], parts[i])) for i in parts}
+        score = {i: max(1 - 2**63, min(2**63 - 1, s)) for i, s in score.items()}
         order = sorted((i for i in parts if i != a), key=lambda i: (-score[i], i))
         for p in [i for i in order if labels[i] == labels[a]][:n]:
             fit = [i for i in order if labels[i] != labels[a] and 80 * score[p] <= 100 * score[i] <= 100 * score[p]]
@@ -39,10 +40,34 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, block):
            (1504, [1.0], None), (None, [1.0], 1)]
     df = spark.createDataFrame([(*r, "x") for r in rows + odd + rows[:50]], SCHEMA)
     got = sorted(tuple(r) for r in hn.hard_negatives(df).collect())
-    rows = [(i, [max(x, -(2.0**27) / 256) for x in v], label) for i, v, label in rows]
     assert got == brute_force(rows)
     assert len(got) > 100
 
 
+@pytest.mark.parametrize("size", [3e7, 1e12])
+def test_large_components_score_exactly(spark, size):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((400, 8)) + 2
+    # Every fifth vector is long, so that scores pass 32, 53 and 64 bits.
+    vectors[::5] *= size
+    rows = [(i, v.tolist(), int(rng.integers(0, 3))) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    got = sorted(tuple(r) for r in hn.hard_negatives(df).collect())
+    assert got == brute_force(rows)
+    assert got
+
+
+def test_no_row_that_reaches_a_threshold_is_left_out():
+    rng = np.random.default_rng(4)
+    rows = np.floor(256 * rng.standard_normal((600, 40)) * rng.choice([0.2, 1, 1.5], (600, 40)))
+    block = hn.Block(rows)
+    anchors = block.turned(rows[:20])
+    for level in hn.LEVELS:
+        reach = level * block.longest
+        for anchor, near in zip(anchors, block.reaching(anchors, reach)):
+            best = np.flatnonzero(block.rows @ anchor >= reach * np.sqrt(anchor @ anchor))
+            assert set(best) <= set(near)
+
+
 def test_no_vectors(spark):
     assert hn.hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
