@@ -9,6 +9,8 @@ import re
 import pytest
 
 from agroclima.plans import climate, fertility, ingest, reports, soil, stations, water
+from agroclima.sources.tables import read_weather
+from agroclima.streaming.store import latest_station_hours
 
 
 def plan_text(df) -> str:
@@ -69,6 +71,11 @@ def test_feed_is_cleaned_once(spark, sf001, module, name):
     assert tree(getattr(module, name)(spark, sf001)).count("LeftSemi") == 1
 
 
+def test_station_hours_shuffle_rows_once(spark, sf001):
+    """Copies, versions and the latest arrival are told in one layout, which the store writes."""
+    assert exchanges(latest_station_hours(read_weather(spark, sf001))) == 1
+
+
 def test_stations_are_compared_by_cells(spark, sf001):
     t = tree(stations.neighbour_station_check(spark, sf001))
     assert "NestedLoopJoin" not in t and "CartesianProduct" not in t
