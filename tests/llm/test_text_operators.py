@@ -135,6 +135,25 @@ def test_pairs_in_a_dense_cone_are_found(spark):
     assert len(close) >= 3000 and np.mean([got[a] == got[b] for a, b in close.tolist()]) >= 0.999
 
 
+def test_vectors_move_a_few_times_only(spark):
+    """However many sorts it takes to find a pair, a vector is shuffled for few of them."""
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame(list(enumerate(rng.standard_normal((300, 8)).tolist())), "vec_id long, embedding array<double>")
+    sent = []
+    links = embedding_duplicates._pass_links
+
+    def counted(vectors, ends, turns, sorts, cosine):
+        sent.append(len(turns))
+        return links(vectors, ends, turns, sorts, cosine)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(embedding_duplicates, "_pass_links", counted)
+        patch.setattr(embedding_duplicates, "STRETCH_NUMBERS", 800)
+        got = embedding_duplicates.near_duplicate_vectors(rows.union(rows.selectExpr("vec_id + 300", "embedding"))).collect()
+    assert max(sent) <= 8
+    assert all(r.n_links >= 1 and r.component_id < 300 for r in got)
+
+
 # -- byte-pair encoding --------------------------------------------------------------
 
 
