@@ -279,6 +279,20 @@ def test_sources_reach_their_targets(spark):
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in again}
 
 
+def test_weights_change_over_training_and_always_add_up(spark):
+    docs = documents(spark, ["w " * 50] * 40, "a").union(documents(spark, ["w " * 20] * 100, "b"))
+    docs = docs.union(documents(spark, ["w " * 100] * 60, "c"))
+    rows = mixing.mix_sources(docs).collect()
+    read = {s: np.sum([r.phases for r in rows if r.source == s], axis=0) for s in "abc"}
+    # Every phase reads a tenth of all words; one source fades, one grows.
+    assert np.abs(sum(read.values()) - 1000).max() <= 3
+    assert read["a"][0] > 2 * read["a"][-1] and read["c"][-1] > 1.5 * read["c"][0]
+    assert all(r.taken == sum(r.phases) for r in rows)
+    # Positions are shares of the words read, so half of all words begin in the first half.
+    words = sum(r.size for r in rows for p in r.positions if p < 0.5)
+    assert words == pytest.approx(sum(r.taken for r in rows) / 2, abs=300)
+
+
 def test_tokens_keep_the_training_order(spark, coder, tmp_path):
     """Files that grow in size are read last first; ``place`` tells the order of their rows."""
     texts = [f"number {i} " + "word " * (i // 10) ** 2 for i in range(60)]
