@@ -65,7 +65,10 @@ def run_climate_study(
 def run_climate_study_from_exports(
     spark: SparkSession, weather: str, radiation: str, out_dir: str, region: Region = DEFAULT_REGION
 ) -> dict[str, tuple[str, DataFrame]]:
-    """The climate study on text exports: the feed (',') and the radiation lookup (';')."""
+    """The climate study on text exports: the feed (',') and the radiation lookup (';').
+
+    The feed's text is parsed once, into a staged typed table.
+    """
     return _climate_tables(
         spark,
         read_export(spark, weather, WEATHER_OBS, ","),
@@ -73,13 +76,22 @@ def run_climate_study_from_exports(
         input_fingerprint(spark, weather, radiation),
         out_dir,
         region,
+        stage_feed=True,
     )
 
 
 def _climate_tables(
-    spark: SparkSession, weather: DataFrame, lookup: DataFrame, inputs: str, out_dir: str, region: Region
+    spark: SparkSession,
+    weather: DataFrame,
+    lookup: DataFrame,
+    inputs: str,
+    out_dir: str,
+    region: Region,
+    stage_feed: bool = False,
 ) -> dict[str, tuple[str, DataFrame]]:
     log = RunLog(spark, out_dir, f"{inputs} {region}")
+    if stage_feed:
+        weather = publish_parquet(spark, weather, f"{out_dir}/_staged/feed", log=log)
     staged = publish_parquet(
         spark,
         region_readings(weather, region),

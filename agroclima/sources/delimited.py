@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
-from agroclima.functions.numbers import parse_lab_number, strip_blanks
+from agroclima.functions.numbers import parse_lab_number
 
 
 #: Cells keep their blanks, quotes, line breaks and microseconds. Because cells may hold line
@@ -59,25 +59,31 @@ def read_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         (quotes % 2).cast("int").alias("odd"),
         "value",
     )
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("file").orderBy("block")
     blocks = (
         lines.groupBy("file", "block")
         .agg(F.sum("odd").alias("odd"))
-        .select("file", "block", (F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2).cast("int").alias("inside"))
-    )
-    # One short row per block of 128 MB: 40 MB for 100 TB. Lines must stay in order.
-    records = lines.join(F.broadcast(blocks), ["file", "block"]).mapInArrow(
-        _whole_records, "file string, block long, part int, record string"
+        .withColumn("end", F.sum("odd").over(upto) % 2)
+        .select("file", "block", ((F.col("end") + F.col("odd")) % 2).cast("int").alias("inside"), "end")
     )
+
+    def records_of(blocks: DataFrame) -> DataFrame:
+        # One short row per block of 128 MB: 40 MB for 100 TB. Lines must stay in order.
+        return lines.join(F.broadcast(blocks.drop("end")), ["file", "block"]).mapInArrow(
+            _whole_records, "file string, block long, part int, record string"
+        )
+
+    # Only blocks that start or end inside a cell hold pieces; most exports have none to read again.
+    cut = records_of(blocks.where("inside + end > 0"))
     begun = Window.partitionBy("file").orderBy("block", "part")
     pieces = (
-        records.where("part > 0")
+        cut.where("part > 0")
         .withColumn("_begun", F.sum(F.when(F.col("part") == OPENED, 1).otherwise(0)).over(begun))
         .groupBy("file", "_begun")
         .agg(F.sort_array(F.collect_list(F.struct("block", "part", "record"))).alias("pieces"))
         .select(F.array_join("pieces.record", "\n").alias("record"))
     )
-    whole = records.where("part = 0").select("record").unionByName(pieces)
+    whole = records_of(blocks).where("part = 0").select("record").unionByName(pieces)
     schema = ", ".join(f"c{i} string" for i in range(len(names)))
     options = {k: str(v) for k, v in READ_FORMAT.items()} | {"sep": sep}
     cells = F.from_csv(F.regexp_replace("record", "\r$", ""), schema, options)
@@ -97,7 +103,7 @@ def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def made(at: tuple[str, int], parts: list[int], records: pa.Array) -> pa.RecordBatch:
         n = len(records)
-        columns = [pa.array([at[0]] * n), pa.array([at[1]] * n, pa.int64()), pa.array(parts, pa.int32()), records]
+        columns = [pa.repeat(at[0], n), pa.repeat(pa.scalar(at[1], pa.int64()), n), pa.array(parts, pa.int32()), records]
         return pa.RecordBatch.from_arrays(columns, ["file", "block", "part", "record"])
 
     at, left, inside, first, header = None, [], False, False, False
@@ -107,15 +113,17 @@ def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield made(at, [CONTINUED if first else OPENED if inside else 0], pa.array(["\n".join(left)]))
 
     for batch in batches:
-        places = list(zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()))
-        cuts = [0, *(i for i in range(1, len(places)) if places[i] != places[i - 1]), len(places)]
+        files, starts = batch.column("file"), batch.column("block")
+        moved = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        cuts = [0, *(np.flatnonzero(moved) + 1).tolist(), len(files)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if a == b:
                 continue
             part = batch.slice(a, b - a)
-            if places[a] != at:
+            place = files[a].as_py(), starts[a].as_py()
+            if place != at:
                 yield from unfinished()
-                at, left = places[a], []
+                at, left = place, []
                 inside = first = bool(part.column("inside")[0].as_py())
                 header = at[1] == 0
             odd = part.column("odd").to_numpy()
@@ -153,8 +161,7 @@ def _typed(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return cell
     if isinstance(kind, FractionalType):
-        endless = strip_blanks(cell).isin("Infinity", "-Infinity")
-        return F.when(endless, cell.try_cast(kind)).otherwise(parse_lab_number(cell))
+        return parse_lab_number(cell, ("NaN", "Infinity", "-Infinity"))
     if isinstance(kind, IntegralType):
         # Some exports write whole numbers with a decimal point.
         number = parse_lab_number(cell)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agroclima.plans import climate, fertility, ingest, reports, soil, study, upsert, water
 from agroclima.session import scratch_path
 from agroclima.sources.delimited import write_delimited
+from agroclima.sources.tables import read_weather
 from conftest import assert_same
 
 
@@ -187,6 +188,16 @@ def test_studies_from_exports_equal_those_from_tables(spark, odd):
     assert both.count() == soils["soil_chemistry"][1].count() + soils["soil_fertility_class"][1].count()
 
 
+def test_export_study_parses_the_feed_once_into_a_typed_table(spark, odd):
+    feed, lookup, out = (_fresh(spark, n) for n in ("feed", "lookup", "staged-feed"))
+    weather = read_weather(spark, odd)
+    write_delimited(weather, feed, ",")
+    write_delimited(spark.read.parquet(f"{odd}/radiation_lookup.parquet"), lookup)
+    study.run_climate_study_from_exports(spark, feed, lookup, out)
+    staged = spark.read.parquet(f"{out}/_staged/feed").select(*weather.columns)
+    assert sorted(map(str, staged.collect())) == sorted(map(str, weather.collect()))
+
+
 def test_saved_tables_are_summarised_from_their_text(spark):
     """Made-up tables: a quantile lies between two values, and text columns have none."""
     path, empty = _fresh(spark, "saved"), _fresh(spark, "saved-empty")
