@@ -14,6 +14,7 @@ from agroclima.config import MG_CORRECTED_FACTORS
 from agroclima.functions.numbers import lab_cell_status, parse_lab_number
 from agroclima.operators import climate as C
 from agroclima.operators import fertility as G
+from agroclima.operators import quality as Q
 from agroclima.operators import series as T
 from agroclima.operators import soil as S
 from agroclima.operators import summaries as M
@@ -331,3 +332,19 @@ def test_stage_deficit_by_hand(spark):
     assert first.days == 10 and first["1_6"] == pytest.approx(20 - 24.3)
     assert first["25_27"] == pytest.approx(3.8)
     assert second.rain_mm is None and second["1_6"] is None
+
+
+def test_repeated_station_hours_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Each hour holds two copies of one row and a correction; rows without an hour don't count."""
+    monkeypatch.setattr(Q, "ROWS_A_TASK", 10)
+    at = datetime(2020, 1, 1)
+    rows = [(s, 2020, 1, 1, h, t, at) for s in range(10) for h in (0, 1, 2, 3, None) for t in (1.0, 1.0, None)]
+    once = [(10, 2020, 1, 1, 0, 1.0, at)]
+    obs = spark.createDataFrame(
+        rows + once, "station_id long, yr int, mo int, da int, hr int, temp double, received_at timestamp"
+    )
+    got = Q.duplicate_station_hours(obs)
+    assert got.rdd.getNumPartitions() == 16
+    assert sorted((r.station_id, r.hr, r.copies, r.versions) for r in got.collect()) == [
+        (s, h, 3, 2) for s in range(10) for h in range(4)
+    ]
