@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from agroclima.config import MEASURES
 from agroclima.plans import climate, fertility, ingest, reports, soil, study, upsert, water
+from agroclima.schemas import RADIATION_LOOKUP, WEATHER_OBS
 from agroclima.session import scratch_path
 from agroclima.sources.delimited import write_delimited
-from agroclima.sources.tables import read_weather
 from conftest import assert_same
 
 
@@ -73,8 +75,7 @@ def test_ingest_rerun_leaves_same_tables(spark, odd):
     assert (valid2.count(), bad2.count()) == (n_valid, n_bad)
     # Valid plus quarantined readings are all readings.
     from agroclima.operators.readings import latest_readings
-    from agroclima.sources.tables import read_weather
-
+    
     assert n_valid + n_bad == latest_readings(read_weather(spark, odd)).count()
     assert set(r.reason for r in bad2.select("reason").distinct().collect()) <= {
         "hour", "date", "station", "latitude"}
@@ -188,11 +189,18 @@ def test_studies_from_exports_equal_those_from_tables(spark, odd):
     assert both.count() == soils["soil_chemistry"][1].count() + soils["soil_fertility_class"][1].count()
 
 
-def test_export_study_parses_the_feed_once_into_a_typed_table(spark, odd):
+def test_export_study_parses_the_feed_once_into_a_typed_table(spark):
+    """The readings are made up: one measure is endless, one missing, and a city holds a line break."""
     feed, lookup, out = (_fresh(spark, n) for n in ("feed", "lookup", "staged-feed"))
-    weather = read_weather(spark, odd)
+    weather = spark.createDataFrame(
+        [
+            (1, city, -24.5, 30.0, 2020, 1, 2, 3, *[value] * len(MEASURES), datetime(2020, 1, 2, 3, 4, 5, 678901))
+            for city, value in (("Registro", 1.5), ("Registro", None), ("two\nlines", float("-inf")))
+        ],
+        WEATHER_OBS,
+    )
     write_delimited(weather, feed, ",")
-    write_delimited(spark.read.parquet(f"{odd}/radiation_lookup.parquet"), lookup)
+    write_delimited(spark.createDataFrame([(-24.0, *[30.0] * 12)], RADIATION_LOOKUP), lookup)
     study.run_climate_study_from_exports(spark, feed, lookup, out)
     staged = spark.read.parquet(f"{out}/_staged/feed").select(*weather.columns)
     assert sorted(map(str, staged.collect())) == sorted(map(str, weather.collect()))
