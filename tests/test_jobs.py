@@ -13,6 +13,8 @@ from agroclima.plans import climate, fertility, ingest, reports, soil, study, up
 from agroclima.schemas import RADIATION_LOOKUP, WEATHER_OBS
 from agroclima.session import scratch_path
 from agroclima.sources.delimited import write_delimited
+from agroclima.sources.tables import read_weather
+from agroclima.streaming.store import arrival_date
 from conftest import assert_same
 
 
@@ -117,6 +119,24 @@ def test_upsert_resumes_within_an_arrival_day(spark, tiny, tmp_path):
     assert_same(upsert.upserted_table(store), upsert.WEATHER_UPSERT_LATEST_SQL, tiny, key)
 
 
+def test_upsert_reads_each_batch_once(spark, tiny, monkeypatch):
+    """The feed is read once to plan the batches, and once for each of the two."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feed = read_weather(spark, tiny)
+    days = feed.select(arrival_date()).distinct().count()
+    monkeypatch.setattr(upsert, "read_weather", lambda *_: feed.mapInArrow(counted, feed.schema))
+    store = upsert.merge_arrivals(spark, tiny, _fresh(spark, "upsert-passes"), days_per_batch=days // 2 + 1)
+    assert read.value == 3 * feed.count()
+    key = ["station_id", "yr", "mo", "da", "hr"]
+    assert_same(upsert.upserted_table(store), upsert.WEATHER_UPSERT_LATEST_SQL, tiny, key)
+
+
 def test_failed_read_leaves_the_batch_uncommitted(spark, tiny):
     registry = spark.read.parquet(f"{tiny}/station_registry.parquet")
     store = upsert.StationHourStore(spark, _fresh(spark, "upsert-failed"), registry)
