op12_hard_negatives: search positives within their label, score anchors together

Symptom: Mining hard negatives spent most of its CPU time in Python, far more than the vectors' products need.
Evidence: On 51,282 vectors, Python took 20.0 of 25.4 CPU seconds. Positives were searched among rows of all labels, each anchor copied its candidate rows to score them alone, and lists were built at thresholds where they could not be complete yet.
Fix: Each label's positives are searched among its own rows, one matrix product scores a group of anchors, and an anchor whose list is not full goes on to the next threshold at once. Indexes of earlier thresholds are released.
Effect: at 0.6 GB of input CPU 307 -> 247 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 14002 -> 1622 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 846 -> 90 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 260 -> 240 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -11,6 +11,7 @@ for the anchors whose lists are not full yet.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -72,6 +73,8 @@ class Block:
         a group come first; each group's values; and the lengths left out of the index.
         """
         if reach not in self._indexes:
+            # Thresholds only fall, so earlier indexes aren't needed again.
+            self._indexes.clear()
             groups = (self.rest[:, :-1] >= reach).sum(axis=1)
             rows = np.argsort(-groups, kind="stable")
             listed = [self.rows[rows[: (groups > k).sum()], k * GROUP : (k + 1) * GROUP] for k in range(groups.max(initial=0))]
@@ -98,13 +101,25 @@ class Block:
         able = sums + length[:, None] * omitted[left] >= least[:, None]
         return [rows[left[a]] for a in able]
 
-    def scores(self, near: np.ndarray, anchor: np.ndarray, length: float) -> np.ndarray:
-        """Exact inner products of some rows with an anchor, held within 64 bits."""
+    def scores(self, near: list[np.ndarray], anchors: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Exact inner products of each anchor with its rows, held within 64 bits."""
+        wanted = np.zeros(len(self.rows), dtype=bool)
+        for rows in near:
+            wanted[rows] = True
+        place = np.cumsum(wanted) - 1
+        # One product for all anchors: they mostly share their rows.
+        products = anchors @ (self.rows if wanted.all() else self.rows[wanted]).T
+        for rows, anchor, length, product in zip(near, anchors, lengths, products):
+            yield self._exact(rows, anchor, length, product[place[rows]])
+
+    def _exact(self, near: np.ndarray, anchor: np.ndarray, length: float, products: np.ndarray) -> np.ndarray:
         # No partial sum exceeds the product of the lengths, which tells what is exact.
+        if self.longest * length < 2.0**52:
+            return products.astype(np.int64)
         bound = self.rest[near, 0] * length
         out = np.zeros(len(near), dtype=np.int64)
         small, large = bound < 2.0**52, bound >= 2.0**62
-        out[small] = self.rows[near[small]] @ anchor
+        out[small] = products[small]
         between = ~small & ~large
         if between.any():
             out[between] = self.rows[near[between]].astype(np.int64) @ anchor.astype(np.int64)
@@ -124,6 +139,9 @@ def best(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))][:n]
 
 
+FOUND = pa.schema([(name, pa.int64()) for name in ("anchor_id", "ceiling", "vec_id", "score")])
+
+
 def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table:
     """The block's ``n`` best rows for each window of each anchor.
 
@@ -131,13 +149,31 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
     Otherwise each ceiling c is a window: rows of other labels that score c at most, and
     ``percent`` of c at least.
     """
+    if anchors.column("anchor_ceilings").null_count < len(anchors):
+        return _search_together(rows, anchors, n, percent)
+    # Rows of other labels can't be positives, so each label is searched by itself.
+    labels, own_label = rows.column("label").to_numpy(), anchors.column("anchor_label").to_numpy()
+    order, own_order = np.argsort(labels, kind="stable"), np.argsort(own_label, kind="stable")
+    found = [FOUND.empty_table()]
+    for label in np.intersect1d(labels, own_label):
+        a, b = (np.searchsorted(labels, label, side, sorter=order) for side in ("left", "right"))
+        c, d = (np.searchsorted(own_label, label, side, sorter=own_order) for side in ("left", "right"))
+        found.append(_search_together(rows.take(order[a:b]), anchors.take(own_order[c:d]), n, percent))
+    return pa.concat_tables(found)
+
+
+def _search_together(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table:
     both = rows.column("parts"), anchors.column("anchor_parts")
     width = max(pc.max(pc.list_value_length(parts)).as_py() or 0 for parts in both)
     block = Block(matrix(both[0], width))
+    turned = block.turned(matrix(both[1], width))
+    # The block has its own copy of the vectors.
+    del both
+    rows = rows.drop_columns("parts")
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
     own, own_label = anchors.column("anchor_vec_id").to_numpy(), anchors.column("anchor_label").to_numpy()
-    ceilings = anchors.column("anchor_ceilings").to_pylist()
-    turned = block.turned(matrix(both[1], width))
+    # The lowest window fills last.
+    ceilings = [c and sorted(c) for c in anchors.column("anchor_ceilings").to_pylist()]
     length = np.sqrt(np.square(turned).sum(axis=1))
 
     found: list[tuple[int, int | None, np.ndarray, np.ndarray]] = []
@@ -149,8 +185,8 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
         full = set()
         for start in range(0, len(now), TOGETHER):
             some = now[start : start + TOGETHER]
-            for a, near in zip(some, block.reaching(turned[some], reach)):
-                scores = block.scores(near, turned[a], length[a])
+            reaching = block.reaching(turned[some], reach)
+            for a, near, scores in zip(some, reaching, block.scores(reaching, turned[some], length[some])):
                 same = labels[near] == own_label[a]
                 fit = same & (ids[near] != own[a]) if ceilings[a] is None else ~same
                 fit &= (scores >= reach * length[a]) | (level < 0)
@@ -162,13 +198,15 @@ def _search(rows: pa.Table, anchors: pa.Table, n: int, percent: int) -> pa.Table
                         # Whole numbers without a bound: a hundred times a score may not fit.
                         floor = -(-percent * ceiling // 100)
                         inside = np.flatnonzero((scores >= floor) & (scores <= ceiling))
-                    inside = inside[best(scores[inside], ids[near[inside]], n)]
                     # Below the window's lower end there is nothing to wait for.
                     over = ceiling is not None and 100 * reach * length[a] <= percent * ceiling * (1 - 1e-9)
-                    lists.append((len(inside) == n or over or level < 0, (a, ceiling, ids[near[inside]], scores[inside])))
-                if all(done for done, _ in lists):
+                    if len(inside) < n and not over and level >= 0:
+                        break
+                    inside = inside[best(scores[inside], ids[near[inside]], n)]
+                    lists.append((a, ceiling, ids[near[inside]], scores[inside]))
+                else:
                     full.add(a)
-                    found += [one for _, one in lists]
+                    found += lists
         todo = np.array([a for a in todo if a not in full], dtype=np.int64)
         if not len(todo):
             break

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from agroclima.llm import hard_negatives as hn
@@ -69,5 +70,22 @@ def test_no_row_that_reaches_a_threshold_is_left_out():
             assert set(best) <= set(near)
 
 
+def test_positives_are_searched_among_rows_of_their_label(monkeypatch):
+    """Labels that only rows or only anchors have are left out, and the largest label is found."""
+    compared = []
+    scores = hn.Block.scores
+    monkeypatch.setattr(hn.Block, "scores", lambda block, *args: compared.append(len(block.rows)) or scores(block, *args))
+    labels = [7, 5, 2**63 - 1, 5, 2**63 - 1, 7, 5]
+    parts = pa.array([[float(i), 1.0] for i in range(7)])
+    rows = pa.table({"vec_id": range(7), "label": labels, "parts": parts})
+    anchors = pa.table({
+        "anchor_vec_id": [2, 1, 9], "anchor_label": [2**63 - 1, 5, 6], "anchor_parts": parts[:3],
+        "anchor_ceilings": pa.nulls(3, pa.list_(pa.int64())),
+    })
+    found = hn._search(rows, anchors, 5, 80).to_pydict()
+    assert sorted(zip(found["anchor_id"], found["vec_id"], found["score"])) == [(1, 3, 4), (1, 6, 7), (2, 4, 1)]
+    assert set(compared) == {2, 3}
+
+
 def test_no_vectors(spark):
     assert hn.hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
